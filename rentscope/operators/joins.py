@@ -1,0 +1,40 @@
+"""Join helpers that keep skewed keys and broadcast sizes under control."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a data-dependent side may have to be broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after counting it.
+
+    The frame is cached and counted first; a side of at most ``max_rows``
+    rows is hinted for a broadcast join, anything larger is returned as is and
+    joined with a shuffle (where adaptive execution still splits skewed
+    partitions).  Use it for dimension-like sides whose size depends on the
+    data, such as label dimensions or per-capacity medians.
+    """
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
+
+
+def null_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    how: str = "inner",
+) -> DataFrame:
+    """Join where null keys match each other (as pandas merges do)."""
+    cond: Column | None = None
+    for lcol, rcol in pairs:
+        c = left[lcol].eqNullSafe(right[rcol])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, how)
