@@ -7,59 +7,77 @@ returns it unevaluated; the caller decides when to run it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from rentscope.operators import amenities, cleaning, geo, marts, quality, search, star, stats
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentscope.operators import (
+    amenities,
+    cleaning,
+    geo,
+    hotspots,
+    marts,
+    ml,
+    quality,
+    scenarios,
+    search,
+    star,
+    stats,
+)
+from rentscope.plans import build
 from rentscope.plans.layers import Layers
+from rentscope.sources import new_run_dir, table_path
+from rentscope.streaming import search_stream
 
 # ----------------------------------------------------------- bronze, clean
 
 
 def snapshot_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot keys that would break the bronze primary key."""
-    snaps = cleaning.drop_blocklisted(Layers(spark, root).snapshots)
+    snaps = cleaning.drop_blocklisted(Layers.open(spark, root).snapshots)
     return cleaning.snapshot_key_violations(snaps)
 
 
 def snapshot_format_issues(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows whose raw values fail the expected formats."""
-    return cleaning.snapshot_format_issues(Layers(spark, root).bronze)
+    return cleaning.snapshot_format_issues(Layers.open(spark, root).bronze)
 
 
 def parse_listing_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields parsed from priced bronze rows."""
-    return cleaning.parse_listing_fields(cleaning.priced_rows(Layers(spark, root).bronze))
+    return cleaning.parse_listing_fields(cleaning.priced_rows(Layers.open(spark, root).bronze))
 
 
 def clean_listing_text(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned names and descriptions and normalised neighbourhood names."""
-    return cleaning.clean_listing_text(cleaning.priced_rows(Layers(spark, root).bronze))
+    return cleaning.clean_listing_text(cleaning.priced_rows(Layers.open(spark, root).bronze))
 
 
 def impute_group_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per-capacity lower medians used to fill bedrooms and bathrooms."""
-    return cleaning.imputation_medians(Layers(spark, root).bronze)
+    return cleaning.imputation_medians(Layers.open(spark, root).bronze)
 
 
 def price_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     """Global price quartiles, median and 1.5-IQR fences."""
-    return cleaning.outlier_fences(Layers(spark, root).bronze)
+    return cleaning.outlier_fences(Layers.open(spark, root).bronze)
 
 
 def replace_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Prices outside the fences replaced by the median."""
-    return cleaning.price_outlier_replacement(Layers(spark, root).bronze)
+    return cleaning.price_outlier_replacement(Layers.open(spark, root).bronze)
 
 
 def categorize_amenities(spark: SparkSession, root: str) -> DataFrame:
     """Amenity items grouped under their first matching category."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     return cleaning.amenity_categories(lay.bronze, lay.taxonomy)
 
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
     """The 30 cleaned listing columns."""
-    return Layers(spark, root).clean
+    return Layers.open(spark, root).clean
 
 
 # ------------------------------------------------------------------ silver
@@ -67,58 +85,58 @@ def clean_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar counts conformed to the silver calendar."""
-    return star.conform_calendar(Layers(spark, root).table("calendar_counts"))
+    return star.conform_calendar(Layers.open(spark, root).table("calendar_counts"))
 
 
 def build_label_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """City, property type and room type dimensions as (dimension, id, label)."""
-    return star.label_dimensions_long(star.label_dimensions(Layers(spark, root).clean))
+    return star.label_dimensions_long(star.label_dimensions(Layers.open(spark, root).clean))
 
 
 def period_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot period labels numbered in time order."""
-    return star.period_dimension(Layers(spark, root).clean)
+    return star.period_dimension(Layers.open(spark, root).clean)
 
 
 def build_host_details(spark: SparkSession, root: str) -> DataFrame:
     """One row per host from its earliest snapshot row."""
-    return Layers(spark, root).silver.host_details
+    return Layers.open(spark, root).silver.host_details
 
 
 def build_host_activity(spark: SparkSession, root: str) -> DataFrame:
     """Changing host attributes per host, period and listing."""
-    return Layers(spark, root).silver.host_activity
+    return Layers.open(spark, root).silver.host_activity
 
 
 def load_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundary WKT parsed into nested coordinates."""
-    return geo.load_boundaries(Layers(spark, root).table("area_boundaries"))
+    return geo.load_boundaries(Layers.open(spark, root).table("area_boundaries"))
 
 
 def build_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
     """The neighbourhood dimension."""
-    return Layers(spark, root).silver.neighbourhoods
+    return Layers.open(spark, root).silver.neighbourhoods
 
 
 def duplicate_area_names(spark: SparkSession, root: str) -> DataFrame:
     """Boundary rows dropped for an earlier row of the same normalised name."""
-    return Layers(spark, root).dropped_areas
+    return Layers.open(spark, root).dropped_areas
 
 
 def build_listing_fact(spark: SparkSession, root: str) -> DataFrame:
     """The listing fact with dimension ids."""
-    return Layers(spark, root).silver.listings
+    return Layers.open(spark, root).silver.listings
 
 
 def unmatched_neighbourhood_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows the fact drops, with the reason."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     return star.unmatched_neighbourhood_rows(lay.clean, lay.dims, lay.neighbourhoods_full)
 
 
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     """Foreign-key values of the silver tables missing from their parents."""
-    return quality.foreign_key_orphans(Layers(spark, root).silver.tables())
+    return quality.foreign_key_orphans(Layers.open(spark, root).silver.tables())
 
 
 # -------------------------------------------------------------------- gold
@@ -126,43 +144,43 @@ def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def pivot_availability(spark: SparkSession, root: str) -> DataFrame:
     """Mean unavailable and available days per listing and season."""
-    cal = star.conform_calendar(Layers(spark, root).table("calendar_counts"))
+    cal = star.conform_calendar(Layers.open(spark, root).table("calendar_counts"))
     return marts.pivot_availability(cal)
 
 
 def listings_aggregated(spark: SparkSession, root: str) -> DataFrame:
     """The one-row-per-listing mart."""
-    return Layers(spark, root).listings_aggregated
+    return Layers.open(spark, root).listings_aggregated
 
 
 def earnings_summary(spark: SparkSession, root: str) -> DataFrame:
     """The listing-by-season earnings mart."""
-    return Layers(spark, root).earnings_summary
+    return Layers.open(spark, root).earnings_summary
 
 
 def recommendations(spark: SparkSession, root: str) -> DataFrame:
     """The listing-by-season finder mart."""
-    return Layers(spark, root).recommendations
+    return Layers.open(spark, root).recommendations
 
 
 def flatten_amenities(spark: SparkSession, root: str) -> DataFrame:
     """Finder amenities as one row per category and item."""
-    return amenities.flatten_amenities(Layers(spark, root).recommendations)
+    return amenities.flatten_amenities(Layers.open(spark, root).recommendations)
 
 
 def flatten_seasonal_prices(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal prices as one row per season."""
-    return marts.flatten_seasonal_prices(Layers(spark, root).listings_aggregated)
+    return marts.flatten_seasonal_prices(Layers.open(spark, root).listings_aggregated)
 
 
 def marts_to_json(spark: SparkSession, root: str) -> DataFrame:
     """Map columns of the listing mart as JSON text."""
-    return marts.maps_to_json(Layers(spark, root).listings_aggregated)
+    return marts.maps_to_json(Layers.open(spark, root).listings_aggregated)
 
 
 def mart_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated or null keys in the three gold marts."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     return quality.mart_key_violations(
         {
             "listings_aggregated": lay.listings_aggregated,
@@ -177,33 +195,33 @@ def mart_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbourhood_price_ci(spark: SparkSession, root: str) -> DataFrame:
     """Mean nightly price per area with a 95% confidence interval."""
-    return stats.mean_confidence_interval(Layers(spark, root).earnings_summary)
+    return stats.mean_confidence_interval(Layers.open(spark, root).earnings_summary)
 
 
 def area_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean capacity, rooms and price per area."""
-    return stats.area_profile(Layers(spark, root).earnings_summary)
+    return stats.area_profile(Layers.open(spark, root).earnings_summary)
 
 
 def area_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean listing position per area and its distance to the city centre."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     return stats.area_centroids(lay.earnings_summary, lay.table("city_centres"))
 
 
 def area_price_box(spark: SparkSession, root: str) -> DataFrame:
     """Box statistics of nightly prices per area."""
-    return stats.price_box_stats(Layers(spark, root).earnings_summary)
+    return stats.price_box_stats(Layers.open(spark, root).earnings_summary)
 
 
 def listing_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy rate of each listing-season row."""
-    return stats.listing_occupancy(Layers(spark, root).earnings_summary)
+    return stats.listing_occupancy(Layers.open(spark, root).earnings_summary)
 
 
 def listing_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
     """Observed monthly and yearly earnings range of each listing."""
-    return stats.listing_monthly_earnings(Layers(spark, root).earnings_summary)
+    return stats.listing_monthly_earnings(Layers.open(spark, root).earnings_summary)
 
 
 # ------------------------------------------------------------------ search
@@ -211,14 +229,14 @@ def listing_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
 
 def search_listings(spark: SparkSession, root: str) -> DataFrame:
     """Ranked, quoted finder matches for every distinct search request."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     ranked = search.search_listings(lay.table("search_requests"), lay.recommendations)
     return ranked.select(*search.SEARCH_LISTINGS_COLUMNS)
 
 
 def search_result_page(spark: SparkSession, root: str) -> DataFrame:
     """The result each finder request is viewing."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     ranked = search.search_listings(lay.table("search_requests"), lay.recommendations)
     return search.search_result_page(ranked)
 
@@ -229,40 +247,251 @@ def _map_matches(lay: Layers) -> DataFrame:
 
 def search_map_listings(spark: SparkSession, root: str) -> DataFrame:
     """Price-map matches with each listing's stay total."""
-    return _map_matches(Layers(spark, root)).select(*search.SEARCH_MAP_COLUMNS)
+    return _map_matches(Layers.open(spark, root)).select(*search.SEARCH_MAP_COLUMNS)
 
 
 def sample_map_by_city(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable per-city sample of each price-map result."""
-    kept = search.sample_by_city(_map_matches(Layers(spark, root)))
+    kept = search.sample_by_city(_map_matches(Layers.open(spark, root)))
     return kept.select(*search.SEARCH_MAP_COLUMNS)
 
 
 def map_center(spark: SparkSession, root: str) -> DataFrame:
     """Mean position of each price-map result."""
-    return search.map_center(_map_matches(Layers(spark, root)))
+    return search.map_center(_map_matches(Layers.open(spark, root)))
 
 
 def cluster_map_points(spark: SparkSession, root: str) -> DataFrame:
     """Price-map points grouped into grid cells at the request's zoom."""
-    return search.cluster_points(_map_matches(Layers(spark, root)))
+    return search.cluster_points(_map_matches(Layers.open(spark, root)))
 
 
 def search_options(spark: SparkSession, root: str) -> DataFrame:
     """Cities, room types, seasons and price bands offered to searchers."""
-    lay = Layers(spark, root)
+    lay = Layers.open(spark, root)
     s = lay.silver
     return search.search_options(s.city, s.room_types, s.listings, lay.recommendations)
 
 
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
     """Distinct capacities and room types of the listing fact."""
-    s = Layers(spark, root).silver
+    s = Layers.open(spark, root).silver
     return search.filter_domains(s.listings, s.room_types)
 
 
 def neighbourhoods_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Neighbourhood names and ids of each city."""
-    s = Layers(spark, root).silver
+    s = Layers.open(spark, root).silver
     return search.neighbourhoods_by_city(s.neighbourhoods, s.city)
 
+
+
+# --------------------------------------------------------------- price map
+
+
+def boundaries_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Each neighbourhood boundary as a GeoJSON Feature."""
+    return geo.boundaries_to_geojson(Layers.open(spark, root).neighbourhoods_full)
+
+
+def project_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Boundary coordinates in Web Mercator metres."""
+    nbh = Layers.open(spark, root).neighbourhoods_full
+    return nbh.select("neighbourhood_id", geo.project_geometry(F.col("geometry")).alias("geometry"))
+
+
+def simplify_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Boundary rings simplified in projected metres (tolerance 0.01 m)."""
+    nbh = Layers.open(spark, root).neighbourhoods_full
+    s = nbh.select("neighbourhood_id", geo.simplify_geometry(F.col("geometry"), 0.01).alias("s"))
+    return s.select(
+        "neighbourhood_id",
+        F.col("s.geometry").alias("geometry"),
+        F.col("s.n_before").alias("n_before"),
+        F.col("s.n_after").alias("n_after"),
+    )
+
+
+def area_price_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Every boundary with its mean listing price and colour class."""
+    lay = Layers.open(spark, root)
+    return hotspots.area_price_layer(lay.silver.neighbourhoods, lay.listings_aggregated)
+
+
+def _kept_map_rows(lay: Layers) -> DataFrame:
+    return search.sample_by_city(_map_matches(lay))
+
+
+def hotspot_area_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Per map search, every boundary coloured by its sampled mean price."""
+    lay = Layers.open(spark, root)
+    return hotspots.hotspot_area_prices(_kept_map_rows(lay), lay.silver.neighbourhoods)
+
+
+def hotspot_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Per map search, simplified coloured areas and sampled priced points."""
+    lay = Layers.open(spark, root)
+    return hotspots.hotspot_layer(_kept_map_rows(lay), lay.neighbourhoods_full)
+
+
+# ------------------------------------------------------------------ models
+
+
+def _price_features(lay: Layers) -> ml.FeatureSet:
+    return ml.price_feature_set(lay.earnings_summary, lay.table("city_centres"))
+
+
+def _occupancy_features(lay: Layers) -> ml.FeatureSet:
+    return ml.occupancy_feature_set(lay.earnings_summary, lay.table("city_centres"))
+
+
+def price_zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Listings left out of training for an extreme price or bedroom z-score."""
+    return ml.zscore_outliers(Layers.open(spark, root).earnings_summary)
+
+
+def price_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of the price model."""
+    return ml.feature_table(_price_features(Layers.open(spark, root)))
+
+
+def occupancy_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of the occupancy model."""
+    return ml.feature_table(_occupancy_features(Layers.open(spark, root)))
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Repeatable 80/20 split of the price training rows."""
+    rows = _price_features(Layers.open(spark, root)).rows
+    return ml.with_split(rows).select("id", "season", "split")
+
+
+def training_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean training price and the low-occupancy ratio."""
+    lay = Layers.open(spark, root)
+    return ml.training_profile(_price_features(lay).rows, _occupancy_features(lay).rows)
+
+
+def train_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, save and evaluate the nightly price model."""
+    lay = Layers.open(spark, root)
+    return ml.train_and_report(_price_features(lay), "price", lay.model_dir("price"))
+
+
+def train_occupancy_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, save and evaluate the occupancy model."""
+    lay = Layers.open(spark, root)
+    return ml.train_and_report(
+        _occupancy_features(lay), "occupancy", lay.model_dir("occupancy"), with_mape=True
+    )
+
+
+def tune_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold grid search of the price model settings."""
+    rows = ml.with_split(_price_features(Layers.open(spark, root)).rows)
+    return ml.tune(rows.where(F.col("split") == "train"), ml.PRICE_GRID)
+
+
+def tune_occupancy_model(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold grid search of the occupancy model settings."""
+    rows = ml.with_split(_occupancy_features(Layers.open(spark, root)).rows)
+    return ml.tune(rows.where(F.col("split") == "train"), ml.OCCUPANCY_GRID)
+
+
+def _saved_models(lay: Layers) -> tuple[ml.SavedModel, ml.SavedModel]:
+    """Both saved models of these inputs, trained first when missing."""
+    paths = {"price": lay.model_dir("price"), "occupancy": lay.model_dir("occupancy")}
+    if not ml.model_exists(paths["price"]):
+        ml.train_and_report(_price_features(lay), "price", paths["price"])
+    if not ml.model_exists(paths["occupancy"]):
+        ml.train_and_report(_occupancy_features(lay), "occupancy", paths["occupancy"], with_mape=True)
+    return ml.load_model(lay.spark, paths["price"]), ml.load_model(lay.spark, paths["occupancy"])
+
+
+def _scenarios(lay: Layers) -> DataFrame:
+    s = lay.silver
+    by_city = search.neighbourhoods_by_city(s.neighbourhoods, s.city)
+    centroids = stats.area_centroids(lay.earnings_summary, lay.table("city_centres"))
+    return scenarios.build_scenarios(lay.table("earnings_requests"), by_city, centroids)
+
+
+def build_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Earnings requests completed with area id, centroid and distance."""
+    return _scenarios(Layers.open(spark, root))
+
+
+def expand_scenario_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Each earnings request once per season."""
+    e = scenarios.expand_seasons(_scenarios(Layers.open(spark, root)))
+    return e.select("request_id", "season", "city_name", "room_type", "neighbourhood_id", "scorable")
+
+
+def _scored(lay: Layers) -> DataFrame:
+    price, occupancy = _saved_models(lay)
+    return scenarios.score(scenarios.expand_seasons(_scenarios(lay)), price, occupancy)
+
+
+def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted price and occupancy per scorable scenario season."""
+    return _scored(Layers.open(spark, root)).select(
+        "request_id", "season", "predicted_price", "predicted_occupancy"
+    )
+
+
+def estimate_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Earnings range per request beside its area's benchmark."""
+    lay = Layers.open(spark, root)
+    return scenarios.estimate_earnings(
+        _scored(lay),
+        stats.area_profile(lay.earnings_summary),
+        stats.mean_confidence_interval(lay.earnings_summary),
+    )
+
+
+def scenario_price_box(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted seasonal prices placed in the area's price box."""
+    lay = Layers.open(spark, root)
+    return scenarios.scenario_price_box(_scored(lay), stats.price_box_stats(lay.earnings_summary))
+
+
+# ------------------------------------------------------------ builds, stream
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write the nine silver tables into a new warehouse and report them."""
+    lay = Layers.open(spark, root)
+    _, report = build.build_silver(
+        spark,
+        lay.clean,
+        lay.table("calendar_counts"),
+        lay.table("area_boundaries"),
+        new_run_dir(spark, "warehouse"),
+    )
+    return report
+
+
+def batch_build(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole bronze-silver-gold build into a new warehouse."""
+    return build.batch_build(spark, root, new_run_dir(spark, "warehouse"))
+
+
+def _file_pattern(path: str) -> str:
+    """A glob that matches exactly ``path``; a file stream source reads
+    folders or patterns, not single files."""
+    folder, name = os.path.split(path)
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+
+
+def search_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the stored search requests as a stream against the finder mart."""
+    lay = Layers.open(spark, root)
+    run = new_run_dir(spark, "search_stream")
+    sink = os.path.join(run, "answers")
+    search_stream.answer_search_stream(
+        spark,
+        _file_pattern(table_path(root, "search_requests")),
+        lay.recommendations,
+        sink,
+        os.path.join(run, "checkpoint"),
+    )
+    return search_stream.read_answers(spark, sink)
