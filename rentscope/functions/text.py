@@ -35,6 +35,14 @@ _STRIP_SPACE = (
 )
 
 
+# The same whitespace as literal characters, for trim().
+STRIP_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def normalize_amenity(c: Column | str) -> Column:
     """Normalise one amenity item.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.text import normalize_amenity
+from rentscope.functions.text import STRIP_CHARS
 
 # Literal "\uXXXX" escapes and escaped slashes left in the scraped text.
 AMENITY_ESCAPES = r"\\u[0-9a-fA-F]{4}|\\/"
@@ -69,11 +69,16 @@ def category_expr(token: Column, clauses: list[tuple[str, list[str]]]) -> Column
 def amenity_tokens(amenities: Column) -> Column:
     """Normalised, non-empty items of an amenity list text.
 
-    Escapes are deleted, then the text is split at every comma (also inside
-    quotes); each item is normalised and empty items are dropped.
+    Escapes are deleted and the text is split at every comma (also inside
+    quotes); each item is normalised and empty items are dropped.  Deleting
+    quotes, brackets and backslashes, collapsing space pairs and lower-casing
+    never touch a comma, so they run once on the whole text (compiled
+    code); only the strip runs per item.
     """
-    parts = F.split(F.regexp_replace(amenities, AMENITY_ESCAPES, ""), ",")
-    return F.filter(F.transform(parts, normalize_amenity), lambda t: t != "")
+    text = F.regexp_replace(amenities, AMENITY_ESCAPES, "")
+    text = F.lower(F.translate(F.replace(F.translate(text, "\"'", ""), F.lit("  "), F.lit(" ")), "[]\\", ""))
+    items = F.transform(F.split(text, ","), lambda t: F.trim(t, F.lit(STRIP_CHARS)))
+    return F.filter(items, lambda t: t != "")
 
 
 def tag_categories(tokens: Column, clauses: list[tuple[str, list[str]]]) -> Column:
@@ -86,17 +91,18 @@ def tag_categories(tokens: Column, clauses: list[tuple[str, list[str]]]) -> Colu
     return F.sort_array(F.filter(tagged, lambda x: x["c"].isNotNull()))
 
 
-def group_tagged(tagged: Column, categories: list[str]) -> Column:
+def group_tagged(tagged: Column) -> Column:
     """(category, ascending item list) entries of the categories met, in
     category order; repeats are kept.  ``tagged`` should be a column
-    reference: it is read once per category."""
-
-    def items_of(category: str) -> Column:
-        in_category = F.filter(tagged, lambda x: x["c"] == F.lit(category))
-        return F.transform(in_category, lambda x: x["t"])
-
-    entries = [F.struct(F.lit(c).alias("key"), items_of(c).alias("value")) for c in categories]
-    return F.filter(F.array(*entries), lambda e: F.size(e["value"]) > 0)
+    reference: it is read once per category present."""
+    keys = F.array_distinct(F.transform(tagged, lambda x: x["c"]))
+    return F.transform(
+        keys,
+        lambda k: F.struct(
+            k.alias("key"),
+            F.transform(F.filter(tagged, lambda x: x["c"] == k), lambda x: x["t"]).alias("value"),
+        ),
+    )
 
 
 def with_categorized_amenities(
@@ -111,9 +117,8 @@ def with_categorized_amenities(
     columns, so later expressions read them instead of re-deriving them.
     """
     clauses = taxonomy_clauses(taxonomy)
-    categories = list(dict.fromkeys(c for c, _ in clauses))
     tagged = df.withColumn("_tagged", tag_categories(amenity_tokens(F.col(amenities_col)), clauses))
-    entries = tagged.withColumn("_entries", group_tagged(F.col("_tagged"), categories))
+    entries = tagged.withColumn("_entries", group_tagged(F.col("_tagged")))
     return entries.withColumn(
         out_col, F.when(F.size("_entries") > 0, F.map_from_entries("_entries"))
     ).drop("_tagged", "_entries")

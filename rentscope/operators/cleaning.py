@@ -122,24 +122,24 @@ def ingest_snapshots(
     Blocklisted pairs are dropped.  The bronze key (id, quarter, year) admits
     one row, so exact re-deliveries collapse and, for a key scraped twice,
     the first scrape (earliest ``last_scraped``, then ``scrape_id``) is the
-    one kept, as a primary key rejects later arrivals.  Rows with a null key
-    part cannot enter a primary key and are left out.  The choice is an
-    aggregate, so a hot key is pre-aggregated on the map side.
+    one kept, as a primary key rejects later arrivals; rows that tie on both
+    are re-deliveries of one scrape.  Rows with a null key part cannot enter
+    a primary key and are left out.
+
+    Each column is its own ``min_by`` aggregate, so a query that needs a few
+    columns reads and shuffles only those (plus the key and the ordering);
+    the aggregate is partial on the map side, so a hot key is no bottleneck.
     """
     df = drop_blocklisted(snapshots, blocklist)
-    cols = df.columns
     keyed = df.where(
         F.col("id").isNotNull() & F.col("quarter").isNotNull() & F.col("year").isNotNull()
     )
-    order = F.struct(
-        F.col("last_scraped"),
-        F.col("scrape_id"),
-        F.xxhash64(*[F.col(c) for c in cols]),
-    )
+    order = F.struct(F.col("last_scraped"), F.col("scrape_id"))
+    others = [c for c in df.columns if c not in SNAPSHOT_KEY]
     picked = keyed.groupBy(*SNAPSHOT_KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")
+        *[F.min_by(F.col(c), order).alias(c) for c in others]
     )
-    return picked.select(*[F.col("r")[c].alias(c) for c in cols])
+    return picked.select(*df.columns)
 
 
 def snapshot_key_violations(snapshots: DataFrame) -> DataFrame:
