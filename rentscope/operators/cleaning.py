@@ -491,3 +491,176 @@ p AS (
 SELECT q1, median, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
 """
 )
+
+# Characters deleted from listing text, as an RE2 class for DuckDB.
+_SQL_TEXT_CLASS = "[^A-Za-z0-9_\\t\\n\\x0B\\f\\r ''.\\-\\p{L}]+"
+
+CLEAN_LISTING_TEXT_SQL = (
+    "WITH"
+    + BRONZE_SQL
+    + f"""
+SELECT id, quarter, CAST(year AS INTEGER) AS year,
+  regexp_replace(trim(name, ' '), '{_SQL_TEXT_CLASS}', '', 'g') AS name,
+  regexp_replace(trim(description, ' '), '{_SQL_TEXT_CLASS}', '', 'g') AS description,
+  lower(regexp_replace(neighbourhood_cleansed, '{_SQL_TEXT_CLASS}', '', 'g')) AS neighbourhood
+FROM bronze WHERE price IS NOT NULL
+"""
+)
+
+IMPUTE_GROUP_MEDIANS_SQL = (
+    "WITH"
+    + BRONZE_SQL
+    + """,
+p AS (
+  SELECT accommodates, bedrooms,
+    TRY_CAST(NULLIF(regexp_extract(bathrooms_text, '[0-9]+', 0), '') AS DOUBLE) AS bathrooms_raw
+  FROM bronze WHERE price IS NOT NULL AND accommodates IS NOT NULL
+), g AS (
+  SELECT accommodates,
+    list_sort(list(bedrooms) FILTER (WHERE bedrooms IS NOT NULL)) AS b,
+    list_sort(list(bathrooms_raw) FILTER (WHERE bathrooms_raw IS NOT NULL)) AS r
+  FROM p GROUP BY accommodates
+)
+SELECT CAST(accommodates AS BIGINT) AS accommodates,
+  CAST(b[CAST(ceil(len(b) / 2) AS BIGINT)] AS DOUBLE) AS median_bedrooms,
+  CAST(r[CAST(ceil(len(r) / 2) AS BIGINT)] AS DOUBLE) AS median_bathrooms
+FROM g
+"""
+)
+
+REPLACE_PRICE_OUTLIERS_SQL = (
+    "WITH"
+    + BRONZE_SQL
+    + """,
+p AS (
+  SELECT id, quarter, CAST(year AS INTEGER) AS year,
+    TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price_float
+  FROM bronze WHERE price IS NOT NULL
+), s AS (
+  SELECT list_sort(list(price_float) FILTER (WHERE price_float IS NOT NULL)) AS vs FROM p
+), q AS (
+  SELECT vs[CAST(ceil(0.25 * len(vs)) AS BIGINT)] AS q1, vs[CAST(ceil(0.5 * len(vs)) AS BIGINT)] AS median,
+    vs[CAST(ceil(0.75 * len(vs)) AS BIGINT)] AS q3 FROM s
+), f AS (
+  SELECT q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence, median FROM q
+)
+SELECT id, quarter, year, price_float, lower_fence, upper_fence, median,
+  CASE WHEN price_float < lower_fence OR price_float > upper_fence THEN median ELSE price_float END
+    AS price_float_out
+FROM p CROSS JOIN f
+"""
+)
+
+CATEGORIZE_AMENITIES_SQL = (
+    "WITH"
+    + BRONZE_SQL
+    + """,
+rows AS (
+  SELECT id, concat_ws('_', quarter, CAST(year AS VARCHAR)) AS date, amenities
+  FROM bronze WHERE price IS NOT NULL
+), items AS (
+  SELECT id, date, generate_subscripts(parts, 1) AS pos, unnest(parts) AS raw
+  FROM (SELECT id, date, string_split(regexp_replace(amenities, '\\\\u[0-9a-fA-F]{4}|\\\\/', '', 'g'), ',') AS parts
+        FROM rows WHERE amenities IS NOT NULL)
+), norm AS (
+  SELECT id, date, pos, lower(regexp_replace(replace(replace(replace(replace(replace(replace(
+      raw, '''', ''), '"', ''), '  ', ' '), '[', ''), ']', ''), '\\', ''),
+      '^[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}]+$', '', 'g')) AS item
+  FROM items
+), rules AS (
+  SELECT DISTINCT priority, category, lower(keyword) AS kw FROM amenity_taxonomy
+), tagged AS (
+  SELECT n.id, n.date, n.pos, n.item, arg_min(r.category, struct_pack(p := r.priority, c := r.category)) AS category
+  FROM norm n JOIN rules r ON contains(n.item, r.kw)
+  WHERE n.item <> ''
+  GROUP BY n.id, n.date, n.pos, n.item
+), grouped AS (
+  SELECT id, date, category, list_sort(list(item)) AS items FROM tagged GROUP BY id, date, category
+), maps AS (
+  SELECT id, date, map_from_entries(list(struct_pack(k := category, v := items))) AS categorized_amenities
+  FROM grouped GROUP BY id, date
+)
+SELECT r.id, r.date, m.categorized_amenities
+FROM rows r LEFT JOIN maps m ON r.id = m.id AND r.date = m.date
+"""
+)
+
+# The cleaned listings as a chain of DuckDB common table expressions
+# (``bronze`` ... ``clean``), reused by the statements of later layers.
+CLEAN_CTE = (
+    BRONZE_SQL
+    + f""",
+parsed AS (
+  SELECT id,
+    regexp_replace(trim(name, ' '), '{_SQL_TEXT_CLASS}', '', 'g') AS name,
+    regexp_replace(trim(description, ' '), '{_SQL_TEXT_CLASS}', '', 'g') AS description,
+    listing_url, picture_url, latitude, longitude, property_type, room_type, accommodates,
+    CAST(bedrooms AS DOUBLE) AS bedrooms_raw,
+    TRY_CAST(NULLIF(regexp_extract(bathrooms_text, '[0-9]+', 0), '') AS DOUBLE) AS bathrooms_raw,
+    minimum_nights, maximum_nights, city,
+    lower(regexp_replace(neighbourhood_cleansed, '{_SQL_TEXT_CLASS}', '', 'g')) AS neighbourhood,
+    CASE quarter WHEN 'Q1' THEN 'Early Spring' WHEN 'Q2' THEN 'Early Summer'
+      WHEN 'Q3' THEN 'Early Autumn' WHEN 'Q4' THEN 'Early Winter' END AS season,
+    CAST(CASE WHEN review_scores_rating IS NULL THEN 1 ELSE 0 END AS INTEGER) AS review_missing,
+    review_scores_rating, amenities, host_id, host_name, host_about,
+    CAST(try_strptime(host_since, '%Y-%m-%d') AS DATE) AS host_since,
+    coalesce(host_response_time, 'unknown') AS host_response_time,
+    coalesce(host_is_superhost, 'unknown') AS host_is_superhost,
+    host_identity_verified, host_picture_url,
+    concat_ws('_', quarter, CAST(year AS VARCHAR)) AS date,
+    TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS price_raw
+  FROM bronze WHERE price IS NOT NULL
+), med AS (
+  SELECT accommodates,
+    list_sort(list(bedrooms_raw) FILTER (WHERE bedrooms_raw IS NOT NULL)) AS b,
+    list_sort(list(bathrooms_raw) FILTER (WHERE bathrooms_raw IS NOT NULL)) AS r
+  FROM parsed WHERE accommodates IS NOT NULL GROUP BY accommodates
+), medv AS (
+  SELECT accommodates, b[CAST(ceil(len(b) / 2) AS BIGINT)] AS mb, r[CAST(ceil(len(r) / 2) AS BIGINT)] AS mr FROM med
+), fs AS (
+  SELECT list_sort(list(price_raw) FILTER (WHERE price_raw IS NOT NULL)) AS vs FROM parsed
+), fq AS (
+  SELECT vs[CAST(ceil(0.25 * len(vs)) AS BIGINT)] AS q1, vs[CAST(ceil(0.5 * len(vs)) AS BIGINT)] AS fmed,
+    vs[CAST(ceil(0.75 * len(vs)) AS BIGINT)] AS q3 FROM fs
+), fences AS (
+  SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, fmed FROM fq
+), a_items AS (
+  SELECT id, date, generate_subscripts(parts, 1) AS pos, unnest(parts) AS raw
+  FROM (SELECT id, date, string_split(regexp_replace(amenities, '\\\\u[0-9a-fA-F]{{4}}|\\\\/', '', 'g'), ',') AS parts
+        FROM parsed WHERE amenities IS NOT NULL)
+), a_norm AS (
+  SELECT id, date, pos, lower(regexp_replace(replace(replace(replace(replace(replace(replace(
+      raw, '''', ''), '"', ''), '  ', ' '), '[', ''), ']', ''), '\\', ''),
+      '^[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{{85}}\\x{{A0}}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{{85}}\\x{{A0}}]+$', '', 'g')) AS item
+  FROM a_items
+), a_rules AS (
+  SELECT DISTINCT priority, category, lower(keyword) AS kw FROM amenity_taxonomy
+), a_tagged AS (
+  SELECT n.id, n.date, n.pos, n.item,
+    arg_min(r.category, struct_pack(p := r.priority, c := r.category)) AS category
+  FROM a_norm n JOIN a_rules r ON contains(n.item, r.kw)
+  WHERE n.item <> ''
+  GROUP BY n.id, n.date, n.pos, n.item
+), a_grouped AS (
+  SELECT id, date, category, list_sort(list(item)) AS items FROM a_tagged GROUP BY id, date, category
+), a_maps AS (
+  SELECT id, date, map_from_entries(list(struct_pack(k := category, v := items))) AS categorized_amenities
+  FROM a_grouped GROUP BY id, date
+), clean AS (
+  SELECT p.id, p.name, p.description, p.listing_url, p.picture_url, p.latitude, p.longitude,
+    p.property_type, p.room_type, p.accommodates,
+    CAST(trunc(coalesce(p.bedrooms_raw, m.mb)) AS INTEGER) AS bedrooms,
+    CAST(trunc(coalesce(p.bathrooms_raw, m.mr)) AS INTEGER) AS bathrooms,
+    p.minimum_nights, p.maximum_nights, p.city, p.neighbourhood, p.season, p.review_missing,
+    p.review_scores_rating, a.categorized_amenities, p.host_id, p.host_name, p.host_about,
+    p.host_since, p.host_response_time, p.host_is_superhost, p.host_identity_verified,
+    p.host_picture_url, p.date,
+    CASE WHEN p.price_raw < f.lo OR p.price_raw > f.hi THEN f.fmed ELSE p.price_raw END AS price_float
+  FROM parsed p
+  LEFT JOIN medv m ON p.accommodates = m.accommodates
+  CROSS JOIN fences f
+  LEFT JOIN a_maps a ON p.id = a.id AND p.date = a.date
+)"""
+)
+
+CLEAN_LISTINGS_SQL = "WITH" + CLEAN_CTE + "\nSELECT * FROM clean\n"

@@ -346,3 +346,96 @@ SELECT id, season,
   avg(CASE WHEN available = 1 THEN count END) AS available_days
 FROM c WHERE available IS NOT NULL GROUP BY id, season
 """
+
+# The gold marts as DuckDB common table expressions over the silver ones.
+MARTS_CTE = """,
+labelled AS (
+  SELECT l.*, n.neighbourhood, c.city_name, p.property_type, r.room_type
+  FROM listings l
+  LEFT JOIN neighbourhoods n ON l.neighbourhood_id = n.neighbourhood_id
+  LEFT JOIN city c ON l.city_id = c.city_id
+  LEFT JOIN property_types p ON l.property_id = p.property_id
+  LEFT JOIN room_types r ON l.room_type_id = r.room_type_id
+), season_prices AS (
+  SELECT id, season, arg_min_null(price_float, date_id) AS price FROM labelled
+  WHERE season IS NOT NULL GROUP BY id, season
+), season_maps AS (
+  SELECT id, map_from_entries(list(struct_pack(k := season, v := price))) AS seasonal_prices
+  FROM season_prices GROUP BY id
+), listings_aggregated AS (
+  SELECT l.id,
+    arg_min(neighbourhood_id, date_id) FILTER (WHERE neighbourhood_id IS NOT NULL) AS neighbourhood_id,
+    arg_min(neighbourhood, date_id) FILTER (WHERE neighbourhood IS NOT NULL) AS neighbourhood,
+    arg_min(city_name, date_id) FILTER (WHERE city_name IS NOT NULL) AS city_name,
+    arg_min(property_type, date_id) FILTER (WHERE property_type IS NOT NULL) AS property_type,
+    arg_min(room_type, date_id) FILTER (WHERE room_type IS NOT NULL) AS room_type,
+    CAST(round_even(avg(accommodates), 0) AS INTEGER) AS accommodates,
+    CAST(round_even(avg(bedrooms), 0) AS INTEGER) AS bedrooms,
+    CAST(round_even(avg(bathrooms), 0) AS INTEGER) AS bathrooms,
+    CAST(round_even(avg(minimum_nights), 0) AS INTEGER) AS minimum_nights,
+    CAST(round_even(avg(maximum_nights), 0) AS INTEGER) AS maximum_nights,
+    arg_min(listing_url, date_id) FILTER (WHERE listing_url IS NOT NULL) AS listing_url,
+    arg_min(picture_url, date_id) FILTER (WHERE picture_url IS NOT NULL) AS picture_url,
+    avg(latitude) AS latitude, avg(longitude) AS longitude,
+    CAST(round_even(avg(review_missing), 0) AS INTEGER) AS review_missing,
+    avg(review_scores_rating) AS review_scores_rating,
+    arg_min(categorized_amenities, date_id) FILTER (WHERE categorized_amenities IS NOT NULL) AS categorized_amenities,
+    avg(price_float) AS price_float,
+    any_value(m.seasonal_prices) AS seasonal_prices
+  FROM labelled l LEFT JOIN season_maps m ON l.id = m.id
+  GROUP BY l.id
+), avail_pivot AS (
+  SELECT id, season,
+    avg(CASE WHEN available = 0 THEN count END) AS unavailable_days,
+    avg(CASE WHEN available = 1 THEN count END) AS available_days
+  FROM calendar WHERE available IS NOT NULL GROUP BY id, season
+), earnings_summary AS (
+  SELECT l.id, l.neighbourhood_id, l.neighbourhood, l.city_name, l.season, l.property_type, l.room_type,
+    l.accommodates, l.bedrooms, l.bathrooms, l.latitude, l.longitude,
+    CAST(CASE h.host_is_superhost WHEN 'f' THEN 0 WHEN 't' THEN 1 WHEN 'unknown' THEN 2 END AS INTEGER)
+      AS host_is_superhost,
+    CAST(CASE h.host_identity_verified WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS INTEGER) AS host_identity_verified,
+    h.host_response_time, l.review_missing, l.review_scores_rating, l.categorized_amenities,
+    CAST(coalesce(trunc(p.unavailable_days), 0) AS INTEGER) AS unavailable_days,
+    CAST(coalesce(trunc(p.available_days), 0) AS INTEGER) AS available_days,
+    l.price_float
+  FROM labelled l
+  JOIN host_activity h ON l.host_id IS NOT DISTINCT FROM h.host_id AND l.date_id = h.date_id
+    AND l.id = h.listing_id
+  LEFT JOIN avail_pivot p ON l.id = p.id AND l.season = p.season
+  WHERE h.host_identity_verified IS NOT NULL
+), firsts AS (
+  SELECT id,
+    arg_min(picture_url, date_id) FILTER (WHERE picture_url IS NOT NULL) AS first_picture,
+    arg_min(categorized_amenities, date_id) FILTER (WHERE categorized_amenities IS NOT NULL) AS first_amenities
+  FROM listings GROUP BY id
+), recommendations AS (
+  SELECT l.id, l.name, l.description, l.listing_url, f.first_picture AS picture_url, l.season, l.city_name,
+    l.neighbourhood, l.room_type, l.accommodates, l.bedrooms, l.bathrooms, l.latitude, l.longitude,
+    d.host_name, h.host_about, h.host_response_time, h.host_picture_url, l.minimum_nights,
+    l.maximum_nights, l.review_scores_rating,
+    coalesce(l.categorized_amenities, f.first_amenities) AS categorized_amenities, l.price_float,
+    CASE WHEN l.price_float < 20 THEN 'Extremely Cheap (<$20)'
+      WHEN l.price_float < 50 THEN 'Very Cheap ($20-$50)'
+      WHEN l.price_float < 100 THEN 'Cheap ($50-$100)'
+      WHEN l.price_float < 200 THEN 'Moderate ($100-$200)'
+      WHEN l.price_float < 300 THEN 'Expensive ($200-$300)'
+      ELSE 'Very Expensive (>$300)' END AS price_range
+  FROM labelled l
+  LEFT JOIN host_details d ON l.host_id IS NOT DISTINCT FROM d.host_id
+  LEFT JOIN host_activity h ON l.host_id IS NOT DISTINCT FROM h.host_id AND l.date_id = h.date_id
+    AND l.id = h.listing_id
+  LEFT JOIN firsts f ON l.id = f.id
+)"""
+
+
+def _gold_sql(select: str) -> str:
+    from rentscope.operators.cleaning import CLEAN_CTE
+    from rentscope.operators.star import SILVER_CTE
+
+    return "WITH" + CLEAN_CTE + SILVER_CTE + MARTS_CTE + "\n" + select
+
+
+LISTINGS_AGGREGATED_SQL = _gold_sql("SELECT * FROM listings_aggregated")
+EARNINGS_SUMMARY_SQL = _gold_sql("SELECT * FROM earnings_summary")
+RECOMMENDATIONS_SQL = _gold_sql("SELECT * FROM recommendations")

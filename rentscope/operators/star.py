@@ -338,3 +338,108 @@ SELECT CAST(listing_id AS BIGINT) AS id, season,
   CAST(date AS BIGINT) AS count
 FROM calendar_counts
 """
+
+DUPLICATE_AREA_NAMES_SQL = """
+WITH b AS (
+  SELECT src_order, city,
+    lower(regexp_replace(neighbourhood, '[^A-Za-z0-9_\\t\\n\\x0B\\f\\r ''.\\-\\p{L}]+', '', 'g')) AS norm
+  FROM area_boundaries
+), k AS (
+  SELECT norm, arg_min(src_order, src_order) AS kept_src_order, arg_min(city, src_order) AS kept_city
+  FROM b GROUP BY norm
+)
+SELECT b.src_order, b.norm AS neighbourhood, b.city, k.kept_src_order, k.kept_city,
+  b.city = k.kept_city AS same_city
+FROM b JOIN k ON b.norm IS NOT DISTINCT FROM k.norm
+WHERE b.src_order <> k.kept_src_order
+"""
+
+# The silver tables as DuckDB common table expressions over ``clean``.
+SILVER_CTE = """,
+city AS (
+  SELECT CAST(row_number() OVER (ORDER BY city_name NULLS LAST) - 1 AS INTEGER) AS city_id, city_name
+  FROM (SELECT DISTINCT city AS city_name FROM clean)
+), property_types AS (
+  SELECT CAST(row_number() OVER (ORDER BY property_type NULLS LAST) - 1 AS INTEGER) AS property_id, property_type
+  FROM (SELECT DISTINCT property_type FROM clean)
+), room_types AS (
+  SELECT CAST(row_number() OVER (ORDER BY room_type NULLS LAST) - 1 AS INTEGER) AS room_type_id, room_type
+  FROM (SELECT DISTINCT room_type FROM clean)
+), dates AS (
+  SELECT CAST(row_number() OVER (ORDER BY
+      CASE WHEN regexp_full_match(date, 'Q[1-4]_[0-9]{2}') THEN 0 ELSE 1 END,
+      CASE WHEN regexp_full_match(date, 'Q[1-4]_[0-9]{2}') THEN CAST(substr(date, 4, 2) AS INTEGER) END,
+      CASE WHEN regexp_full_match(date, 'Q[1-4]_[0-9]{2}') THEN CAST(substr(date, 2, 1) AS INTEGER) END,
+      date NULLS LAST) - 1 AS INTEGER) AS date_id, date
+  FROM (SELECT DISTINCT date FROM clean)
+), nb_all AS (
+  SELECT src_order, neighbourhood_group, city,
+    lower(regexp_replace(neighbourhood, '[^A-Za-z0-9_\\t\\n\\x0B\\f\\r ''.\\-\\p{L}]+', '', 'g')) AS norm
+  FROM area_boundaries
+), nb_kept AS (
+  SELECT * FROM nb_all QUALIFY row_number() OVER (PARTITION BY norm ORDER BY src_order) = 1
+), neighbourhoods AS (
+  SELECT CAST(row_number() OVER (ORDER BY k.src_order) - 1 AS INTEGER) AS neighbourhood_id,
+    k.norm AS neighbourhood, k.neighbourhood_group, c.city_id
+  FROM nb_kept k LEFT JOIN city c ON k.city = c.city_name
+), clean_dated AS (
+  SELECT c.*, d.date_id FROM clean c LEFT JOIN dates d ON c.date IS NOT DISTINCT FROM d.date
+), host_details AS (
+  SELECT host_id, arg_min(host_name, struct_pack(d := date_id, i := id)) AS host_name,
+    arg_min(host_since, struct_pack(d := date_id, i := id)) AS host_since
+  FROM (SELECT host_id, host_name, host_since, date_id, id,
+          row_number() OVER (PARTITION BY host_id ORDER BY date_id, id) AS rn FROM clean_dated)
+  WHERE rn = 1 GROUP BY host_id
+), host_activity AS (
+  SELECT DISTINCT host_id, date_id, id AS listing_id, host_about, host_picture_url,
+    host_is_superhost, host_identity_verified, host_response_time
+  FROM clean_dated
+), listings AS (
+  SELECT cd.id, cd.name, cd.description, cd.listing_url, cd.picture_url, cd.latitude, cd.longitude,
+    cd.accommodates, cd.bedrooms, cd.bathrooms, cd.minimum_nights, cd.maximum_nights, cd.season,
+    cd.review_missing, cd.review_scores_rating, cd.categorized_amenities, cd.host_id, cd.price_float,
+    p.property_id, r.room_type_id, ci.city_id, n.neighbourhood_id, cd.date_id
+  FROM clean_dated cd
+  LEFT JOIN city ci ON cd.city IS NOT DISTINCT FROM ci.city_name
+  LEFT JOIN property_types p ON cd.property_type IS NOT DISTINCT FROM p.property_type
+  LEFT JOIN room_types r ON cd.room_type IS NOT DISTINCT FROM r.room_type
+  JOIN neighbourhoods n ON cd.neighbourhood IS NOT DISTINCT FROM n.neighbourhood
+    AND ci.city_id IS NOT DISTINCT FROM n.city_id
+), calendar AS (
+  SELECT CAST(listing_id AS BIGINT) AS id, season,
+    CAST(CASE available WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS INTEGER) AS available,
+    CAST(date AS BIGINT) AS count
+  FROM calendar_counts
+)"""
+
+LABEL_DIMENSIONS_SQL = """
+SELECT 'city' AS dimension, city_id AS id, city_name AS label FROM city
+UNION ALL SELECT 'property_type', property_id, property_type FROM property_types
+UNION ALL SELECT 'room_type', room_type_id, room_type FROM room_types
+"""
+
+
+def _silver_sql(select: str) -> str:
+    from rentscope.operators.cleaning import CLEAN_CTE
+
+    return "WITH" + CLEAN_CTE + SILVER_CTE + "\n" + select
+
+
+BUILD_LABEL_DIMENSIONS_SQL = _silver_sql(LABEL_DIMENSIONS_SQL)
+PERIOD_DIMENSION_SQL = _silver_sql("SELECT date_id, date FROM dates")
+BUILD_HOST_DETAILS_SQL = _silver_sql("SELECT * FROM host_details")
+BUILD_HOST_ACTIVITY_SQL = _silver_sql("SELECT * FROM host_activity")
+BUILD_LISTING_FACT_SQL = _silver_sql("SELECT * FROM listings")
+NEIGHBOURHOODS_BY_CITY_SQL = _silver_sql(
+    "SELECT c.city_name, n.neighbourhood_id, n.neighbourhood FROM neighbourhoods n "
+    "JOIN city c ON n.city_id = c.city_id"
+)
+UNMATCHED_NEIGHBOURHOOD_ROWS_SQL = _silver_sql(
+    """SELECT cd.id, cd.date, cd.city, cd.neighbourhood,
+  CASE WHEN cd.neighbourhood IN (SELECT neighbourhood FROM neighbourhoods WHERE neighbourhood IS NOT NULL)
+    THEN 'other city' ELSE 'unknown name' END AS reason
+FROM clean_dated cd
+LEFT JOIN city ci ON cd.city IS NOT DISTINCT FROM ci.city_name
+WHERE NOT EXISTS (SELECT 1 FROM neighbourhoods n WHERE cd.neighbourhood IS NOT DISTINCT FROM n.neighbourhood
+  AND ci.city_id IS NOT DISTINCT FROM n.city_id)"""
+)

@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -47,11 +47,27 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
 
 
 def assert_same_rows(spark_df, sql_pdf: pd.DataFrame) -> None:
@@ -59,5 +75,5 @@ def assert_same_rows(spark_df, sql_pdf: pd.DataFrame) -> None:
     got = rows_of(pd.DataFrame([r.asDict(recursive=True) for r in spark_df.collect()], columns=cols), cols)
     want = rows_of(sql_pdf, cols)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diffs, diffs[:5]
