@@ -326,3 +326,49 @@ def neighbourhoods_by_city(neighbourhoods: DataFrame, city: DataFrame) -> DataFr
     return neighbourhoods.join(city, "city_id", "inner").select(
         "city_name", "neighbourhood_id", "neighbourhood"
     )
+
+
+def _search_sql(select: str) -> str:
+    from rentscope.operators.marts import _gold_sql
+
+    return _gold_sql(select)
+
+
+_SQL_NORM = "lower(regexp_replace({}, '[^A-Za-z0-9_\\t\\n\\x0B\\f\\r ''.\\-\\p{{L}}]+', '', 'g'))"
+
+# DuckDB statements of the batch searches, used by the tests.
+SEARCH_LISTINGS_SQL = _search_sql(
+    f"""SELECT request_id, id, season, CAST(rank AS INTEGER) AS rank, n_results, price_float,
+  review_scores_rating, base_price, 0.15 * base_price AS service_fee, base_price + 0.15 * base_price AS total_price
+FROM (
+  SELECT q.request_id, r.id, r.season, r.price_float, r.review_scores_rating, r.price_float * q.nights AS base_price,
+    row_number() OVER (PARTITION BY q.request_id ORDER BY
+      CASE q.sort_by WHEN 'price' THEN r.price_float WHEN 'rating' THEN -r.review_scores_rating END NULLS LAST,
+      r.id DESC) AS rank,
+    count(*) OVER (PARTITION BY q.request_id) AS n_results
+  FROM (SELECT * FROM search_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1) q
+  JOIN recommendations r ON r.city_name = q.city AND r.season = q.season AND r.accommodates = q.guests
+    AND r.minimum_nights <= q.nights AND r.maximum_nights >= q.nights
+    AND (q.room_type IS NULL OR q.room_type = 'All' OR r.room_type = q.room_type)
+    AND (q.price_range IS NULL OR q.price_range = 'All' OR r.price_range = q.price_range)
+    AND (q.neighbourhood IS NULL OR q.neighbourhood = 'All'
+      OR r.neighbourhood = {_SQL_NORM.format("q.neighbourhood")}))"""
+)
+
+SEARCH_MAP_LISTINGS_SQL = _search_sql(
+    f"""SELECT q.request_id, a.id, a.neighbourhood, a.latitude, a.longitude, a.price_float,
+  round_even(a.price_float * q.nights * 100, 0) / 100 AS stay_total
+FROM map_requests q
+JOIN listings_aggregated a ON a.city_name = q.city AND a.accommodates = q.guests
+  AND a.minimum_nights <= q.nights AND a.maximum_nights >= q.nights
+  AND (q.room_type IS NULL OR q.room_type = 'All' OR a.room_type = q.room_type)
+  AND (q.neighbourhood IS NULL OR q.neighbourhood = 'All'
+    OR a.neighbourhood = {_SQL_NORM.format("q.neighbourhood")})"""
+)
+
+FILTER_DOMAINS_SQL = _search_sql(
+    """SELECT (SELECT list_sort(list(DISTINCT accommodates)) FROM listings WHERE accommodates IS NOT NULL)
+    AS accommodates_values,
+  (SELECT list_sort(list(DISTINCT r.room_type)) FROM listings l JOIN room_types r ON l.room_type_id = r.room_type_id
+   WHERE r.room_type IS NOT NULL) AS room_type_values"""
+)

@@ -195,3 +195,74 @@ def listing_monthly_earnings(earnings: DataFrame) -> DataFrame:
         occupancy_rate("unavailable_days", "available_days").alias("occupancy_rate"),
     )
     return earnings_range(occ, "id", "price_float", "occupancy_rate")
+
+
+def _stats_sql(select: str) -> str:
+    from rentscope.operators.marts import _gold_sql
+
+    return _gold_sql(select)
+
+
+# DuckDB statements of the area statistics, used by the tests.
+_T_TABLE = "[" + ", ".join(repr(v) for v in STUDENT_T_975) + "]"
+
+NEIGHBOURHOOD_PRICE_CI_SQL = _stats_sql(
+    f"""SELECT city_name, neighbourhood, n, mean_price,
+  CASE WHEN n > 1 THEN std_price END AS std_price,
+  mean_price - half AS ci_lower, mean_price + half AS ci_upper
+FROM (
+  SELECT *, CASE WHEN n <= 1 OR std_price IS NULL OR std_price = 0 THEN 0.0
+    ELSE (CASE WHEN n > 30 THEN {NORMAL_975} ELSE {_T_TABLE}[n - 1] END) * std_price / sqrt(n) END AS half
+  FROM (SELECT city_name, neighbourhood, count(price_float) AS n, avg(price_float) AS mean_price,
+          stddev_samp(price_float) AS std_price
+        FROM earnings_summary GROUP BY ALL HAVING count(price_float) > 0))"""
+)
+
+AREA_PROFILE_SQL = _stats_sql(
+    """SELECT city_name, neighbourhood, count(*) AS n_rows, avg(accommodates) AS avg_accommodates,
+  avg(bedrooms) AS avg_bedrooms, avg(bathrooms) AS avg_bathrooms, avg(price_float) AS avg_price
+FROM earnings_summary GROUP BY ALL"""
+)
+
+AREA_CENTROIDS_SQL = _stats_sql(
+    """SELECT g.city_name, g.neighbourhood, g.latitude, g.longitude,
+  sqrt(pow(g.latitude - c.latitude, 2) + pow(g.longitude - c.longitude, 2)) AS distance_to_center
+FROM (SELECT city_name, neighbourhood, avg(latitude) AS latitude, avg(longitude) AS longitude
+      FROM earnings_summary GROUP BY ALL) g
+LEFT JOIN city_centres c ON g.city_name = c.city_name
+WHERE g.latitude IS NOT NULL AND g.longitude IS NOT NULL"""
+)
+
+AREA_PRICE_BOX_SQL = _stats_sql(
+    """SELECT b.city_name, b.neighbourhood, b.n, b.min_price, b.q1, b.median, b.q3, b.max_price,
+  min(e.price_float) FILTER (WHERE e.price_float >= b.q1 - 1.5 * (b.q3 - b.q1)) AS lower_whisker,
+  max(e.price_float) FILTER (WHERE e.price_float <= b.q3 + 1.5 * (b.q3 - b.q1)) AS upper_whisker,
+  count(*) FILTER (WHERE e.price_float < b.q1 - 1.5 * (b.q3 - b.q1)
+    OR e.price_float > b.q3 + 1.5 * (b.q3 - b.q1)) AS n_outliers
+FROM (SELECT city_name, neighbourhood, count(*) AS n, min(price_float) AS min_price,
+        quantile_cont(price_float, 0.25) AS q1, quantile_cont(price_float, 0.5) AS median,
+        quantile_cont(price_float, 0.75) AS q3, max(price_float) AS max_price
+      FROM earnings_summary WHERE price_float IS NOT NULL GROUP BY ALL) b
+JOIN earnings_summary e ON b.city_name IS NOT DISTINCT FROM e.city_name
+  AND b.neighbourhood IS NOT DISTINCT FROM e.neighbourhood AND e.price_float IS NOT NULL
+GROUP BY ALL"""
+)
+
+LISTING_OCCUPANCY_SQL = _stats_sql(
+    """SELECT id, season, unavailable_days, available_days,
+  round_even(CAST(unavailable_days AS DOUBLE) / NULLIF(unavailable_days + available_days, 0) * 100, 0) / 100
+    AS occupancy_rate
+FROM earnings_summary"""
+)
+
+LISTING_MONTHLY_EARNINGS_SQL = _stats_sql(
+    """SELECT id, avg(price_float) AS avg_price, avg(occ * 100) AS avg_occupancy_pct,
+  min(monthly) AS min_monthly, max(monthly) AS max_monthly,
+  min(monthly) * 12 AS min_yearly, max(monthly) * 12 AS max_yearly
+FROM (SELECT id, price_float, occ, round_even(price_float * (occ * 30) * 0.9 * 100, 0) / 100 AS monthly
+      FROM (SELECT id, price_float,
+              round_even(CAST(unavailable_days AS DOUBLE) / NULLIF(unavailable_days + available_days, 0) * 100, 0)
+                / 100 AS occ
+            FROM earnings_summary))
+GROUP BY id HAVING count(monthly) > 0"""
+)
