@@ -429,13 +429,58 @@ labelled AS (
 )"""
 
 
-def _gold_sql(select: str) -> str:
+def _gold_sql(select: str, more_ctes: str = "") -> str:
+    """A statement over the gold marts; ``more_ctes`` adds expressions."""
     from rentscope.operators.cleaning import CLEAN_CTE
     from rentscope.operators.star import SILVER_CTE
 
-    return "WITH" + CLEAN_CTE + SILVER_CTE + MARTS_CTE + "\n" + select
+    extra = ",\n" + more_ctes if more_ctes else ""
+    return "WITH" + CLEAN_CTE + SILVER_CTE + MARTS_CTE + extra + "\n" + select
 
 
 LISTINGS_AGGREGATED_SQL = _gold_sql("SELECT * FROM listings_aggregated")
 EARNINGS_SUMMARY_SQL = _gold_sql("SELECT * FROM earnings_summary")
 RECOMMENDATIONS_SQL = _gold_sql("SELECT * FROM recommendations")
+
+FLATTEN_AMENITIES_SQL = _gold_sql(
+    """SELECT id, season, category, CAST(pos - 1 AS INTEGER) AS position, item
+FROM (SELECT id, season, e.key AS category, e.value AS items
+      FROM (SELECT id, season, unnest(map_entries(categorized_amenities)) AS e
+            FROM recommendations WHERE categorized_amenities IS NOT NULL)) t,
+  LATERAL (SELECT generate_subscripts(items, 1) AS pos, unnest(items) AS item)"""
+)
+
+FLATTEN_SEASONAL_PRICES_SQL = _gold_sql(
+    """SELECT id, e.key AS season, e.value AS price,
+  CASE WHEN e.value IS NOT NULL THEN printf('%.2f', round_even(e.value * 100, 0) / 100) END AS price_text
+FROM (SELECT id, unnest(map_entries(seasonal_prices)) AS e FROM listings_aggregated
+      WHERE seasonal_prices IS NOT NULL)
+UNION ALL
+SELECT id, NULL, NULL, NULL FROM listings_aggregated WHERE seasonal_prices IS NULL"""
+)
+
+MART_KEY_VIOLATIONS_SQL = _gold_sql(
+    """SELECT 'listings_aggregated' AS table_name, id, CAST(NULL AS VARCHAR) AS season, count(*) AS n_rows
+FROM listings_aggregated GROUP BY id HAVING count(*) > 1 OR id IS NULL
+UNION ALL
+SELECT 'earnings_summary', id, season, count(*) FROM earnings_summary GROUP BY id, season
+HAVING count(*) > 1 OR id IS NULL OR season IS NULL
+UNION ALL
+SELECT 'recommendations', id, season, count(*) FROM recommendations GROUP BY id, season
+HAVING count(*) > 1 OR id IS NULL OR season IS NULL"""
+)
+
+AREA_PRICE_LAYER_SQL = _gold_sql(
+    """SELECT n.neighbourhood_id, n.neighbourhood, n.city_id, coalesce(p.n_listings, 0) AS n_listings, p.mean_price,
+  CASE WHEN p.mean_price IS NULL THEN 'No data' WHEN p.mean_price < 20 THEN 'Extremely Cheap (<$20)'
+    WHEN p.mean_price < 50 THEN 'Very Cheap ($20-$50)' WHEN p.mean_price < 100 THEN 'Cheap ($50-$100)'
+    WHEN p.mean_price < 200 THEN 'Moderate ($100-$200)' WHEN p.mean_price < 300 THEN 'Expensive ($200-$300)'
+    ELSE 'Very Expensive (>$300)' END AS price_class,
+  CASE WHEN p.mean_price IS NULL THEN '#b8b8b8' WHEN p.mean_price < 20 THEN '#d9f5d1'
+    WHEN p.mean_price < 50 THEN '#c3e2b7' WHEN p.mean_price < 100 THEN '#86c77a'
+    WHEN p.mean_price < 200 THEN '#e2d0b3' WHEN p.mean_price < 300 THEN '#e6a67b' ELSE '#b24949' END AS colour
+FROM neighbourhoods n
+LEFT JOIN (SELECT neighbourhood_id, count(price_float) AS n_listings, avg(price_float) AS mean_price
+           FROM listings_aggregated WHERE neighbourhood_id IS NOT NULL GROUP BY neighbourhood_id) p
+  ON n.neighbourhood_id = p.neighbourhood_id"""
+)

@@ -120,3 +120,21 @@ def assert_no_rows(report: DataFrame, what: str) -> None:
     bad = report.limit(5).collect()
     if bad:
         raise ValueError(f"{what} failed: {bad}")
+
+
+def _silver_sql(select: str) -> str:
+    from rentscope.operators.cleaning import CLEAN_CTE
+    from rentscope.operators.star import SILVER_CTE
+
+    return "WITH" + CLEAN_CTE + SILVER_CTE + "\n" + select
+
+
+# DuckDB statement of the foreign-key report, used by the tests.
+FACT_ORPHAN_KEYS_SQL = _silver_sql(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{fk}' AS fk, CAST(c.{ccol} AS BIGINT) AS value, count(*) AS n_rows
+FROM {child} c WHERE c.{ccol} IS NOT NULL AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)
+GROUP BY c.{ccol}"""
+        for fk, child, ccol, parent, pcol in SILVER_FOREIGN_KEYS
+    )
+)

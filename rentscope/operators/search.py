@@ -328,10 +328,10 @@ def neighbourhoods_by_city(neighbourhoods: DataFrame, city: DataFrame) -> DataFr
     )
 
 
-def _search_sql(select: str) -> str:
+def _search_sql(select: str, more_ctes: str = "") -> str:
     from rentscope.operators.marts import _gold_sql
 
-    return _gold_sql(select)
+    return _gold_sql(select, more_ctes)
 
 
 _SQL_NORM = "lower(regexp_replace({}, '[^A-Za-z0-9_\\t\\n\\x0B\\f\\r ''.\\-\\p{{L}}]+', '', 'g'))"
@@ -372,3 +372,78 @@ FILTER_DOMAINS_SQL = _search_sql(
   (SELECT list_sort(list(DISTINCT r.room_type)) FROM listings l JOIN room_types r ON l.room_type_id = r.room_type_id
    WHERE r.room_type IS NOT NULL) AS room_type_values"""
 )
+
+_MAP_MATCHES = f"""map_matches AS (
+  SELECT q.request_id, q.zoom, a.id, a.neighbourhood_id, a.neighbourhood, a.latitude, a.longitude, a.price_float
+  FROM map_requests q
+  JOIN listings_aggregated a ON a.city_name = q.city AND a.accommodates = q.guests
+    AND a.minimum_nights <= q.nights AND a.maximum_nights >= q.nights
+    AND (q.room_type IS NULL OR q.room_type = 'All' OR a.room_type = q.room_type)
+    AND (q.neighbourhood IS NULL OR q.neighbourhood = 'All'
+      OR a.neighbourhood = {_SQL_NORM.format("q.neighbourhood")})
+)"""
+
+MAP_CENTER_SQL = _search_sql(
+    """SELECT request_id, avg(latitude) AS center_latitude, avg(longitude) AS center_longitude,
+  count(*) AS n_points
+FROM map_matches GROUP BY request_id""",
+    _MAP_MATCHES,
+)
+
+CLUSTER_MAP_POINTS_SQL = _search_sql(
+    """SELECT request_id, cell_x, cell_y, count(*) AS n_points, avg(latitude) AS latitude,
+  avg(longitude) AS longitude, min(price_float) AS min_price, max(price_float) AS max_price
+FROM px WHERE zoom < 18 GROUP BY request_id, cell_x, cell_y
+UNION ALL
+SELECT request_id, cell_x, cell_y, 1, latitude, longitude, price_float, price_float FROM px WHERE zoom >= 18""",
+    _MAP_MATCHES
+    + """, px AS (
+  SELECT request_id, id, zoom, latitude, longitude, price_float,
+    CAST(floor((6378137 * radians(longitude) + pi() * 6378137) / (2 * pi() * 6378137) * 256 * pow(2, zoom) / 80)
+      AS BIGINT) AS cell_x,
+    CAST(floor((pi() * 6378137 - 6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)))
+      / (2 * pi() * 6378137) * 256 * pow(2, zoom) / 80) AS BIGINT) AS cell_y
+  FROM map_matches
+)""",
+)
+
+SEARCH_RESULT_PAGE_SQL = _search_sql(
+    f"""SELECT request_id, CAST(position AS INTEGER) AS position, n_results, id, name, listing_url, price_float,
+  total_price
+FROM (
+  SELECT q.request_id, r.id, r.name, r.listing_url, r.price_float,
+    r.price_float * q.nights + 0.15 * (r.price_float * q.nights) AS total_price,
+    row_number() OVER (PARTITION BY q.request_id ORDER BY
+      CASE q.sort_by WHEN 'price' THEN r.price_float WHEN 'rating' THEN -r.review_scores_rating END NULLS LAST,
+      r.id DESC) AS rank,
+    count(*) OVER (PARTITION BY q.request_id) AS n_results,
+    q.result_index
+  FROM (SELECT * FROM search_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1) q
+  JOIN recommendations r ON r.city_name = q.city AND r.season = q.season AND r.accommodates = q.guests
+    AND r.minimum_nights <= q.nights AND r.maximum_nights >= q.nights
+    AND (q.room_type IS NULL OR q.room_type = 'All' OR r.room_type = q.room_type)
+    AND (q.price_range IS NULL OR q.price_range = 'All' OR r.price_range = q.price_range)
+    AND (q.neighbourhood IS NULL OR q.neighbourhood = 'All'
+      OR r.neighbourhood = {_SQL_NORM.format("q.neighbourhood")}))
+  CROSS JOIN LATERAL (SELECT least(greatest(result_index, 0), n_results - 1) AS position)
+WHERE rank = position + 1"""
+)
+
+SEARCH_OPTIONS_SQL = _search_sql(
+    """SELECT 'city' AS kind, CAST(row_number() OVER (ORDER BY city_name) - 1 AS INTEGER) AS position,
+  city_name AS value FROM city WHERE city_name IS NOT NULL
+UNION ALL
+SELECT 'room_type', CAST(row_number() OVER (ORDER BY room_type) - 1 AS INTEGER), room_type
+FROM room_types WHERE room_type IS NOT NULL
+UNION ALL
+SELECT 'season', CAST(row_number() OVER (ORDER BY
+    nullif(list_position(['Early Spring', 'Early Summer', 'Early Autumn', 'Early Winter'], season), 0) NULLS LAST,
+    season) - 1 AS INTEGER), season
+FROM (SELECT DISTINCT season FROM listings WHERE season IS NOT NULL)
+UNION ALL
+SELECT 'price_range', CAST(row_number() OVER (ORDER BY
+    nullif(list_position(['Extremely Cheap (<$20)', 'Very Cheap ($20-$50)', 'Cheap ($50-$100)',
+      'Moderate ($100-$200)', 'Expensive ($200-$300)', 'Very Expensive (>$300)'], price_range), 0) NULLS LAST,
+    price_range) - 1 AS INTEGER), price_range
+FROM (SELECT DISTINCT price_range FROM recommendations WHERE price_range IS NOT NULL)"""
+)
