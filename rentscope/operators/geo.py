@@ -9,6 +9,7 @@ recursive algorithm, runs in an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -172,17 +173,20 @@ def _ring_significance(xy: np.ndarray) -> np.ndarray:
     """Douglas-Peucker significance of each vertex of an open polyline.
 
     Runs the recursion with no tolerance and records, for every vertex
-    chosen as the farthest of its span, its distance to the span's chord.
-    End points get +inf.  The first vertex wins ties.
+    chosen as the farthest of its span, its distance to the span's chord,
+    capped by the significance of the vertex that opened the span.  A
+    vertex's significance therefore exceeds a tolerance exactly when the
+    recursion with that tolerance keeps it.  End points get +inf; the first
+    vertex wins ties.
     """
     n = len(xy)
     sig = np.full(n, -1.0)
     if n == 0:
         return sig
     sig[0] = sig[-1] = np.inf
-    stack = [(0, n - 1)]
+    stack = [(0, n - 1, np.inf)]
     while stack:
-        a, b = stack.pop()
+        a, b, cap = stack.pop()
         if b - a < 2:
             continue
         pts = xy[a + 1 : b]
@@ -196,9 +200,10 @@ def _ring_significance(xy: np.ndarray) -> np.ndarray:
             proj = p + np.outer(t, d)
             dist = np.hypot(pts[:, 0] - proj[:, 0], pts[:, 1] - proj[:, 1])
         k = int(np.argmax(dist))
-        sig[a + 1 + k] = float(dist[k])
-        stack.append((a, a + 1 + k))
-        stack.append((a + 1 + k, b))
+        level = min(float(dist[k]), cap)
+        sig[a + 1 + k] = level
+        stack.append((a, a + 1 + k, level))
+        stack.append((a + 1 + k, b, level))
     return sig
 
 
@@ -258,6 +263,12 @@ def simplify_geometry(geometry: Column, tolerance: float = 0.01) -> Column:
     projection round trip without its rounding.
     """
 
+    # Ship this module's helpers with the function, so Python workers need
+    # no installed copy of the package.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     @F.pandas_udf(_SIMPLIFIED)
     def _simplify(geoms: pd.Series) -> pd.DataFrame:
         rows = [_simplify_geometry(g, tolerance) for g in geoms]

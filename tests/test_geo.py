@@ -82,12 +82,13 @@ def _dp_reference(pts, tol):
 
 def test_simplify_matches_textbook_dp():
     rng = np.random.default_rng(3)
-    for _ in range(30):
+    for i in range(60):
         n = int(rng.integers(5, 60))
         ang = np.sort(rng.uniform(0, 2 * np.pi, n))
-        ring = np.column_stack([2 + 0.01 * np.cos(ang), 40 + 0.01 * np.sin(ang)])
+        wobble = 1 + (0.3 * rng.standard_normal(n) if i % 2 else 0)
+        ring = np.column_stack([2 + 0.01 * wobble * np.cos(ang), 40 + 0.01 * wobble * np.sin(ang)])
         ring = np.vstack([ring, ring[:1]])
-        tol = float(rng.choice([0.01, 5.0, 200.0]))
+        tol = float(rng.choice([0.01, 5.0, 200.0, 600.0]))
         x = 6378137 * np.radians(ring[:, 0])
         y = 6378137 * np.log(np.tan(np.pi / 4 + np.radians(ring[:, 1]) / 2))
         ref = _dp_reference(np.column_stack([x, y]), tol)
