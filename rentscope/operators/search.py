@@ -20,6 +20,7 @@ from rentscope.functions import (
     normalize_area_name,
     round_half_even,
 )
+from rentscope.operators.ranking import rank_within
 
 SERVICE_FEE = 0.15
 MAP_SAMPLE_SEED = 17
@@ -83,16 +84,28 @@ def rank_key(sort_by: Column) -> Column:
     )
 
 
+# Columns of a finder match kept for ranking, quoting and the result page.
+MATCH_COLUMNS = (
+    "request_id",
+    "id",
+    "season",
+    "name",
+    "listing_url",
+    "price_float",
+    "review_scores_rating",
+    "r_nights",
+    "r_sort_by",
+    "r_result_index",
+)
+
+
 def rank_matches(matches: DataFrame) -> DataFrame:
     """1-based rank and match count per request: the request's sort key
-    (nulls last), then id descending."""
-    w = Window.partitionBy("request_id").orderBy(
-        rank_key(F.col("r_sort_by")).asc_nulls_last(), F.col("id").desc()
-    )
-    whole = Window.partitionBy("request_id")
-    return matches.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "n_results", F.count(F.lit(1)).over(whole)
-    )
+    (nulls last), then id descending.  Ranking is range-partitioned, so a
+    request with very many matches is spread over many tasks."""
+    narrow = matches.select(*MATCH_COLUMNS).withColumn("_key", rank_key(F.col("r_sort_by")))
+    ranked = rank_within(narrow, "request_id", [F.col("_key").asc_nulls_last(), F.col("id").desc()])
+    return ranked.drop("_key").withColumn("n_results", F.col("n_results").cast("long"))
 
 
 def quote(df: DataFrame, nights: str = "r_nights", fee: float = SERVICE_FEE) -> DataFrame:

@@ -126,3 +126,23 @@ def test_cluster_points(spark):
     df = spark.createDataFrame(rows, "request_id long, id long, latitude double, longitude double, price_float double, r_zoom int")
     got = sorted((r["request_id"], r["n_points"], r["min_price"], r["max_price"]) for r in search.cluster_points(df).collect())
     assert got == [(1, 2, 10.0, 20.0), (2, 1, 5.0, 5.0), (2, 1, 6.0, 6.0)]
+
+
+def test_rank_within_matches_window_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from rentscope.operators.ranking import rank_within
+
+    # One group holds most rows and ties on the first key are broken by id.
+    hot = spark.range(30000).select(F.lit(1).alias("g"), F.col("id"), (F.col("id") % 7).cast("double").alias("k"))
+    cold = spark.range(500).select((F.col("id") % 5 + 2).alias("g"), F.col("id"), F.lit(None).cast("double").alias("k"))
+    df = hot.unionByName(cold).repartition(16)
+    got = rank_within(df, "g", [F.col("k").asc_nulls_last(), F.col("id").desc()])
+    assert "_pid" not in got.columns
+    w = Window.partitionBy("g").orderBy(F.col("k").asc_nulls_last(), F.col("id").desc())
+    want = df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
+        "n_results", F.count(F.lit(1)).over(Window.partitionBy("g"))
+    )
+    cols = ["g", "id", "rank", "n_results"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == want.count()
