@@ -326,6 +326,34 @@ def json_to_map(c: Column, map_type: str) -> Column:
     )
 
 
+def _entries(m: Column) -> Column:
+    return F.array_sort(F.map_entries(m))
+
+
+def export_maps_json(agg: DataFrame, path: str) -> DataFrame:
+    """Write the JSON export of the map columns to ``path``, read it back and
+    check that it decodes to the original maps; returns the stored export."""
+    maps_to_json(agg).write.mode("errorifexists").parquet(path)
+    stored = agg.sparkSession.read.parquet(path)
+    back = json_to_maps(stored).select(
+        F.col("id").alias("_id"),
+        F.col("categorized_amenities").alias("_a"),
+        F.col("seasonal_prices").alias("_p"),
+    )
+    j = agg.join(back, agg["id"] == back["_id"], "full")
+    same_a = F.coalesce(_entries(F.col("categorized_amenities")) == _entries(F.col("_a")), F.lit(False)) | (
+        F.col("categorized_amenities").isNull() & F.col("_a").isNull()
+    )
+    same_p = F.coalesce(_entries(F.col("seasonal_prices")) == _entries(F.col("_p")), F.lit(False)) | (
+        F.col("seasonal_prices").isNull() & F.col("_p").isNull()
+    )
+    bad = j.where(~(same_a & same_p) | F.col("id").isNull() | F.col("_id").isNull()).select("id", "_id")
+    mismatch = bad.limit(5).collect()
+    if mismatch:
+        raise ValueError(f"JSON export does not read back to the same maps: {mismatch}")
+    return stored
+
+
 def json_to_maps(df: DataFrame) -> DataFrame:
     return df.select(
         "id",

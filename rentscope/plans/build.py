@@ -153,8 +153,16 @@ def build_silver(
 ) -> tuple[Silver, DataFrame]:
     """Write the silver tables from stored cleaned listings and return the
     stored tables with their report."""
-    silver, _ = star.build_silver_tables(clean, calendar_counts, boundaries)
+    silver, dropped_areas = star.build_silver_tables(clean, calendar_counts, boundaries)
     paths = write_silver(silver, warehouse)
+    # Rows the fact rejects and boundary rows dropped for a repeated name are
+    # kept beside the silver tables for inspection.
+    rejects = star.unmatched_neighbourhood_rows(
+        clean, {n: silver.tables()[n] for n in ("city", "property_types", "room_types")},
+        silver.neighbourhoods,
+    )
+    write_table(rejects, layer_path(warehouse, "silver_rejects", "unmatched_neighbourhood_rows"))
+    write_table(dropped_areas, layer_path(warehouse, "silver_rejects", "duplicate_area_names"))
     stored = read_silver(spark, paths)
     return stored, silver_report(stored)
 

@@ -174,8 +174,10 @@ def flatten_seasonal_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marts_to_json(spark: SparkSession, root: str) -> DataFrame:
-    """Map columns of the listing mart as JSON text."""
-    return marts.maps_to_json(Layers.open(spark, root).listings_aggregated)
+    """Map columns of the listing mart as JSON text, written as an export and
+    checked to read back into the same maps."""
+    agg = Layers.open(spark, root).listings_aggregated
+    return marts.export_maps_json(agg, new_run_dir(spark, "json_export"))
 
 
 def mart_key_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -146,3 +146,25 @@ def test_rank_within_matches_window_on_a_hot_group(spark):
     cols = ["g", "id", "rank", "n_results"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == want.count()
+
+
+def test_json_maps_read_back(spark):
+    rows = [
+        (1, '{"Bathroom":["soap"]}', '{"Early Spring":10.5}'),
+        (2, "null", "None"),
+        (3, None, '"{\\"Early Winter\\": 3.0}"'),
+    ]
+    df = spark.createDataFrame(rows, "id long, amenities_json string, prices_json string")
+    got = {r["id"]: (r["categorized_amenities"], r["seasonal_prices"]) for r in marts.json_to_maps(df).collect()}
+    assert got == {1: ({"Bathroom": ["soap"]}, {"Early Spring": 10.5}), 2: (None, None), 3: (None, {"Early Winter": 3.0})}
+
+
+def test_json_export_round_trip(spark, sf0001):
+    import tempfile
+
+    from rentscope.plans.layers import Layers
+
+    agg = Layers.open(spark, sf0001).listings_aggregated
+    stored = marts.export_maps_json(agg, tempfile.mkdtemp(prefix="json-") + "/export")
+    assert stored.count() == agg.count()
+    assert stored.where(F.col("amenities_json") == "null").count() == 0
