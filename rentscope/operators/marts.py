@@ -200,29 +200,13 @@ def earnings_summary(silver: Silver) -> DataFrame:
         F.col("id").alias("pv_id"), F.col("season").alias("pv_season"), "unavailable_days", "available_days"
     )
     j = j.join(pv, (j["id"] == pv["pv_id"]) & (j["season"] == pv["pv_season"]), "left")
-    return j.select(
-        "id",
-        "neighbourhood_id",
-        "neighbourhood",
-        "city_name",
-        "season",
-        "property_type",
-        "room_type",
-        "accommodates",
-        "bedrooms",
-        "bathrooms",
-        "latitude",
-        "longitude",
-        encode_superhost("host_is_superhost").alias("host_is_superhost"),
-        encode_tf("host_identity_verified").alias("host_identity_verified"),
-        "host_response_time",
-        "review_missing",
-        "review_scores_rating",
-        "categorized_amenities",
-        F.coalesce(F.col("unavailable_days").cast("int"), F.lit(0)).alias("unavailable_days"),
-        F.coalesce(F.col("available_days").cast("int"), F.lit(0)).alias("available_days"),
-        "price_float",
-    )
+    encoded = {
+        "host_is_superhost": encode_superhost("host_is_superhost"),
+        "host_identity_verified": encode_tf("host_identity_verified"),
+        "unavailable_days": F.coalesce(F.col("unavailable_days").cast("int"), F.lit(0)),
+        "available_days": F.coalesce(F.col("available_days").cast("int"), F.lit(0)),
+    }
+    return j.select(*[encoded[c].alias(c) if c in encoded else F.col(c) for c in EARNINGS_SUMMARY_COLUMNS])
 
 
 def recommendations(silver: Silver) -> DataFrame:
@@ -252,32 +236,12 @@ def recommendations(silver: Silver) -> DataFrame:
         "left",
     )
     j = j.join(firsts, j["id"] == firsts["first_id"], "left")
-    return j.select(
-        "id",
-        "name",
-        "description",
-        "listing_url",
-        F.col("first_picture_url").alias("picture_url"),
-        "season",
-        "city_name",
-        "neighbourhood",
-        "room_type",
-        "accommodates",
-        "bedrooms",
-        "bathrooms",
-        "latitude",
-        "longitude",
-        "host_name",
-        "host_about",
-        "host_response_time",
-        "host_picture_url",
-        "minimum_nights",
-        "maximum_nights",
-        "review_scores_rating",
-        F.coalesce("categorized_amenities", "first_amenities").alias("categorized_amenities"),
-        "price_float",
-        price_band("price_float").alias("price_range"),
-    )
+    derived = {
+        "picture_url": F.col("first_picture_url"),
+        "categorized_amenities": F.coalesce("categorized_amenities", "first_amenities"),
+        "price_range": price_band("price_float"),
+    }
+    return j.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in RECOMMENDATIONS_COLUMNS])
 
 
 def flatten_seasonal_prices(agg: DataFrame) -> DataFrame:

@@ -147,16 +147,7 @@ def build_host_details(clean_dated: DataFrame) -> DataFrame:
 
 def build_host_activity(clean_dated: DataFrame) -> DataFrame:
     """Distinct host attributes per host, period and listing."""
-    return clean_dated.select(
-        "host_id",
-        "date_id",
-        F.col("id").alias("listing_id"),
-        "host_about",
-        "host_picture_url",
-        "host_is_superhost",
-        "host_identity_verified",
-        "host_response_time",
-    ).distinct()
+    return clean_dated.withColumnRenamed("id", "listing_id").select(*HOST_ACTIVITY_COLUMNS).distinct()
 
 
 def build_neighbourhoods(boundaries: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
