@@ -197,6 +197,34 @@ def listing_monthly_earnings(earnings: DataFrame) -> DataFrame:
     return earnings_range(occ, "id", "price_float", "occupancy_rate")
 
 
+
+def host_portfolio(fact: DataFrame) -> DataFrame:
+    """Per host: distinct listings and cities, fact rows, their share of all
+    fact rows, and the first and last period seen.
+
+    Hosts are skewed (one company can own a large share of all rows), so
+    everything is a grouped aggregate with map-side partial aggregation;
+    distinct counts are planned by Spark as two aggregations, and the total is
+    a one-row aggregate broadcast back.
+    """
+    total = fact.agg(F.count(F.lit(1)).alias("_total"))
+    per_host = fact.groupBy("host_id").agg(
+        F.count_distinct("id").alias("n_listings"),
+        F.count_distinct("city_id").alias("n_cities"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("date_id").alias("first_date_id"),
+        F.max("date_id").alias("last_date_id"),
+    )
+    return per_host.crossJoin(F.broadcast(total)).select(
+        "host_id",
+        F.col("n_listings").cast("long").alias("n_listings"),
+        F.col("n_cities").cast("long").alias("n_cities"),
+        F.col("n_rows").cast("long").alias("n_rows"),
+        (F.col("n_rows") / F.col("_total")).alias("row_share"),
+        "first_date_id",
+        "last_date_id",
+    )
+
 def _stats_sql(select: str) -> str:
     from rentscope.operators.marts import _gold_sql
 
@@ -266,3 +294,10 @@ FROM (SELECT id, price_float, occ, round_even(price_float * (occ * 30) * 0.9 * 1
             FROM earnings_summary))
 GROUP BY id HAVING count(monthly) > 0"""
 )
+
+HOST_PORTFOLIO_SQL = _stats_sql(
+    """SELECT host_id, count(DISTINCT id) AS n_listings, count(DISTINCT city_id) AS n_cities, count(*) AS n_rows,
+  count(*) / (SELECT count(*) FROM listings) AS row_share, min(date_id) AS first_date_id,
+  max(date_id) AS last_date_id
+FROM listings GROUP BY host_id"""
+)

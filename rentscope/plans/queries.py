@@ -226,6 +226,11 @@ def listing_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
     return stats.listing_monthly_earnings(Layers.open(spark, root).earnings_summary)
 
 
+def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, cities, row share and active periods of each host."""
+    return stats.host_portfolio(Layers.open(spark, root).silver.listings)
+
+
 # ------------------------------------------------------------------ search
 
 
