@@ -57,7 +57,7 @@ def test_projection_round_trip(spark, sf0001):
         assert np.allclose(flat_a, flat_b, rtol=1e-9, atol=0)
 
 
-def _dp_reference(pts, tol):
+def _dp_textbook(pts, tol):
     """Textbook recursive Douglas-Peucker on an open polyline."""
 
     def rec(a, b, keep):
@@ -91,7 +91,7 @@ def test_simplify_matches_textbook_dp():
         tol = float(rng.choice([0.01, 5.0, 200.0, 600.0]))
         x = 6378137 * np.radians(ring[:, 0])
         y = 6378137 * np.log(np.tan(np.pi / 4 + np.radians(ring[:, 1]) / 2))
-        ref = _dp_reference(np.column_stack([x, y]), tol)
+        ref = _dp_textbook(np.column_stack([x, y]), tol)
         got = list(geo.simplify_ring(ring, tol))
         if len(ref) >= 4:
             assert got == ref
