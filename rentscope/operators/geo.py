@@ -281,3 +281,28 @@ def simplify_geometry(geometry: Column, tolerance: float = 0.01) -> Column:
         )
 
     return _simplify(geometry)
+
+
+# DuckDB statement of the parsed boundaries, used by the tests.
+_SQL_NUMBER = "[-+]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+BOUNDARY_POLYGONS_CTE = f"""parsed_bounds AS (
+  SELECT src_order, neighbourhood, neighbourhood_group, city,
+    upper(regexp_extract(trim(geometry), '^([A-Za-z]+)', 1)) AS kw,
+    regexp_replace(trim(geometry), '^[A-Za-z]+\\s*', '') AS body
+  FROM area_boundaries
+), loaded_bounds AS (
+  SELECT src_order, neighbourhood, neighbourhood_group, city,
+    CASE kw
+      WHEN 'MULTIPOLYGON' THEN CASE WHEN upper(body) = 'EMPTY' THEN CAST([] AS DOUBLE[][][][])
+        ELSE CAST(translate(regexp_replace(body, '({_SQL_NUMBER})\\s+({_SQL_NUMBER})', '[\\1,\\2]', 'g'),
+          '()', '[]') AS DOUBLE[][][][]) END
+      WHEN 'POLYGON' THEN CASE WHEN upper(body) = 'EMPTY' THEN CAST([] AS DOUBLE[][][][])
+        ELSE [CAST(translate(regexp_replace(body, '({_SQL_NUMBER})\\s+({_SQL_NUMBER})', '[\\1,\\2]', 'g'),
+          '()', '[]') AS DOUBLE[][][])] END
+    END AS polygons,
+    CASE kw WHEN 'MULTIPOLYGON' THEN true WHEN 'POLYGON' THEN false END AS is_multi
+  FROM parsed_bounds
+)"""
+
+LOAD_BOUNDARIES_SQL = "WITH " + BOUNDARY_POLYGONS_CTE + "\nSELECT * FROM loaded_bounds\n"

@@ -434,3 +434,26 @@ LEFT JOIN city ci ON cd.city IS NOT DISTINCT FROM ci.city_name
 WHERE NOT EXISTS (SELECT 1 FROM neighbourhoods n WHERE cd.neighbourhood IS NOT DISTINCT FROM n.neighbourhood
   AND ci.city_id IS NOT DISTINCT FROM n.city_id)"""
 )
+
+
+def _neighbourhoods_sql() -> str:
+    from rentscope.operators.cleaning import CLEAN_CTE
+    from rentscope.operators.geo import BOUNDARY_POLYGONS_CTE
+
+    return (
+        "WITH"
+        + CLEAN_CTE
+        + SILVER_CTE
+        + ",\n"
+        + BOUNDARY_POLYGONS_CTE
+        + """
+SELECT CAST(row_number() OVER (ORDER BY k.src_order) - 1 AS INTEGER) AS neighbourhood_id,
+  k.norm AS neighbourhood, k.neighbourhood_group, g.polygons AS geometry, c.city_id
+FROM nb_kept k
+JOIN loaded_bounds g ON k.src_order = g.src_order
+LEFT JOIN city c ON k.city = c.city_name
+"""
+    )
+
+
+BUILD_NEIGHBOURHOODS_SQL = _neighbourhoods_sql()
