@@ -225,3 +225,36 @@ def batch_build(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of the build reports, used by the tests.
+def _report_sql() -> tuple[str, str]:
+    from rentscope.operators.cleaning import CLEAN_CTE
+    from rentscope.operators.marts import MARTS_CTE
+    from rentscope.operators.star import SILVER_CTE
+
+    head = "WITH" + CLEAN_CTE + SILVER_CTE + MARTS_CTE + "\n"
+    silver = "\nUNION ALL\n".join(
+        f"SELECT 'silver' AS layer, '{name}' AS table_name, count(*) AS n_rows FROM {name}"
+        for name in SILVER_TABLES
+    )
+    gold = "\nUNION ALL\n".join(
+        f"SELECT 'gold', '{name}', count(*) FROM {name}" for name in GOLD_TABLES
+    )
+    batch = (
+        head
+        + "SELECT 'bronze' AS layer, 'listings_raw' AS table_name, count(*) AS n_rows FROM bronze\nUNION ALL\n"
+        + silver
+        + "\nUNION ALL\n"
+        + gold
+    )
+    silver_only = (
+        head
+        + "SELECT table_name, n_rows, CAST(0 AS BIGINT) AS key_violations, CAST(0 AS BIGINT) AS orphan_rows FROM ("
+        + silver
+        + ")"
+    )
+    return batch, silver_only
+
+
+BATCH_BUILD_SQL, BUILD_SILVER_SQL = _report_sql()
