@@ -98,14 +98,29 @@ def test_model_save_reload_and_beats_mean(spark, sf0001):
     report = ml.train_and_report(fs, "price", path, settings=settings).first()
     assert report["n_train"] > 0 and report["n_test"] > 0
     assert report["mae"] < report["baseline_mae"]
-    saved = ml.load_model(spark, path)
+    fitted = ml.fit(fs.rows, settings)
+    again = os.path.join(path, "again")
+    ml.save_model(fitted, fs.levels, fs.numeric, again)
+    saved = ml.load_model(spark, again)
     rows = ml.assemble(
         fs.rows.drop("features", "dummies", "dummy_values"), saved.levels, saved.numeric
     )
-    a = saved.model.transform(rows).select("id", "season", "prediction")
-    b = ml.load_model(spark, path).model.transform(rows).select("id", "season", "prediction")
-    assert a.exceptAll(b).count() == 0
+    a = fitted.transform(fs.rows).select("id", "season", "prediction")
+    b = saved.model.transform(rows).select("id", "season", "prediction")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
     # A city other than the first level sets its own dummy.
     levels = saved.levels.first()["city_name_levels"]
     row = fs.rows.where(F.col("city_name") == levels[-1]).select("dummies").first()
     assert row["dummies"][f"city_name_{levels[-1]}"] == 1
+
+
+def test_hotspot_layer_has_every_area_and_sampled_points(spark, sf001):
+    layer = q.hotspot_layer(spark, sf001).cache()
+    kept = q.sample_map_by_city(spark, sf001)
+    n_areas = q.build_neighbourhoods(spark, sf001).count()
+    requests = kept.select("request_id").distinct().count()
+    assert layer.where("layer = 'area'").count() == requests * n_areas
+    assert layer.where("layer = 'point'").count() == kept.count()
+    areas = layer.where("layer = 'area'")
+    assert areas.where(F.col("geojson").isNull() | F.col("colour").isNull()).count() == 0
+    assert areas.where((F.col("price").isNull()) != (F.col("label") == "No data")).count() == 0
