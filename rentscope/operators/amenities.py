@@ -39,9 +39,13 @@ def taxonomy_clauses(taxonomy: DataFrame) -> list[tuple[str, list[str]]]:
         .where(F.col("kw").isNotNull() & F.col("category").isNotNull() & (F.col("kw") != ""))
         .distinct()
     )
-    if rules.count() > MAX_TAXONOMY_RULES:
+    ordered = (
+        rules.orderBy(F.col("priority").asc_nulls_last(), "category", "kw")
+        .limit(MAX_TAXONOMY_RULES + 1)
+        .collect()
+    )
+    if len(ordered) > MAX_TAXONOMY_RULES:
         raise ValueError(f"taxonomy has more than {MAX_TAXONOMY_RULES} rules")
-    ordered = rules.orderBy(F.col("priority").asc_nulls_last(), "category", "kw").collect()
     clauses: list[tuple[str, list[str]]] = []
     for row in ordered:
         if clauses and clauses[-1][0] == row["category"]:

@@ -74,14 +74,20 @@ class Layers:
     def taxonomy(self) -> DataFrame:
         return self.table("amenity_taxonomy")
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def clean(self) -> DataFrame:
-        df = cleaning.clean_listings(self.bronze, self.taxonomy)
-        if self.checkpoint_clean:
-            path = new_run_dir(self.spark, "clean_listings")
-            df.write.parquet(path)
-            df = self.spark.read.parquet(path)
-        return df
+        """Cleaned listings.  The bronze columns the cleaning reads are stored
+        first, so the per-capacity medians, the price fences and the row pass
+        each scan them instead of repeating the key deduplication."""
+        if not self.checkpoint_clean:
+            return cleaning.clean_listings(self.bronze, self.taxonomy)
+        bronze = self._stored(self.bronze.select(*cleaning.CLEANING_COLUMNS), "bronze_for_cleaning")
+        return self._stored(cleaning.clean_listings(bronze, self.taxonomy), "clean_listings")
 
     # silver ----------------------------------------------------------
     @cached_property
