@@ -460,3 +460,9 @@ SELECT 'price_range', CAST(row_number() OVER (ORDER BY
     price_range) - 1 AS INTEGER), price_range
 FROM (SELECT DISTINCT price_range FROM recommendations WHERE price_range IS NOT NULL)"""
 )
+
+
+def page_results(df: DataFrame, order: list[Column], offset: int, n: int) -> DataFrame:
+    """Results ``offset`` to ``offset + n - 1`` of ``df`` in ``order`` (a
+    global sort, then the page), for paging through one ranked result."""
+    return df.orderBy(*order).offset(offset).limit(n)

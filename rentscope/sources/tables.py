@@ -33,11 +33,33 @@ def table_path(root: str, name: str) -> str:
 def read_table(
     spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read input table ``name``; selecting ``columns`` prunes the scan."""
+    """Read input table ``name`` conformed to its declared schema; selecting
+    ``columns`` prunes the scan."""
+    from rentscope.sources.schemas import INPUT_SCHEMAS, conform_schema
+
     df = spark.read.parquet(table_path(root, name))
+    if name in INPUT_SCHEMAS:
+        df = conform_schema(df, INPUT_SCHEMAS[name])
     return df.select(*columns) if columns else df
 
 
+def read_boundaries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read neighbourhood boundaries delivered as CSV: a header, an unnamed
+    first column holding the file's row index (kept as ``src_order``), and
+    quoted WKT geometry."""
+    from rentscope.sources.schemas import AREA_BOUNDARIES, conform_schema
+
+    raw = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .schema("src_order bigint, neighbourhood string, neighbourhood_group string, geometry string, city string")
+        .csv(path)
+    )
+    return conform_schema(raw, AREA_BOUNDARIES)
+
+
 def layer_path(warehouse: str, layer: str, name: str) -> str:
     return os.path.join(warehouse, layer, name)
 

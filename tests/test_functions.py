@@ -110,3 +110,22 @@ def test_normalize_amenity(spark):
     df = one_col(spark, ['["Hair  dryer"', ' "TV with   Netflix" ', "'Cat''s bed'\\", "[]", '"  "'])
     got = [r[0] for r in df.select(normalize_amenity("x")).collect()]
     assert got == ["hair dryer", "tv with  netflix", "cats bed", "", ""]
+
+
+def test_boundary_csv_and_schema(spark, tmp_path):
+    from rentscope.sources import conform_schema, read_boundaries_csv
+
+    # A made-up boundary file: header with an unnamed index column, quoted WKT.
+    text = (
+        ',neighbourhood,neighbourhood_group,geometry,city\n'
+        '0,Centro,,"POLYGON ((0 0, 1 0, 1 1, 0 0))",Madrid\n'
+        '5,"Sol, Norte",G,"MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)))",Madrid\n'
+    )
+    path = tmp_path / "bounds.csv"
+    path.write_text(text)
+    rows = read_boundaries_csv(spark, str(path)).orderBy("src_order").collect()
+    assert [(r.src_order, r.neighbourhood, r.neighbourhood_group) for r in rows] == [(0, "Centro", None), (5, "Sol, Norte", "G")]
+    assert rows[1].geometry.startswith("MULTIPOLYGON")
+    df = spark.createDataFrame([(1, "x", 7)], "a int, b string, extra int")
+    out = conform_schema(df, "b string, a bigint, c double")
+    assert out.dtypes == [("b", "string"), ("a", "bigint"), ("c", "double")]

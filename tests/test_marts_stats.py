@@ -168,3 +168,9 @@ def test_json_export_round_trip(spark, sf0001):
     stored = marts.export_maps_json(agg, tempfile.mkdtemp(prefix="json-") + "/export")
     assert stored.count() == agg.count()
     assert stored.where(F.col("amenities_json") == "null").count() == 0
+
+
+def test_page_results(spark):
+    df = spark.range(10).select(F.col("id"))
+    page = [r.id for r in search.page_results(df, [F.col("id").desc()], 3, 2).collect()]
+    assert page == [6, 5]
