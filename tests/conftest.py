@@ -12,6 +12,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("rentscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
@@ -22,6 +23,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def _release_cached_frames(request):
+    """Drop frames a test cached, so later tests start with free memory."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
