@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm import language_id, packing, secret_scan, simhash, site_quality, url_filter
+from rentscope.llm import (
+    decontamination,
+    language_id,
+    packing,
+    secret_scan,
+    simhash,
+    site_quality,
+    url_filter,
+    vector_search,
+)
 from rentscope.llm.common import id_remainder, table
 
 #: Editors' decisions on parts of the web; the longest fitting rule holds.
@@ -53,6 +62,18 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, whole or reworded."""
+    found = decontamination.find(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    return found.drop("text_hash")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner products."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posterior odds that each document is junk or toxic, and whether to reject it."""
     return site_quality.judge(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")).drop("text_hash")

@@ -5,8 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import eq
 
 import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +19,8 @@ from rentscope.llm.common import raw, stored, texts_of
 
 #: What each kind of rejection is learned from: the column of ``labels`` and its value.
 FAULTS = {"junk": ("quality", 0), "toxic": ("toxic", 1)}
-_NO_LETTERS = bytes(b for b in range(256) if b < 128 and chr(b).isalnum() or b >= 128)
-_PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+_NOT_MARKS = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
+_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Documents whose posterior log-odds of a fault exceed this are rejected.
 EVEN_ODDS = 0.0
 
@@ -26,34 +31,52 @@ def _share(n: int, total: int) -> int:
 
 
 def features(text: bytes) -> set[bytes]:
-    """The distinct words of a text, and how often marks, capitals and repeated lines occur in it.
+    """The distinct words of a text, its length, and how often marks, capitals,
+    repeated lines and words said twice in a row occur in it.
 
     Features of the second kind begin with a space, which no word can hold.
     """
     words = text.split()
     if not words:
         return {b" empty"}
-    found = {w.strip(_PUNCTUATION) for w in text.lower().split()}
-    found.discard(b"")
-    tails = Counter(w.translate(None, _NO_LETTERS) for w in words)
-    tails.pop(b"", None)
-    found.update(b" marks %s %d" % (tail, _share(n, len(words))) for tail, n in tails.items())
+    found = set(text.lower().translate(_WORDS).split())
+    marks = Counter(text.translate(None, _NOT_MARKS).split())
+    found.update(b" marks %s %d" % (mark, _share(n, len(words))) for mark, n in marks.items())
     found.add(b" capitals %d" % _share(sum(map(bytes.isupper, words)), len(words)))
+    found.add(b" echoes %d" % _share(sum(map(eq, words, words[1:])), len(words)))
+    found.add(b" words %d" % len(words).bit_length())
     lines = text.split(b"\n")
     found.add(b" repeats %d" % _share(len(lines) - len(set(lines)), len(lines)))
-    found.add(b" variety %d" % _share(len(set(words)), len(words)))
     return found
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, least_gain: float = 30.0) -> dict[str, dict]:
-    """Weights of features for each kind of fault: ``{fault: {feature: log-likelihood ratio}}``.
+@dataclass(frozen=True)
+class Classifier:
+    """For each kind of fault, the weight of each feature and of every text (``b""``).
 
-    The classifier is fitted on at most ``most_rows`` labelled documents, the
-    first by a hash of their id; everything else in this module covers all
-    documents.  A feature counts if it occurs in five documents or more and a
-    likelihood-ratio test sets it apart by ``least_gain`` or more, so the
-    many words that tell nothing don't add noise.  Of several labels for one
-    id the worst holds; rows with a null label or id are left out.
+    The sum of a text's weights is its log-likelihood ratio: how much more
+    its content speaks for the fault than against it.
+    """
+
+    weights: dict[str, dict[bytes, float]]
+
+    def weigh(self, found: set[bytes]) -> list[float]:
+        return [math.fsum(table[k] for k in table.keys() & found) + table.get(b"", 0.0) for table in self.weights.values()]
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, penalty: float = 1e-4, least_z: float = 6.0
+) -> Classifier:
+    """Logistic regressions on the features of labelled documents.
+
+    They are fitted on at most ``most_rows`` labelled documents, the first by
+    a hash of their id; everything else in this module covers all documents.
+    A feature must occur in five of them or more, and its shares among faulty
+    and other ones must differ by ``least_z`` standard errors.  The absolute
+    penalty leaves few of these a weight, and copies of a text count once, so
+    that a much-copied faulty text doesn't taint its other words.  Of
+    several labels for one id the worst holds; rows with a null label or id
+    are left out.  Without both kinds of a label, its fault has no weights.
     """
     known = (
         labels.where("doc_id is not null and quality is not null and toxic is not null")
@@ -62,69 +85,55 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, least_gai
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_rows)
     )
-    chosen = texts_of(docs).join(F.broadcast(known), "doc_id").select(
-        "text", *(F.expr(f"cast({column} = {value} as int)").alias(fault) for fault, (column, value) in FAULTS.items())
-    )
+    marks = [F.expr(f"cast({column} = {value} as double)").alias(fault) for fault, (column, value) in FAULTS.items()]
+    chosen = texts_of(docs).join(F.broadcast(known), "doc_id").select("text", *marks).dropDuplicates(["text"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        with_fault = {fault: Counter() for fault in FAULTS}
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [batch.column(i + 1).to_pylist() for i in range(len(FAULTS))]
-            for text, *at_fault in zip(raw(batch.column(0)), *marks):
-                found = features(text) | {b" all"}
-                total.update(found)
-                for counter, yes in zip(with_fault.values(), at_fault):
-                    if yes:
-                        counter.update(found)
-        keys = list(total)
-        columns = [pa.array(keys, pa.binary()), pa.array([total[k] for k in keys], pa.int64())]
-        columns += [pa.array([c[k] for k in keys], pa.int64()) for c in with_fault.values()]
-        yield pa.RecordBatch.from_arrays(columns, ["feature", "n", *FAULTS])
-
-    schema = "feature binary, n long, " + ", ".join(f"{fault} long" for fault in FAULTS)
-    counts = chosen.mapInArrow(count, schema).groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", *FAULTS)))
-    rows = [(bytes(r["feature"]), r) for r in counts.where("n >= 5").toLocalIterator()]
-    all_of = next((r for key, r in rows if key == b" all"), None)
-    weights: dict[str, dict] = {fault: {} for fault in FAULTS}
-    for fault in FAULTS if all_of else ():
-        bad, good = all_of[fault], all_of["n"] - all_of[fault]
-        for key, r in rows if bad and good else ():
-            a, b = r[fault], r["n"] - r[fault]
-            ratio = math.log((a + 0.5) / (bad + 1)) - math.log((b + 0.5) / (good + 1))
-            if key != b" all" and _gain(a, b, bad, good) >= least_gain:
-                weights[fault][key] = ratio
-    return weights
-
-
-def _gain(a: int, b: int, bad: int, good: int) -> float:
-    """The likelihood-ratio statistic of a feature found in ``a`` of ``bad`` and ``b`` of ``good``."""
-
-    def fit(x: int, n: int, p: float) -> float:
-        return (x * math.log(p) if x else 0.0) + ((n - x) * math.log(1 - p) if n - x else 0.0)
-
-    whole = (a + b) / (bad + good)
-    return 2 * (fit(a, bad, a / bad) + fit(b, good, b / good) - fit(a, bad, whole) - fit(b, good, whole))
-
-
-def evidence(docs: DataFrame, weights: dict[str, dict], host_col: str, path_col: str) -> DataFrame:
+            found = [[str(f, "utf-8", "replace") for f in features(t)] for t in raw(batch.column(0))]
+            yield batch.set_column(0, "features", pa.array(found, pa.list_(pa.string())))
+
+    schema = "features array<string>, " + ", ".join(f"{fault} double" for fault in FAULTS)
+    rows = chosen.mapInArrow(cut, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = rows.agg(F.count("*").alias("n"), *(F.sum(f).alias(f) for f in FAULTS)).first()
+    weights: dict[str, dict[bytes, float]] = {fault: {} for fault in FAULTS}
+    usable = [f for f in FAULTS if 0 < (counts[f] or 0) < counts["n"]]
+    seen = rows.select(F.explode("features").alias("feature"), *FAULTS).groupBy("feature")
+    seen = seen.agg(F.count("*").alias("n"), *(F.sum(f).alias(f) for f in FAULTS)).where("n >= 5")
+    for fault in usable:
+        bad, good = counts[fault], counts["n"] - counts[fault]
+        share, whole = F.col(fault) / bad - (F.col("n") - F.col(fault)) / good, F.col("n") / (bad + good)
+        apart = share * share >= least_z**2 * whole * (1 - whole) * (1 / bad + 1 / good)
+        telling = sorted(r["feature"] for r in seen.where(apart).select("feature").toLocalIterator())
+        if not telling:
+            continue
+        chosen = CountVectorizerModel.from_vocabulary(telling, inputCol="features", outputCol="vector")
+        # A few partitions: the rows are bounded, and each step of the fit is one short job.
+        vectors = chosen.setBinary(True).transform(rows).select("vector", fault).coalesce(4).persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = LogisticRegression(
+            featuresCol="vector", labelCol=fault, regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60
+        ).fit(vectors)
+        vectors.unpersist()
+        values = fitted.coefficients.toArray()
+        weights[fault] = {telling[i].encode(): float(values[i]) for i in values.nonzero()[0]}
+        # Without the odds of the labelled rows, what remains is the evidence.
+        weights[fault][b""] = fitted.intercept - math.log(bad / good)
+    rows.unpersist()
+    return Classifier(weights)
+
+
+def evidence(docs: DataFrame, classifier: Classifier, host_col: str, path_col: str) -> DataFrame:
     """``(doc_id, text_hash, host, path)`` and a log-likelihood ratio for each fault."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)  # bounded by the rows that train() may read
+    shared = docs.sparkSession.sparkContext.broadcast(classifier)  # bounded by the rows that train() may read
     frame = texts_of(docs, F.col(host_col).cast("string").alias("host"), F.col(path_col).cast("string").alias("path"))
     frame = frame.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "host", "path")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [(t, t.keys()) for t in (shared.value[fault] for fault in FAULTS)]
         for batch in batches:
-            found: list[list[float]] = [[] for _ in tables]
-            for text in raw(batch.column(1)):
-                own = features(text)
-                for sums, (table, keys) in zip(found, tables):
-                    sums.append(math.fsum(table[k] for k in keys & own))
+            found = [shared.value.weigh(features(t)) for t in raw(batch.column(1))]
             kept = [batch.column(i) for i in (0, 2, 3, 4)]
-            yield pa.RecordBatch.from_arrays(
-                kept + [pa.array(s, pa.float64()) for s in found], ["doc_id", "text_hash", "host", "path", *FAULTS]
-            )
+            new = [pa.array([f[i] for f in found], pa.float64()) for i in range(len(FAULTS))]
+            yield pa.RecordBatch.from_arrays(kept + new, ["doc_id", "text_hash", "host", "path", *FAULTS])
 
     faults = ", ".join(f"{fault} double" for fault in FAULTS)
     return frame.mapInArrow(work, f"doc_id long, text_hash long, host string, path string, {faults}")
@@ -149,8 +158,8 @@ def judge(
     Null hosts and paths form sites of their own.  An empty text is judged
     like any other.  Without usable labels nothing is rejected.
     """
-    weights = train(docs, labels, most_rows)
-    found = stored(evidence(docs, weights, host_col, path_col), "evidence")
+    classifier = train(docs, labels, most_rows)
+    found = stored(evidence(docs, classifier, host_col, path_col), "evidence")
     faults = list(FAULTS)
     # A fault is rare: without evidence, odds of 1 to 10.
     chance = {f: 1 / (1 + F.exp(F.lit(math.log(10.0)) - F.greatest(F.least(F.col(f), F.lit(50.0)), F.lit(-50.0)))) for f in faults}
