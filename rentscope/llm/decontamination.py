@@ -69,13 +69,50 @@ def _numbers(text: bytes, number: dict[bytes, int]) -> np.ndarray:
     return np.fromiter([get(w, -1) for w in found], np.int32, len(found))
 
 
+def _telling_words(texts: list[np.ndarray], stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of items that are no stop words, in order, and the step that holds each.
+
+    Steps are numbered through all texts, of which each has at least one; the
+    last array tells where each text's steps begin and, at its end, their number.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    steps = np.concatenate([[0], np.cumsum(np.maximum(1, -(-sizes // STEP)))])
+    words = np.concatenate(texts)
+    at = np.flatnonzero(words >= 0)
+    at = at[~stop[words[at]]]
+    starts = np.cumsum(sizes) - sizes
+    text = np.searchsorted(starts + sizes, at, side="right")
+    return words[at], steps[text] + (at - starts[text]) // STEP, steps
+
+
+def _sum_runs(values: np.ndarray, keys: np.ndarray, width: int = 32) -> np.ndarray:
+    """Sums of rows over runs of equal keys, in order.
+
+    Adds up to ``width`` neighbours at a time, for all runs at once.
+    """
+    while True:
+        new = np.append(True, keys[1:] != keys[:-1])
+        starts = np.flatnonzero(new)
+        if len(starts) == len(keys):
+            return values
+        place = np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+        firsts = np.flatnonzero(place % width == 0)
+        sizes = np.diff(firsts, append=len(keys))
+        sums = values[firsts]
+        for n in range(1, int(sizes.max())):
+            longer = np.flatnonzero(sizes > n)
+            sums[longer] += values[firsts[longer] + n]
+        values, keys = sums, keys[firsts]
+
+
 def fit(docs: DataFrame, items: Items, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Latent directions of the corpus's TF-IDF passages, and the weight of each word.
 
     A randomised singular value decomposition: with T the counts of words by
     passage and G a random matrix, each task adds up its part of T'TG, and
     the directions are the singular vectors of that sum once its rows are
-    weighted.  One pass over all documents gives this and the weights.
+    weighted.  One pass over all documents gives this and the weights, which
+    are squared: short passages share many half-common words by chance.
     """
     size = len(items.number)
     test = np.random.default_rng(17).standard_normal((size, rank)).astype(np.float32)
@@ -84,25 +121,17 @@ def fit(docs: DataFrame, items: Items, rank: int) -> tuple[np.ndarray, np.ndarra
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, stop, test = shared.value
         total, passages, seen = np.zeros((size, rank)), 0, np.zeros(size, np.int64)
-        for batch in chunks(batches, 8 << 20):
-            terms, places = [], []
-            for text in raw(batch.column(1)):
-                found = _numbers(text, number)
-                at = np.flatnonzero(found >= 0)
-                at = at[~stop[found[at]]]
-                terms.append(found[at])
-                places.append(at // (2 * STEP) + passages)
-                passages += -(-len(found) // (2 * STEP))
-            term, place = np.concatenate(terms), np.concatenate(places)
+        for batch in chunks(batches, 4 << 20):
+            term, step, steps = _telling_words([_numbers(t, number) for t in raw(batch.column(1))], stop)
+            # Half-overlapping passages are for the search; here each word counts in one.
+            passages += -(-int(steps[-1]) // 2)
             if not len(term):
                 continue
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            sums = np.add.reduceat(test[term], starts, axis=0)
-            row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(place)))
+            sums = _sum_runs(test[term], step // 2)
+            row = np.cumsum(np.diff(step // 2, prepend=step[0] // 2) > 0)
             order = np.argsort(term, kind="stable")
-            firsts = np.flatnonzero(np.diff(term[order], prepend=-1))
-            total[term[order][firsts]] += np.add.reduceat(sums[row[order]], firsts, axis=0)
-            seen += np.bincount(np.unique(row.astype(np.int64) * size + term) % size, minlength=size)
+            total[np.unique(term)] += _sum_runs(sums[row[order]], term[order])
+            seen += np.bincount(np.unique(row * size + term) % size, minlength=size)
         used = np.flatnonzero(seen)
         columns = [pa.array(np.append(used, -1)), pa.array(np.append(seen[used], passages))]
         columns += [pa.array(np.append(total[used, i], 0.0)) for i in range(rank)]
@@ -115,7 +144,7 @@ def fit(docs: DataFrame, items: Items, rank: int) -> tuple[np.ndarray, np.ndarra
     if len(got):
         passages = got["n"].get(-1, 0)
         known = got.drop(index=-1, errors="ignore")
-        weight[known.index] = np.log(1 + passages / known["n"])
+        weight[known.index] = np.log(1 + passages / known["n"]) ** 2
         sketch[known.index] = known.drop(columns="n").to_numpy()
     weight[items.stop] = 0.0
     basis, strength, _ = np.linalg.svd(sketch * weight[:, None], full_matrices=False)
@@ -123,31 +152,39 @@ def fit(docs: DataFrame, items: Items, rank: int) -> tuple[np.ndarray, np.ndarra
     return basis.astype(np.float32), weight.astype(np.float32)
 
 
-def common_length(item: list[int], passage: np.ndarray) -> int:
-    """The length of the longest common subsequence, by bits of one number."""
+def places_of(item: list[int]) -> dict[int, int]:
+    """For each word of an item, the places where it stands as bits of one number."""
     places: dict[int, int] = {}
     for i, w in enumerate(item):
         places[w] = places.get(w, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def common_share(places: dict[int, int], size: int, passage: list[int], least: float) -> float:
+    """The share of an item's ``size`` words in its longest common subsequence with a passage.
+
+    0 if the passage has too few of the item's words to reach ``least``.
+    """
+    matches = [places[w] for w in passage if w in places]
+    if len(matches) < least * size:
+        return 0.0
+    full = (1 << size) - 1
     row = full
-    for w in passage.tolist():
-        match = places.get(w)
-        if match is not None:
-            both = row & match
-            row = (row + both | row - both) & full
-    return len(item) - row.bit_count()
-
-
-def _windows(terms: np.ndarray, projected: np.ndarray) -> np.ndarray:
-    """The latent vector of each passage of a text, one for each step."""
-    steps = max(1, -(-len(terms) // STEP))
-    sums = np.zeros((steps + 1, projected.shape[1]), np.float32)
-    at = np.flatnonzero(terms >= 0)
-    if len(at):
-        step = at // STEP
-        starts = np.flatnonzero(np.diff(step, prepend=-1))
-        sums[step[starts]] = np.add.reduceat(projected[terms[at]], starts, axis=0)
-    return sums[:-1] + sums[1:]
+    for match in matches:
+        both = row & match
+        row = (row + both | row - both) & full
+    return (size - row.bit_count()) / size
+
+
+def _passages(texts: list[np.ndarray], stop: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The latent vector of each passage, one for each step, and where each text's steps begin."""
+    term, step, steps = _telling_words(texts, stop)
+    sums = np.zeros((int(steps[-1]) + 1, projected.shape[1]), np.float32)
+    if len(term):
+        sums[np.unique(step)] = _sum_runs(projected[term], step)
+    after = sums[1:].copy()
+    after[steps[1:] - 1] = 0  # a text's last passage has one step
+    return sums[:-1] + after, steps
 
 
 def find(
@@ -155,8 +192,8 @@ def find(
     benchmark: DataFrame,
     least_cosine: float = 0.5,
     least_common: float = 0.6,
-    rank: int = 64,
-    stop_share: float = 0.05,
+    rank: int = 160,
+    stop_share: float = 0.01,
     block_items: int = 5000,
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, first_word, cosine, common, answer)``: items that documents contain.
@@ -188,42 +225,45 @@ def _search(
     frame: DataFrame, items: Items, basis: np.ndarray, weight: np.ndarray, least_cosine: float, least_common: float
 ) -> DataFrame:
     projected = basis * weight[:, None]
-    latent, owner = [], []
-    for n, item in enumerate(items.words):
-        own = _windows(np.array(item, np.int32), projected)
-        latent.append(own[: max(1, len(own) - 1)])  # the last one is half a passage
-        owner += [n] * len(latent[-1])
-    index = np.concatenate(latent) if latent else np.zeros((0, basis.shape[1]), np.float32)
+    index, steps = _passages([np.array(i, np.int32) for i in items.words] or [np.empty(0, np.int32)], items.stop, projected)
+    owner = np.repeat(np.arange(len(steps) - 1), np.diff(steps))
+    whole = np.ones(len(owner), bool)
+    whole[steps[1:][np.diff(steps) > 1] - 1] = False  # half a passage, and held by the one before
+    index, owner = index[whole], owner[whole]
     index /= np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-9)
-    shared = frame.sparkSession.sparkContext.broadcast((items, projected, index, np.array(owner, np.int64)))
+    shared = frame.sparkSession.sparkContext.broadcast((items, projected, index, owner))
     names = ["doc_id", "text_hash", "item_id", "first_word", "cosine", "common", "answer"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, projected, index, owner = shared.value
-        for batch in chunks(batches, 8 << 20):
-            out = []
-            numbers = [_numbers(t, items.number) for t in raw(batch.column(1))] if len(index) else []
-            for row, terms in enumerate(numbers):
-                passages = _windows(terms, projected)
-                norms = np.linalg.norm(passages, axis=1)
-                some = np.flatnonzero(norms > 1e-9)
-                best: dict[int, tuple] = {}
-                for at in range(0, len(some), 1024):
-                    here = some[at : at + 1024]
-                    cosines = passages[here] @ index.T / norms[here, None]
-                    for p, i in zip(*np.nonzero(cosines >= least_cosine)):
-                        n, start = int(owner[i]), int(here[p]) * STEP
-                        item = items.words[n]
-                        first = max(0, start - len(item))
-                        around = terms[first : start + 2 * STEP + len(item)]
-                        common = common_length(item, around) / len(item)
-                        if common < least_common or n in best and best[n][1] >= common:
-                            continue
-                        answer = items.answers[n]
-                        kept = common_length(answer, around) / len(answer) if answer else 1.0
-                        if kept >= least_common:
-                            best[n] = (start, common, float(cosines[p, i]), kept)
-                out += [(row, items.ids[n], s, cosine, common, kept) for n, (s, common, cosine, kept) in best.items()]
+        places = [places_of(item) for item in items.words]
+        for batch in chunks(batches, 4 << 20):
+            texts = [_numbers(t, items.number) for t in raw(batch.column(1))]
+            passages, steps = _passages(texts, items.stop, projected)
+            norms = np.linalg.norm(passages, axis=1)
+            some = np.flatnonzero(norms > 1e-6)
+            best: dict[tuple[int, int], tuple] = {}
+            for at in range(0, len(some), 4096):
+                here = some[at : at + 4096]
+                cosines = passages[here] @ index.T / norms[here, None]
+                p, i = np.nonzero(cosines >= least_cosine)
+                close = cosines[p, i]
+                # One alignment for each passage and item, though several passages of the item may be close.
+                order = np.lexsort((-close, owner[i], p))
+                first = np.flatnonzero(np.diff(p[order] * len(items.ids) + owner[i[order]], prepend=-1))
+                order = order[first]
+                rows = np.searchsorted(steps, here[p[order]], side="right") - 1
+                starts = (here[p[order]] - steps[rows]) * STEP
+                for row, start, n, cosine in zip(rows.tolist(), starts.tolist(), owner[i[order]].tolist(), close[order].tolist()):
+                    size, answer = len(items.words[n]), items.answers[n]
+                    around = texts[row][max(0, start - size) : start + 2 * STEP + size].tolist()
+                    common = common_share(places[n], size, around, least_common)
+                    if common < least_common or (row, n) in best and best[row, n][2] >= common:
+                        continue
+                    kept = common_share(places_of(answer), len(answer), around, least_common) if answer else 1.0
+                    if kept >= least_common:
+                        best[row, n] = (start, cosine, common, kept)
+            out = [(row, items.ids[n], *found) for (row, n), found in best.items()]
             if out:
                 rows, *columns = zip(*out)
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())

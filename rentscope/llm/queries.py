@@ -18,6 +18,7 @@ from rentscope.llm import (
     secret_scan,
     simhash,
     site_quality,
+    suffix_tree,
     url_filter,
     vector_search,
 )
@@ -33,6 +34,12 @@ URL_RULES = (
 )
 
 
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of each document under models of four fifths of them."""
+    docs = table(spark, sf_dir, "documents").withColumn("held_out", id_remainder("doc_id", 5) == 1)
+    return suffix_tree.score(docs, "held_out")
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens: where each piece of each document goes."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
