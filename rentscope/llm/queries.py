@@ -15,6 +15,7 @@ from rentscope.llm import (
     decontamination,
     language_id,
     packing,
+    passages,
     secret_scan,
     simhash,
     site_quality,
@@ -34,6 +35,11 @@ URL_RULES = (
 )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(table(spark, sf_dir, "documents"))
+
+
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probabilities of each document under models of four fifths of them."""
     docs = table(spark, sf_dir, "documents").withColumn("held_out", id_remainder("doc_id", 5) == 1)
