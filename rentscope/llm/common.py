@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,8 +44,24 @@ def raw(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 
 
-def crc32(text: bytes) -> int:
-    return zlib.crc32(text)
+def text_hash(text_col: str = "text") -> Column:
+    """With the id, this tells rows apart whose ids repeat."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def matching_rows(docs: DataFrame, keys: DataFrame, how: str = "left_semi", once: bool = False) -> DataFrame:
+    """Rows of ``docs`` whose id and text are among ``keys(doc_id, text_hash)``.
+
+    With ``how="left_anti"`` all others.  Null ids match each other.  With
+    ``once``, of rows with the same id and text one stays.
+    """
+    no_id = F.lit(-(2**63))
+    marked = docs.withColumns({"_row_id": F.coalesce(F.col("doc_id").cast("long"), no_id), "_row_text": text_hash()})
+    wanted = keys.select(F.coalesce("doc_id", no_id).alias("_row_id"), F.col("text_hash").alias("_row_text"))
+    found = marked.join(wanted, ["_row_id", "_row_text"], how)
+    if once:
+        found = found.dropDuplicates(["_row_id", "_row_text"])
+    return found.select(*docs.columns)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import chunks, raw, texts_of
+from rentscope.llm.common import chunks, raw, text_hash, texts_of
 
 #: ASCII punctuation separates words.
 _WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -209,7 +209,7 @@ def find(
     The benchmark is read in blocks of about ``block_items`` items, each with
     a pass of its own, so what is broadcast doesn't grow with it.
     """
-    frame = texts_of(docs).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    frame = texts_of(docs).select("doc_id", "text", text_hash().alias("text_hash"))
     rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = max(1, -(-rows.count() // block_items))
     found = None

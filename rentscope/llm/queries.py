@@ -55,7 +55,7 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=3, radius=2)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:

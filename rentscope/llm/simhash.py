@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import raw, stored, texts_of
+from rentscope.llm.common import raw, stored, text_hash, texts_of
 from rentscope.llm.graph import connected_components
 
 SEED = 42
@@ -45,14 +45,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)``, one row per document row."""
+    """``(doc_id, text_hash, fingerprint)``, one row per document row."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t, shingle_words) for t in raw(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), batch.column(2), pa.array(found, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    return texts_of(docs).mapInArrow(work, "doc_id long, fingerprint long")
+    frame = texts_of(docs, text_hash().alias("text_hash"))
+    return frame.mapInArrow(work, "doc_id long, text_hash long, fingerprint long")
 
 
 def _steps(radius: int) -> list[tuple[int, ...]]:
@@ -113,10 +115,11 @@ def close_pairs(prints: DataFrame, radius: int = 2, tile_rows: int = 4096) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``, one row per document row.
+    """``(doc_id, text_hash, fingerprint, component, component_id)``, one row per document row.
 
     Documents whose fingerprints differ in at most ``radius`` bits are
-    linked; ``component_id`` is the smallest ``doc_id`` that links lead to.
+    linked.  ``component`` is the smallest fingerprint and ``component_id``
+    the smallest ``doc_id`` that links lead to.
     Copies share a fingerprint, which is compared once.  A component without
     any ``doc_id`` has a null ``component_id``.
     """
@@ -127,5 +130,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = labelled.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
+
+
+def representatives(found: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash)`` of one document of each component: that with the smallest id."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    return found.groupBy("component").agg(F.min(order).alias("r")).select("r.doc_id", "r.text_hash")

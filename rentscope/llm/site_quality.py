@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import raw, stored, texts_of
+from rentscope.llm.common import raw, stored, text_hash, texts_of
 
 #: What each kind of rejection is learned from: the column of ``labels`` and its value.
 FAULTS = {"junk": ("quality", 0), "toxic": ("toxic", 1)}
@@ -126,7 +126,7 @@ def evidence(docs: DataFrame, classifier: Classifier, host_col: str, path_col: s
     """``(doc_id, text_hash, host, path)`` and a log-likelihood ratio for each fault."""
     shared = docs.sparkSession.sparkContext.broadcast(classifier)  # bounded by the rows that train() may read
     frame = texts_of(docs, F.col(host_col).cast("string").alias("host"), F.col(path_col).cast("string").alias("path"))
-    frame = frame.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "host", "path")
+    frame = frame.select("doc_id", "text", text_hash().alias("text_hash"), "host", "path")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
