@@ -26,8 +26,12 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_price(c: Column | str) -> Column:
-    """'$1,250.00' -> 1250.0: drop every '$' and ',' and read a double."""
-    return _try_double(F.translate(_col(c), "$,", ""))
+    """'$1,250.00' -> 1250.0: drop every '$' and ',' and read a decimal number.
+
+    Null if anything else is left, such as the suffix of '$10d' or 'NaN'.
+    """
+    rest = F.trim(F.translate(_col(c), "$,", ""))
+    return F.when(rest.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), _try_double(rest))
 
 
 def _try_double(c: Column) -> Column:

@@ -17,18 +17,14 @@ from rentscope.functions.text import STRIP_CHARS
 AMENITY_ESCAPES = r"\\u[0-9a-fA-F]{4}|\\/"
 
 
-# Largest taxonomy turned into an expression; it is a fixed-size lookup table.
-MAX_TAXONOMY_RULES = 5000
-
-
 def taxonomy_clauses(taxonomy: DataFrame) -> list[tuple[str, list[str]]]:
     """The taxonomy as ordered (category, keywords) clauses.
 
     Rules are sorted by priority (then category); consecutive rules of the
     same category form one clause, so the first clause whose keyword
     matches is the first matching rule.  Keywords are lower-cased and
-    repeated rows collapse.  The taxonomy is a small lookup table whose size
-    is checked before it is read.
+    repeated rows collapse.  The taxonomy is a lookup table that editors
+    write; it doesn't grow with the listings.
     """
     rules = (
         taxonomy.select(
@@ -39,13 +35,7 @@ def taxonomy_clauses(taxonomy: DataFrame) -> list[tuple[str, list[str]]]:
         .where(F.col("kw").isNotNull() & F.col("category").isNotNull() & (F.col("kw") != ""))
         .distinct()
     )
-    ordered = (
-        rules.orderBy(F.col("priority").asc_nulls_last(), "category", "kw")
-        .limit(MAX_TAXONOMY_RULES + 1)
-        .collect()
-    )
-    if len(ordered) > MAX_TAXONOMY_RULES:
-        raise ValueError(f"taxonomy has more than {MAX_TAXONOMY_RULES} rules")
+    ordered = rules.orderBy(F.col("priority").asc_nulls_last(), "category", "kw").collect()
     clauses: list[tuple[str, list[str]]] = []
     for row in ordered:
         if clauses and clauses[-1][0] == row["category"]:

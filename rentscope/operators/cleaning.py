@@ -25,7 +25,6 @@ from rentscope.functions import (
     season_of,
 )
 from rentscope.operators.amenities import with_categorized_amenities
-from rentscope.operators.joins import broadcast_if_small
 
 SNAPSHOT_KEY = ("id", "quarter", "year")
 
@@ -122,24 +121,20 @@ def ingest_snapshots(
     Blocklisted pairs are dropped.  The bronze key (id, quarter, year) admits
     one row, so exact re-deliveries collapse and, for a key scraped twice,
     the first scrape (earliest ``last_scraped``, then ``scrape_id``) is the
-    one kept, as a primary key rejects later arrivals; rows that tie on both
-    are re-deliveries of one scrape.  Rows with a null key part cannot enter
+    one kept, as a primary key rejects later arrivals; of rows that tie on both,
+    the one with the smallest hash is kept, whatever the order of the input.  Rows with a null key part cannot enter
     a primary key and are left out.
 
-    Each column is its own ``min_by`` aggregate, so a query that needs a few
-    columns reads and shuffles only those (plus the key and the ordering);
-    the aggregate is partial on the map side, so a hot key is no bottleneck.
+    The aggregate is partial on the map side, so a hot key is no bottleneck.
     """
     df = drop_blocklisted(snapshots, blocklist)
     keyed = df.where(
         F.col("id").isNotNull() & F.col("quarter").isNotNull() & F.col("year").isNotNull()
     )
-    order = F.struct(F.col("last_scraped"), F.col("scrape_id"))
+    order = F.struct("last_scraped", "scrape_id", F.xxhash64(*df.columns))
     others = [c for c in df.columns if c not in SNAPSHOT_KEY]
-    picked = keyed.groupBy(*SNAPSHOT_KEY).agg(
-        *[F.min_by(F.col(c), order).alias(c) for c in others]
-    )
-    return picked.select(*df.columns)
+    picked = keyed.groupBy(*SNAPSHOT_KEY).agg(F.min_by(F.struct(*others), order).alias("row"))
+    return picked.select(*SNAPSHOT_KEY, "row.*").select(*df.columns)
 
 
 def snapshot_key_violations(snapshots: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def snapshot_key_violations(snapshots: DataFrame) -> DataFrame:
         | F.col("quarter").isNull()
         | F.col("year").isNull()
     )
-    bad_keys = broadcast_if_small(bad)
+    bad_keys = bad
     rows = snapshots.join(
         bad_keys.select(*SNAPSHOT_KEY),
         [snapshots[k].eqNullSafe(bad_keys[k]) for k in SNAPSHOT_KEY],
@@ -349,7 +344,7 @@ def clean_listings(bronze: DataFrame, taxonomy: DataFrame) -> DataFrame:
     category.  Key (id, date).
     """
     parsed = _parsed_for_cleaning(priced_rows(bronze.select(*CLEANING_COLUMNS)))
-    medians = broadcast_if_small(group_medians(parsed))
+    medians = group_medians(parsed)
     fences = price_fences(parsed)
     filled = parsed.join(medians, "accommodates", "left")
     replaced = replace_outliers(filled, fences, "price_float", "price_float_out")

@@ -42,6 +42,9 @@ def wkt_polygons(wkt: Column) -> tuple[Column, Column]:
     keyword = F.upper(F.regexp_extract(text, r"^([A-Za-z]+)", 1))
     body = F.regexp_replace(text, r"^[A-Za-z]+\s*", "")
     empty = F.upper(body) == "EMPTY"
+    # JSON wants digits on both sides of a point and no leading plus.
+    for pattern, new in ((r"(?<![0-9])\.([0-9])", "0.$1"), (r"([0-9])\.(?![0-9])", "$1.0"), (r"(?<![eE])\+", "")):
+        body = F.regexp_replace(body, pattern, new)
     as_json = F.translate(
         F.regexp_replace(body, f"({_NUMBER})\\s+({_NUMBER})", "[$1,$2]"), "()", "[]"
     )
@@ -50,7 +53,7 @@ def wkt_polygons(wkt: Column) -> tuple[Column, Column]:
     empty_geom = F.array().cast(GEOMETRY_TYPE)
     polygons = (
         F.when(keyword == "MULTIPOLYGON", F.when(empty, empty_geom).otherwise(multi))
-        .when(keyword == "POLYGON", F.when(empty, empty_geom).otherwise(F.array(single)))
+        .when(keyword == "POLYGON", F.when(empty, empty_geom).otherwise(F.when(single.isNotNull(), F.array(single))))
     )
     is_multi = F.when(keyword == "MULTIPOLYGON", True).when(keyword == "POLYGON", False)
     return polygons, is_multi
@@ -88,7 +91,7 @@ def project_geometry(geometry: Column, inverse: bool = False) -> Column:
 
 
 def geometry_geojson(geometry: Column, is_multi: Column) -> Column:
-    """GeoJSON geometry text: Polygon for a single polygon, else MultiPolygon."""
+    """GeoJSON geometry text: Polygon for a readable POLYGON, else MultiPolygon."""
     multi = F.to_json(
         F.struct(F.lit("MultiPolygon").alias("type"), geometry.alias("coordinates"))
     )
@@ -98,7 +101,7 @@ def geometry_geojson(geometry: Column, is_multi: Column) -> Column:
             F.coalesce(F.get(geometry, 0), F.array().cast(POLYGON_TYPE)).alias("coordinates"),
         )
     )
-    return F.when(is_multi, multi).otherwise(single)
+    return F.when(~is_multi & geometry.isNotNull(), single).otherwise(multi)
 
 
 def boundaries_to_geojson(neighbourhoods: DataFrame) -> DataFrame:
@@ -154,7 +157,8 @@ def geojson_to_boundaries(features: DataFrame, col: str = "feature") -> DataFram
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     geometry = F.when(gtype == "MultiPolygon", F.from_json(coords, GEOMETRY_TYPE)).when(
-        gtype == "Polygon", F.array(F.from_json(coords, POLYGON_TYPE))
+        gtype == "Polygon",
+        F.when(coords == "[]", F.array().cast(GEOMETRY_TYPE)).otherwise(F.array(F.from_json(coords, POLYGON_TYPE))),
     )
     return parsed.select(
         F.col("f.properties.neighbourhood_id").alias("neighbourhood_id"),

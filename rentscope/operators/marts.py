@@ -20,7 +20,6 @@ from rentscope.functions import (
     round_half_even,
     round_to_int,
 )
-from rentscope.operators.joins import broadcast_if_small
 from rentscope.operators.star import Silver
 
 LISTINGS_AGGREGATED_COLUMNS = (
@@ -114,7 +113,7 @@ def with_labels(fact: DataFrame, silver: Silver, labels=("neighbourhood", "city_
     }
     for label in labels:
         table, key = lookups[label]
-        dim = broadcast_if_small(table.select(F.col(key).alias(f"_{key}"), label))
+        dim = table.select(F.col(key).alias(f"_{key}"), label)
         out = out.join(dim, out[key] == dim[f"_{key}"], "left").drop(f"_{key}")
     return out
 

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.operators.joins import broadcast_if_small
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,7 +78,7 @@ def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per checked foreign key and missing value: fk, value, n_rows."""
     parts = []
     for fk, child, ccol, parent, pcol in SILVER_FOREIGN_KEYS:
-        parent_df = broadcast_if_small(tables[parent].select(pcol))
+        parent_df = tables[parent].select(pcol)
         orphans = orphan_values(tables[child], ccol, parent_df, pcol)
         parts.append(
             orphans.select(

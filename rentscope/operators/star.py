@@ -1,7 +1,7 @@
 """Silver star schema: dimensions, host tables, calendar and the listing fact.
 
-Dimensions hold distinct labels, so they are small; they are counted before
-being broadcast into the fact joins (``broadcast_if_small``).  Host tables
+Dimensions hold distinct labels, so they are small; Spark sees their size and
+chooses how to join them.  Host tables
 grow with the data and are built with aggregates, never with windows over a
 host, because one host may own a large share of all rows.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rentscope.functions import normalize_area_name
 from rentscope.operators.geo import load_boundaries
-from rentscope.operators.joins import broadcast_if_small
 
 # (dimension name, clean column, id column, label column, table name)
 LABEL_DIMENSIONS = (
@@ -130,7 +129,7 @@ def period_dimension(clean: DataFrame) -> DataFrame:
 
 
 def with_date_id(clean: DataFrame, dates: DataFrame) -> DataFrame:
-    d = broadcast_if_small(dates)
+    d = dates
     return clean.join(d, clean["date"].eqNullSafe(d["date"]), "left").drop(d["date"])
 
 
@@ -146,8 +145,8 @@ def build_host_details(clean_dated: DataFrame) -> DataFrame:
 
 
 def build_host_activity(clean_dated: DataFrame) -> DataFrame:
-    """Distinct host attributes per host, period and listing."""
-    return clean_dated.withColumnRenamed("id", "listing_id").select(*HOST_ACTIVITY_COLUMNS).distinct()
+    """Host attributes per host, period and listing, as unique as the listing rows."""
+    return clean_dated.withColumnRenamed("id", "listing_id").select(*HOST_ACTIVITY_COLUMNS)
 
 
 def build_neighbourhoods(boundaries: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -175,7 +174,7 @@ def build_neighbourhoods(boundaries: DataFrame, city: DataFrame) -> tuple[DataFr
         "left_semi",
     )
     order = Window.orderBy("src_order")
-    c = broadcast_if_small(city)
+    c = city
     numbered = kept.select(
         (F.row_number().over(order) - 1).cast("int").alias("neighbourhood_id"),
         F.col("norm").alias("neighbourhood"),
@@ -220,13 +219,13 @@ def _label_ids(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for _, column, id_col, label_col, table in LABEL_DIMENSIONS:
         if column not in clean.columns:
             continue
-        d = broadcast_if_small(dims[table])
+        d = dims[table]
         out = out.join(d, out[column].eqNullSafe(d[label_col]), "left").drop(d[label_col])
     return out
 
 
 def _match_neighbourhood(labelled: DataFrame, neighbourhoods: DataFrame, how: str) -> DataFrame:
-    n = broadcast_if_small(
+    n = (
         neighbourhoods.select(
             F.col("neighbourhood_id"),
             F.col("neighbourhood").alias("nb_name"),
@@ -260,7 +259,7 @@ def unmatched_neighbourhood_rows(
     neighbourhood has the name, else 'other city'."""
     labelled = _label_ids(clean.select("id", "date", "city", "neighbourhood"), dims)
     rejected = _match_neighbourhood(labelled, neighbourhoods, "left_anti")
-    names = broadcast_if_small(neighbourhoods.select(F.col("neighbourhood").alias("nb_name")).distinct())
+    names = neighbourhoods.select(F.col("neighbourhood").alias("nb_name")).distinct()
     flagged = rejected.join(names, rejected["neighbourhood"].eqNullSafe(names["nb_name"]), "left")
     return flagged.select(
         "id",
@@ -304,8 +303,8 @@ def build_silver_tables(
 ) -> tuple[Silver, DataFrame]:
     """All silver tables from cleaned listings, calendar counts and boundary
     rows, plus the dropped same-name boundary rows."""
-    dims = {name: broadcast_if_small(d) for name, d in label_dimensions(clean).items()}
-    dates = broadcast_if_small(period_dimension(clean))
+    dims = {name: d for name, d in label_dimensions(clean).items()}
+    dates = period_dimension(clean)
     nbh, dropped = build_neighbourhoods(boundaries, dims["city"])
     dated = with_date_id(clean, dates)
     silver = Silver(

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions import degree_distance, occupancy_rate, round_half_even
-from rentscope.operators.joins import broadcast_if_small
 
 AREA_KEY = ("city_name", "neighbourhood")
 
@@ -113,7 +112,7 @@ def price_box_stats(df: DataFrame, value: str = "price_float", by=AREA_KEY) -> D
         *by, "n", "min_price", "max_price",
         F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
     )
-    fences = broadcast_if_small(
+    fences = (
         q.select(
             *[F.col(k).alias(f"_{k}") for k in by],
             (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),

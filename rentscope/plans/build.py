@@ -11,14 +11,13 @@ violation.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning, marts, quality, star
 from rentscope.operators.star import Silver
 from rentscope.sources import read_table
+from rentscope.sources.workdir import path_exists
 from rentscope.sources.tables import layer_path, materialize_once, write_table
 
 REPLACED_TABLES = ("host_details", "host_activity")
@@ -48,7 +47,7 @@ def append_bronze(batch: DataFrame, path: str) -> None:
     """
     quality.assert_no_rows(quality.key_violations(batch, cleaning.SNAPSHOT_KEY), "bronze key check")
     spark = batch.sparkSession
-    if os.path.exists(path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*cleaning.SNAPSHOT_KEY)
         clash = batch.select(*cleaning.SNAPSHOT_KEY).join(stored, list(cleaning.SNAPSHOT_KEY), "left_semi")
         quality.assert_no_rows(clash, "bronze keys already stored")
@@ -59,7 +58,7 @@ def ingest(spark: SparkSession, root: str, warehouse: str) -> str:
     """Load the snapshot file into bronze ``listings_raw``; fails if the
     table already exists."""
     path = layer_path(warehouse, "bronze", "listings_raw")
-    if os.path.exists(path):
+    if path_exists(spark, path):
         raise FileExistsError(f"bronze table exists: {path}")
     append_bronze(cleaning.ingest_snapshots(read_table(spark, root, "listing_snapshots")), path)
     return path

@@ -11,33 +11,18 @@ the raw snapshots.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import cleaning, marts, star
 from rentscope.sources import new_run_dir, read_table
-from rentscope.sources.workdir import stable_dir
+from rentscope.sources.workdir import folder_state, full_path, stable_dir
 
 
 _OPEN: dict[tuple, "Layers"] = {}
 
 
-def _fingerprint(root: str) -> tuple:
-    """Names, sizes and modification times of the Parquet inputs under
-    ``root``; a changed input gives a new fingerprint."""
-    try:
-        names = sorted(n for n in os.listdir(root) if n.endswith(".parquet"))
-    except OSError:
-        return (root,)
-    out = []
-    for n in names:
-        st = os.stat(os.path.join(root, n))
-        out.append((n, st.st_size, int(st.st_mtime)))
-    return tuple(out)
-
-
 class Layers:
     def __init__(self, spark: SparkSession, root: str, checkpoint_clean: bool = True):
         self.spark = spark
@@ -51,7 +36,7 @@ class Layers:
         The cleaned listings are stored once per session and input state, so
         queries run one after another share them instead of re-cleaning.
         """
-        key = (spark.sparkContext.applicationId, os.path.abspath(root), _fingerprint(root))
+        key = (spark.sparkContext.applicationId, full_path(spark, root), folder_state(spark, root))
         lay = _OPEN.get(key)
         if lay is None:
             lay = cls(spark, root)
@@ -133,5 +118,5 @@ class Layers:
     def model_dir(self, name: str) -> str:
         """Folder of a saved model for these inputs, under the work root."""
         return stable_dir(
-            self.spark, "models", os.path.abspath(self.root), repr(_fingerprint(self.root)), name
+            self.spark, "models", full_path(self.spark, self.root), repr(folder_state(self.spark, self.root)), name
         )

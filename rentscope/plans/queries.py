@@ -8,6 +8,7 @@ returns it unevaluated; the caller decides when to run it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -408,10 +409,13 @@ def tune_occupancy_model(spark: SparkSession, root: str) -> DataFrame:
 def _saved_models(lay: Layers) -> tuple[ml.SavedModel, ml.SavedModel]:
     """Both saved models of these inputs, trained first when missing."""
     paths = {"price": lay.model_dir("price"), "occupancy": lay.model_dir("occupancy")}
-    if not ml.model_exists(paths["price"]):
-        ml.train_and_report(_price_features(lay), "price", paths["price"])
-    if not ml.model_exists(paths["occupancy"]):
-        ml.train_and_report(_occupancy_features(lay), "occupancy", paths["occupancy"], with_mape=True)
+    features = {"price": _price_features, "occupancy": _occupancy_features}
+    missing = [name for name, path in paths.items() if not ml.model_exists(lay.spark, path)]
+    sets = {name: features[name](lay) for name in missing}
+    # Neither model needs the other, and the jobs of one leave most cores idle.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(ml.train_and_report, sets[n], n, paths[n], with_mape=n == "occupancy") for n in missing]:
+            done.result()
     return ml.load_model(lay.spark, paths["price"]), ml.load_model(lay.spark, paths["occupancy"])
 
 

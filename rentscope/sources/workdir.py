@@ -16,7 +16,42 @@ from pyspark.sql import SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The store that holds ``path``, and the path in its own terms."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store Spark reads it from."""
+    store, found = _file_system(spark, path)
+    return store.exists(found)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store's scheme, the same however it was given."""
+    store, found = _file_system(spark, path)
+    return store.makeQualified(found).toString()
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the Parquet tables in a folder.
+
+    A table that is a folder itself counts with its files.
+    """
+    store, found = _file_system(spark, path)
+    if not store.exists(found):
+        return ()
+    out = []
+    for entry in store.listStatus(found):
+        if entry.getPath().getName().endswith(".parquet"):
+            for part in store.listStatus(entry.getPath()):
+                out.append((part.getPath().toString(), part.getLen(), part.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def work_root(spark: SparkSession) -> str:
