@@ -166,7 +166,7 @@ def build_tree(contexts: list[np.ndarray], counts: list[np.ndarray], least_gain:
     smoothed = [np.full((1, 256), 1 / 256)]
     keep, shorter = [np.ones(1, bool)], [np.zeros(1, np.int64)]
     for depth in range(DEPTH + 1):
-        n = counts[depth].astype(np.float64) if len(counts[depth]) else np.zeros((depth == 0, 256))
+        n = counts[depth].astype(np.float64)
         parent = np.searchsorted(contexts[depth - 1], contexts[depth] >> np.uint64(8)) if depth > 1 else np.zeros(len(n), np.int64)
         above = smoothed[-1][parent]
         kinds = np.maximum((n > 0).sum(axis=1, keepdims=True), 1)
