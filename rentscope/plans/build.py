@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rentscope.operators import cleaning, marts, quality, star
 from rentscope.operators.star import Silver
 from rentscope.sources import read_table
-from rentscope.sources.workdir import path_exists
+from rentscope.sources.workdir import new_run_dir, path_exists, stored
 from rentscope.sources.tables import layer_path, materialize_once, write_table
 
 REPLACED_TABLES = ("host_details", "host_activity")
@@ -33,6 +33,8 @@ SILVER_TABLES = (
     "listings",
 )
 GOLD_TABLES = ("listings_aggregated", "earnings_summary", "recommendations")
+CLEAN_TABLE = ("silver_staging", "clean_listings")
+REJECT_TABLES = (("silver_rejects", "unmatched_neighbourhood_rows"), ("silver_rejects", "duplicate_area_names"))
 
 
 # ------------------------------------------------------------------ bronze
@@ -48,19 +50,19 @@ def append_bronze(batch: DataFrame, path: str) -> None:
     quality.assert_no_rows(quality.key_violations(batch, cleaning.SNAPSHOT_KEY), "bronze key check")
     spark = batch.sparkSession
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*cleaning.SNAPSHOT_KEY)
-        clash = batch.select(*cleaning.SNAPSHOT_KEY).join(stored, list(cleaning.SNAPSHOT_KEY), "left_semi")
+        known = spark.read.parquet(path).select(*cleaning.SNAPSHOT_KEY)
+        clash = batch.select(*cleaning.SNAPSHOT_KEY).join(known, list(cleaning.SNAPSHOT_KEY), "left_semi")
         quality.assert_no_rows(clash, "bronze keys already stored")
     batch.write.mode("append").parquet(path)
 
 
-def ingest(spark: SparkSession, root: str, warehouse: str) -> str:
-    """Load the snapshot file into bronze ``listings_raw``; fails if the
-    table already exists."""
+def ingest(snapshots: DataFrame, warehouse: str) -> str:
+    """Load snapshot rows into bronze ``listings_raw``; fails if the table
+    already exists."""
     path = layer_path(warehouse, "bronze", "listings_raw")
-    if path_exists(spark, path):
+    if path_exists(snapshots.sparkSession, path):
         raise FileExistsError(f"bronze table exists: {path}")
-    append_bronze(cleaning.ingest_snapshots(read_table(spark, root, "listing_snapshots")), path)
+    append_bronze(cleaning.ingest_snapshots(snapshots), path)
     return path
 
 
@@ -75,8 +77,8 @@ def export_bronze_once(spark: SparkSession, bronze_path: str, warehouse: str) ->
 # ------------------------------------------------------------------ silver
 
 
-def write_silver(silver: Silver, warehouse: str) -> dict[str, str]:
-    """Write the nine silver tables.
+def write_silver(silver: Silver, warehouse: str, replace: bool = False) -> dict[str, str]:
+    """Write the nine silver tables; with ``replace`` over stored ones.
 
     The fact is range-partitioned by (period, host, listing) so files are
     balanced even for a host with many listings, written one folder per
@@ -86,7 +88,7 @@ def write_silver(silver: Silver, warehouse: str) -> dict[str, str]:
     paths = {}
     for name, df in silver.tables().items():
         path = layer_path(warehouse, "silver", name)
-        mode = "overwrite" if name in REPLACED_TABLES else "errorifexists"
+        mode = "overwrite" if replace or name in REPLACED_TABLES else "errorifexists"
         if name == "listings":
             out = df.repartitionByRange("date_id", "host_id", "id").sortWithinPartitions(
                 "date_id", "host_id", "id"
@@ -160,10 +162,10 @@ def build_silver(
         clean, {n: silver.tables()[n] for n in ("city", "property_types", "room_types")},
         silver.neighbourhoods,
     )
-    write_table(rejects, layer_path(warehouse, "silver_rejects", "unmatched_neighbourhood_rows"))
-    write_table(dropped_areas, layer_path(warehouse, "silver_rejects", "duplicate_area_names"))
-    stored = read_silver(spark, paths)
-    return stored, silver_report(stored)
+    write_table(rejects, layer_path(warehouse, *REJECT_TABLES[0]))
+    write_table(dropped_areas, layer_path(warehouse, *REJECT_TABLES[1]))
+    written = read_silver(spark, paths)
+    return written, silver_report(written)
 
 
 # -------------------------------------------------------------------- gold
@@ -182,43 +184,37 @@ def build_gold(spark: SparkSession, silver: Silver, warehouse: str) -> dict[str,
         path = layer_path(warehouse, "gold", name)
         write_table(build(silver), path, "errorifexists")
         paths[name] = path
-    stored = {name: spark.read.parquet(p) for name, p in paths.items()}
-    quality.assert_no_rows(quality.mart_key_violations(stored), "gold key check")
+    written = {name: spark.read.parquet(p) for name, p in paths.items()}
+    quality.assert_no_rows(quality.mart_key_violations(written), "gold key check")
     return paths
 
 
 # ------------------------------------------------------------------- build
 
 
-def batch_build(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
-    """Run bronze, clean, silver and gold into ``warehouse`` and report each
-    written table: layer, table_name, n_rows."""
-    bronze_path = ingest(spark, root, warehouse)
-    bronze = export_bronze_once(spark, bronze_path, warehouse)
-    clean_path = layer_path(warehouse, "silver_staging", "clean_listings")
-    write_table(
-        cleaning.clean_listings(bronze, read_table(spark, root, "amenity_taxonomy")), clean_path
-    )
-    clean = spark.read.parquet(clean_path)
-    silver, report = build_silver(
-        spark,
-        clean,
-        read_table(spark, root, "calendar_counts"),
-        read_table(spark, root, "area_boundaries"),
-        warehouse,
-    )
+def build_layers(
+    bronze: DataFrame, taxonomy: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame, warehouse: str
+) -> None:
+    """Write cleaned listings, silver and gold of ``bronze`` into ``warehouse``,
+    stopping on a key or reference violation."""
+    spark = bronze.sparkSession
+    clean_path = layer_path(warehouse, *CLEAN_TABLE)
+    write_table(cleaning.clean_listings(bronze, taxonomy), clean_path)
+    silver, report = build_silver(spark, spark.read.parquet(clean_path), calendar_counts, boundaries, warehouse)
     quality.assert_no_rows(
         report.where((F.col("key_violations") > 0) | (F.col("orphan_rows") > 0)), "silver checks"
     )
-    gold_paths = build_gold(spark, silver, warehouse)
-    rows = [("bronze", "listings_raw", bronze_path)]
-    rows += [("silver", name, layer_path(warehouse, "silver", name)) for name in SILVER_TABLES]
-    rows += [("gold", name, gold_paths[name]) for name in GOLD_TABLES]
+    build_gold(spark, silver, warehouse)
+
+
+def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(layer, table_name, n_rows)`` of the stored bronze, silver and gold tables."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        spark.read.parquet(layer_path(warehouse, layer, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.col("n_rows").cast("long")
         )
-        for layer, name, path in rows
+        for layer, names in (("bronze", ("listings_raw",)), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES))
+        for name in names
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -226,6 +222,56 @@ def batch_build(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     return out
 
 
+def build_warehouse(
+    snapshots: DataFrame, taxonomy: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame, warehouse: str
+) -> DataFrame:
+    """Run bronze, clean, silver and gold into ``warehouse`` and report each
+    written table: layer, table_name, n_rows."""
+    spark = snapshots.sparkSession
+    bronze = export_bronze_once(spark, ingest(snapshots, warehouse), warehouse)
+    build_layers(bronze, taxonomy, calendar_counts, boundaries, warehouse)
+    return table_counts(spark, warehouse)
+
+
+def batch_build(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """The whole build from the input tables of ``root`` into ``warehouse``."""
+    names = ("listing_snapshots", "amenity_taxonomy", "calendar_counts", "area_boundaries")
+    return build_warehouse(*(read_table(spark, root, name) for name in names), warehouse)
+
+
+def add_quarter(
+    snapshots: DataFrame, taxonomy: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame, warehouse: str
+) -> DataFrame:
+    """Take newly scraped ``snapshots`` into a warehouse that is already built.
+
+    Fails, changing no table, if one of their quarters is already stored or a
+    key or reference check finds a violation.  Reports every table with its
+    rows before and after.
+
+    Medians, price fences and the ids of dimensions depend on all rows, so
+    silver and gold are rebuilt from all of bronze.  That happens in a new
+    folder; the stored tables are replaced once all checks have passed.  The
+    new rows enter bronze last, so a load that was interrupted can be repeated.
+    """
+    spark = snapshots.sparkSession
+    bronze_path = layer_path(warehouse, "bronze", "listings_raw")
+    before = stored(table_counts(spark, warehouse).withColumnRenamed("n_rows", "n_rows_before"), "rows_before")
+    old = spark.read.parquet(bronze_path)
+    new = stored(cleaning.ingest_snapshots(snapshots), "new_quarter")
+    quarters = new.select("year", "quarter").distinct()
+    quality.assert_no_rows(quarters.join(old, ["year", "quarter"], "left_semi"), "quarters already stored")
+
+    built = new_run_dir(spark, "next_warehouse")
+    build_layers(old.unionByName(new), taxonomy, calendar_counts, boundaries, built)
+    write_silver(read_silver(spark, {name: layer_path(built, "silver", name) for name in SILVER_TABLES}), warehouse, replace=True)
+    for layer, name in (CLEAN_TABLE, *REJECT_TABLES, *(("gold", name) for name in GOLD_TABLES)):
+        write_table(spark.read.parquet(layer_path(built, layer, name)), layer_path(warehouse, layer, name), "overwrite")
+    append_bronze(new, bronze_path)
+
+    after = table_counts(spark, warehouse).withColumnRenamed("n_rows", "n_rows_after")
+    return before.join(after, ["layer", "table_name"])
+
+
 # DuckDB statements of the build reports, used by the tests.
 def _report_sql() -> tuple[str, str]:
     from rentscope.operators.cleaning import CLEAN_CTE

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import (
     amenities,
+    areas,
     cleaning,
     geo,
     hotspots,
+    market,
     marts,
     ml,
     quality,
@@ -465,6 +467,37 @@ def scenario_price_box(spark: SparkSession, root: str) -> DataFrame:
     return scenarios.scenario_price_box(_scored(lay), stats.price_box_stats(lay.earnings_summary))
 
 
+# ----------------------------------------------------------- market reports
+
+
+def market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Listings present, new and gone, and prices, per city and quarter."""
+    return market.market_report(Layers.open(spark, root).bronze)
+
+
+def comparable_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's price beside that of its nearest similar listings."""
+    return market.comparable_prices(Layers.open(spark, root).bronze)
+
+
+def locate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The neighbourhood whose shape contains each listing."""
+    lay = Layers.open(spark, root)
+    return areas.locate_listings(lay.bronze, lay.table("area_boundaries"))
+
+
+def area_amenities(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of listings that offer each kind of amenity, per neighbourhood."""
+    lay = Layers.open(spark, root)
+    return areas.area_amenities(lay.clean, lay.taxonomy, lay.table("area_boundaries"))
+
+
+def best_host_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbourhoods of each city ranked by what listings there earn."""
+    lay = Layers.open(spark, root)
+    return areas.best_host_areas(lay.clean, star.conform_calendar(lay.table("calendar_counts")), lay.table("area_boundaries"))
+
+
 # ------------------------------------------------------------ builds, stream
 
 

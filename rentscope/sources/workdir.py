@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -88,3 +88,11 @@ def stable_dir(spark: SparkSession, purpose: str, *parts: str) -> str:
     """A folder under the work root whose name depends only on ``parts``."""
     key = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(parts)).hex
     return os.path.join(work_root(spark), purpose, key)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the work root and read it back, so
+    that several later steps share the work."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
