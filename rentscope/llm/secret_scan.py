@@ -25,7 +25,19 @@ _CONTEXT = re.compile(
     r"(?:auth|bearer|credential|private|passphrase|passcode|passwd|password|pwd|secret|token|signature|api.?key|access.?key)",
     re.ASCII | re.IGNORECASE,
 )
+_START = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12}", re.ASCII)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}", re.ASCII)
+#: The first line of a key block, and what may stand between two lines of one string: line ends (also escaped),
+#: indents, quotes and signs that join or comment lines.
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----")
+_LINE_END = re.compile(r"""["']?[\x20\t]*[,+\\]?[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*(?:[>#*+]|//)?[\x20\t]*["']?""")
+#: A further line of a string: nothing else may stand on it.
+_LINE = re.compile(r"""[A-Za-z0-9+/_=-]+(?=["']?[\x20\t]*[,;+\\]?[\x20\t]*(?:\r?\n|\\r|\\n|$)|["'])""", re.ASCII)
+#: Lines of a broken string are long, but for the last.
+_FULL_LINE = 40
+#: Lines between the first of a key block and the key, and words that no key holds.
+_HEADERS = re.compile(r"(?:(?:\r?\n|\\n)[\x20\t]*[A-Za-z-]+:\x20[^\r\n\\]*)*(?:\r?\n[\x20\t]*(?=\r?\n))?")
+_PROSE = re.compile(r"(?:[A-Za-z]+[,.]?\x20){4}")
 #: What code and configuration commonly hold near a secret: it costs the compressor little.
 _DICTIONARY = " ".join(
     """abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 9876543210 import from return class function
@@ -55,32 +67,75 @@ def novelty(before: str, candidate: str, after: str) -> float:
     return (_size(rest + b" " + own) - _size(rest)) / len(own)
 
 
+def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Private keys from their first line to the end of their last, or of the text if that is missing."""
+    at = 0
+    while begin := _KEY_BLOCK.search(text, at):
+        last = f"-----END {begin[1]}-----"
+        end = text.find(last, begin.end())
+        following = _KEY_BLOCK.search(text, begin.end())
+        cut_off = end < 0 or following and following.start() < end or _PROSE.search(text, begin.end(), end)
+        if not cut_off:
+            at = end + len(last)
+            yield begin.start(), at
+        else:  # as far as its lines go
+            first = _HEADERS.match(text, begin.end()).end()
+            at = _last_line(text, first, _FULL_LINE)
+            if at > first:
+                yield begin.start(), at
+
+
+def _last_line(text: str, end: int, size: int) -> int:
+    """Where a string ends that goes on in the lines after ``end``, the line before having ``size`` characters."""
+    while size >= _FULL_LINE and (gap := _LINE_END.match(text, end)) and (line := _LINE.match(text, gap.end())):
+        # A short last line must look like one: prose and names of settings aren't part of the string.
+        own = line[0]
+        if len(own) < _FULL_LINE and not (own.endswith("=") or any(c.isdigit() for c in own)):
+            break
+        end, size = line.end(), len(own)
+    return end
+
+
 def find_spans(text: str, least_novelty: float = 0.7) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of each secret, in order; kinds are numbers of ``KINDS``.
 
     The pattern kinds are found wherever they stand.  A ``novel`` string has
     12 characters or more with a digit among them, follows a sensitive word
     closely, overlaps no pattern's match and adds ``least_novelty`` bytes or
-    more for each of its own to the compressed text around it.
+    more for each of its own to the compressed text around it.  It goes on
+    through directly following lines of the same string.  A private key's
+    block is one ``novel`` string, up to its last line.
     """
     found: list[tuple[int, int, int]] = []
     lower = text.lower()
     if any(name in lower for name in _NAMES):
-        found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        for m in _ASSIGN.finditer(text):
+            if len(m[2]) >= 6:
+                found.append((m.start(), 0, m.end()))
+                # The pattern ends with its line; further lines of the string are a span of their own.
+                if (end := _last_line(text, m.end(), len(m[2]))) > m.end():
+                    found.append((_LINE_END.match(text, m.end()).end(), 3, end))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted((s, e) for s, _, e in found)
+    blocks = list(_key_blocks(text)) if "-----BEGIN " in text else []
+    found += [(s, 3, e) for s, e in blocks]
+    known += blocks
     seen = 0
     for word in _CONTEXT.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(word.end(), seen), word.end() + NEAR + 512):
-            if m.start() > word.end() + NEAR:
-                break
-            seen = m.end()
+        at = max(word.end(), seen)
+        # A candidate may start up to NEAR characters after the word, and ends where it ends.
+        while start := _START.search(text, at, word.end() + NEAR + 12):
+            at = start.end()
+            if not (m := _CANDIDATE.match(text, start.start())):
+                continue
+            at = seen = m.end()
             if any(s < m.end() and m.start() < e for s, e in known):
                 continue
             if novelty(text[max(0, m.start() - 200) : m.start()], m[0], text[m.end() : m.end() + 200]) >= least_novelty:
-                found.append((m.start(), 3, m.end()))
+                at = seen = _last_line(text, m.end(), len(m[0]))
+                found.append((m.start(), 3, seen))
     return sorted(found)
 
 
