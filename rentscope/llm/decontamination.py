@@ -176,6 +176,49 @@ def common_share(places: dict[int, int], size: int, passage: list[int], least: f
     return (size - row.bit_count()) / size
 
 
+def _doubled(words: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of all runs of 1, 2, 4 ... up to ``most`` words, by their first word."""
+    size, hashes = 1, (words.astype(np.int64) + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    while size <= most and len(hashes):
+        yield size, hashes
+        hashes = (hashes[:-size] ^ hashes[:-size] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + hashes[size:]
+        size *= 2
+
+
+def whole_keys(items: list[list[int]]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run length, the items whose first and last run of it cover them: first hash, last hash, size and item.
+
+    Sorted by the first hash.
+    """
+    keys: dict[int, list[tuple[int, int, int, int]]] = {}
+    for n, item in enumerate(items):
+        for size, hashes in _doubled(np.array(item, np.int32), len(item)):
+            own = (size, int(hashes[0]), int(hashes[-1]), len(item), n)
+        keys.setdefault(own[0], []).append(own[1:])
+    kinds = (np.uint64, np.uint64, np.int64, np.int64)
+    return {size: tuple(np.array(c, k) for c, k in zip(zip(*sorted(rows)), kinds)) for size, rows in keys.items()}
+
+
+def whole_items(texts: list[np.ndarray], keys: dict[int, tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, int]]:
+    """Text, first word and item wherever a text holds an item word for word."""
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    for size, hashes in _doubled(np.concatenate(texts), max(keys, default=0)):
+        if size not in keys:
+            continue
+        first, last, length, item = keys[size]
+        low, high = np.searchsorted(first, hashes), np.searchsorted(first, hashes, side="right")
+        at = np.flatnonzero(high > low)
+        times = (high - low)[at]
+        key = np.repeat(low[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at = np.repeat(at, times)
+        row = np.searchsorted(ends, at, side="right")
+        inside = at + length[key] <= ends[row]
+        at, key, row = at[inside], key[inside], row[inside]
+        same = hashes[at + length[key] - size] == last[key]
+        starts = at - ends[row] + np.fromiter((len(texts[n]) for n in row.tolist()), np.int64, len(row))
+        yield from zip(row[same].tolist(), starts[same].tolist(), item[key[same]].tolist())
+
+
 def _passages(texts: list[np.ndarray], stop: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The latent vector of each passage, one for each step, and where each text's steps begin."""
     term, step, steps = _telling_words(texts, stop)
@@ -190,7 +233,7 @@ def _passages(texts: list[np.ndarray], stop: np.ndarray, projected: np.ndarray)
 def find(
     docs: DataFrame,
     benchmark: DataFrame,
-    least_cosine: float = 0.5,
+    least_cosine: float = 0.4,
     least_common: float = 0.6,
     rank: int = 160,
     stop_share: float = 0.01,
@@ -203,8 +246,9 @@ def find(
     around the passage are aligned with the item: the longest common
     subsequence must hold ``least_common`` of the item's words (``common``)
     and of its answer's (``answer``), which also finds paraphrases that keep
-    most words in order.  The best place of each item in a document row is
-    returned.  Items without words and empty texts have no matches.
+    most words in order.  Items that stand in a document word for word are
+    found whatever their cosine: other words around a short one can hide it.
+    The best place of each item in a document row is returned.  Items without words and empty texts have no matches.
 
     The benchmark is read in blocks of about ``block_items`` items, each with
     a pass of its own, so what is broadcast doesn't grow with it.
@@ -231,11 +275,11 @@ def _search(
     whole[steps[1:][np.diff(steps) > 1] - 1] = False  # half a passage, and held by the one before
     index, owner = index[whole], owner[whole]
     index /= np.maximum(np.linalg.norm(index, axis=1, keepdims=True), 1e-9)
-    shared = frame.sparkSession.sparkContext.broadcast((items, projected, index, owner))
+    shared = frame.sparkSession.sparkContext.broadcast((items, projected, index, owner, whole_keys(items.words)))
     names = ["doc_id", "text_hash", "item_id", "first_word", "cosine", "common", "answer"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, projected, index, owner = shared.value
+        items, projected, index, owner, keys = shared.value
         places = [places_of(item) for item in items.words]
         for batch in chunks(batches, 4 << 20):
             texts = [_numbers(t, items.number) for t in raw(batch.column(1))]
@@ -263,6 +307,11 @@ def _search(
                     kept = common_share(places_of(answer), len(answer), around, least_common) if answer else 1.0
                     if kept >= least_common:
                         best[row, n] = (start, cosine, common, kept)
+            for row, start, n in whole_items(texts, keys):
+                if (row, n) not in best or best[row, n][2] < 1:
+                    step = steps[row] + start // STEP
+                    cosine = (index[owner == n] @ passages[step]).max() / max(norms[step], 1e-9)
+                    best[row, n] = (start // STEP * STEP, float(cosine), 1.0, 1.0)
             out = [(row, items.ids[n], *found) for (row, n), found in best.items()]
             if out:
                 rows, *columns = zip(*out)
