@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm import (
     decontamination,
+    filter_audit,
     language_id,
     packing,
     passages,
@@ -21,7 +22,9 @@ from rentscope.llm import (
     site_quality,
     suffix_tree,
     url_filter,
+    vector_dedup,
     vector_search,
+    whitening,
 )
 from rentscope.llm.common import id_remainder, table
 
@@ -98,3 +101,22 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False))
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs, model, held_out.alias("held_out"))
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The eight leading components of every embedding, each with variance one.
+
+    A ``deviation`` too large for a long is null.
+    """
+    white = whitening.whiten(table(spark, sf_dir, "embeddings"), components=8)
+    return white.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates, and the smallest id that they lead to."""
+    return vector_dedup.near_duplicates(table(spark, sf_dir, "embeddings"), cosine=0.95)
+
+
+def audit_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order of applying them."""
+    return filter_audit.audit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
