@@ -20,7 +20,8 @@ class CoverTree:
     Ball ``i`` reaches from row ``start[i]`` to ``end[i]``, all within
     ``radius[i]`` of row ``centre[i]``.  The balls inside it follow it
     directly and have half its radius or less; ``after[i]`` is the first ball
-    that isn't inside.  A ball without others inside is a leaf.
+    that isn't inside.  A ball without others inside is a leaf.  Several trees
+    may follow each other.
     """
 
     points: np.ndarray
@@ -31,13 +32,28 @@ class CoverTree:
     after: np.ndarray
 
     def inside(self, ball: int) -> list[int]:
-        found, at = [], ball + 1
-        while at < self.after[ball]:
-            found.append(at)
-            at = int(self.after[at])
+        return self._following(ball + 1, self.after[ball])
+
+    def tops(self) -> list[int]:
+        """The balls that aren't inside of any other."""
+        return self._following(0, len(self.after))
+
+    def _following(self, at: int, end: int) -> list[int]:
+        found = []
+        while at < end:
+            found.append(int(at))
+            at = self.after[at]
         return found
 
 
+def side_by_side(trees: list[CoverTree]) -> CoverTree:
+    """The rows of all ``trees``, which stay apart."""
+    rows = np.cumsum([0, *(len(t.points) for t in trees)])
+    balls = np.cumsum([0, *(len(t.after) for t in trees)])
+    moved = [[t.start + r, t.end + r, t.centre + r, t.radius, t.after + b] for t, r, b in zip(trees, rows, balls)]
+    return CoverTree(np.concatenate([t.points for t in trees]), *(np.concatenate(part) for part in zip(*moved)))
+
+
 def distances(points: np.ndarray, to: np.ndarray) -> np.ndarray:
     """Distances of unit vectors from the unit vector ``to``."""
     return np.sqrt(np.maximum(2 - 2 * (points @ to), 0.0))
@@ -106,12 +122,15 @@ def _leaders(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
-def links(first: CoverTree, second: CoverTree | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def links(
+    first: CoverTree, second: CoverTree | None, cosine: float, tops: list[tuple[int, int]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """``(counts, leaders)`` of the rows of both trees, those of ``second`` numbered on.
 
     Two rows of different trees are linked if their inner product is at least
     ``cosine``; without ``second``, two rows of ``first``.  ``counts`` are the
     links of each row, ``leaders`` the smallest row that links lead to.
+    ``tops`` are the pairs of balls to look at, by default the first of each.
 
     Both trees are walked together.  Pairs of balls too far apart are left
     out, pairs so close that all their rows are linked are counted whole, and
@@ -123,9 +142,9 @@ def links(first: CoverTree, second: CoverTree | None, cosine: float) -> tuple[np
     counts = np.zeros(shift + len(other.points), np.int64)
     ends: list[tuple[np.ndarray, np.ndarray]] = []
     limit = np.sqrt(2 - 2 * cosine)
-    open_first = {0: first.inside(0)}
-    open_other = open_first if same else {0: other.inside(0)}
-    waiting = [(0, 0)]
+    open_first: dict[int, list[int]] = {}
+    open_other = open_first if same else {}
+    waiting = [(0, 0)] if tops is None else list(tops)
     while waiting:
         p, q = waiting.pop()
         a, b = slice(first.start[p], first.end[p]), slice(other.start[q], other.end[q])
@@ -141,8 +160,11 @@ def links(first: CoverTree, second: CoverTree | None, cosine: float) -> tuple[np
             rows_a, rows_b = np.arange(a.start, a.stop), np.arange(b.start, b.stop) + shift
             ends += [(rows_a, np.full(len(rows_a), rows_b[0])), (rows_b, np.full(len(rows_b), rows_a[0]))]
             continue
-        below_p = open_first.setdefault(p, first.inside(p))
-        below_q = open_other.setdefault(q, other.inside(q))
+        if p not in open_first:
+            open_first[p] = first.inside(p)
+        if q not in open_other:
+            open_other[q] = other.inside(q)
+        below_p, below_q = open_first[p], open_other[q]
         if one and below_p:
             waiting += [(x, y) for n, x in enumerate(below_p) for y in below_p[n:]]
         elif below_p and (first.radius[p] >= other.radius[q] or not below_q):

@@ -85,38 +85,46 @@ def _place(rows: DataFrame, sites: np.ndarray, width: int) -> DataFrame:
 
 
 def _trees(paged: DataFrame, width: int) -> DataFrame:
-    """One row per page: its vectors in a cover tree."""
+    """One row per page: the vectors of each of its balls in a cover tree."""
 
     def build(key: tuple[pa.Scalar, ...], page: pa.Table) -> pa.Table:
-        points = _unit(page.column("embedding").combine_chunks(), width)
-        order, tree = cover_tree.build(points)
+        points, ball = _unit(page.column("embedding").combine_chunks(), width), page.column("ball").to_numpy()
+        balls, orders, trees = np.unique(ball), [], []
+        for b in balls:
+            own = np.flatnonzero(ball == b)
+            order, tree = cover_tree.build(points[own])
+            orders.append(own[order])
+            trees.append(tree)
+        tree, order = cover_tree.side_by_side(trees), np.concatenate(orders)
         values = [page.column(c).to_numpy()[order] for c in ("row", "vec_id")]
-        values += [tree.points.ravel(), tree.start, tree.end, tree.centre, tree.radius, tree.after]
-        names = ["rows", "vec_ids", "points", "start", "end", "centre", "radius", "after"]
+        values += [balls, tree.points.ravel(), tree.start, tree.end, tree.centre, tree.radius, tree.after]
+        names = ["rows", "vec_ids", "balls", "points", "start", "end", "centre", "radius", "after"]
         return pa.table([pa.array([key[0].as_py()]), *(pa.array([v]) for v in values)], ["page", *names])
 
-    return paged.groupBy("page").applyInArrow(build, "page long, rows array<long>, vec_ids array<long>, points array<double>, " + TREE)
+    lists = "rows array<long>, vec_ids array<long>, balls array<long>, points array<double>, "
+    return paged.groupBy("page").applyInArrow(build, f"page long, {lists}{TREE}")
 
 
-def _page_links(pairs: DataFrame, trees: DataFrame, width: int, cosine: float) -> DataFrame:
-    """``(row, vec_id, n, leader)``: links of each vector within each pair of pages."""
+def _page_links(pairs: DataFrame, trees: DataFrame, width: int, cosine: float, open_: np.ndarray) -> DataFrame:
+    """``(row, vec_id, n, leader)``: links of each vector within each pair of pages, of balls that are ``open_``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = {name: batch.column(n) for n, name in enumerate(batch.schema.names)}
-
-            def tree(side: str, n: int) -> CoverTree:
-                part = lambda name: column[side][n][name].values.to_numpy()
-                return CoverTree(part("points").reshape(-1, width), *(part(c) for c in ("start", "end", "centre", "radius", "after")))
-
             for n in range(batch.num_rows):
-                same = column["p"][n] == column["q"][n]
-                counts, leaders = cover_tree.links(tree("a", n), None if same else tree("b", n), cosine)
-                ids = {c: np.concatenate([column[side][n][c].values.to_numpy() for side in ("a" if same else "ab")]) for c in ("rows", "vec_ids")}
+                sides = [column[side][n] for side in ("a" if column["p"][n] == column["q"][n] else "ab")]
+                part = lambda side, name: side[name].values.to_numpy()
+                trees = [
+                    CoverTree(part(s, "points").reshape(-1, width), *(part(s, c) for c in ("start", "end", "centre", "radius", "after")))
+                    for s in sides
+                ]
+                tops = [list(zip(t.tops(), part(s, "balls"))) for t, s in zip(trees, sides)]
+                chosen = [(x, y) for x, b in tops[0] for y, c in tops[-1] if open_[b, c] and (len(sides) == 2 or x <= y)]
+                counts, leaders = cover_tree.links(trees[0], trees[1] if len(sides) == 2 else None, cosine, chosen)
+                rows, ids = (np.concatenate([part(s, c) for s in sides]) for c in ("rows", "vec_ids"))
                 has = counts > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids["rows"][has], ids["vec_ids"][has], counts[has], ids["vec_ids"][leaders[has]])],
-                    ["row", "vec_id", "n", "leader"],
+                    [pa.array(x) for x in (rows[has], ids[has], counts[has], ids[leaders[has]])], ["row", "vec_id", "n", "leader"]
                 )
 
     def side(name: str, key: str) -> DataFrame:
@@ -183,22 +191,29 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     ]
     open_, whole = _compare_balls(sites, balls, limit)
 
-    # Balls are cut into pages of bounded size, numbered through.
+    # The balls that need a closer look lie in one line, which is cut into pages of bounded size.
+    looked_at = sorted({b for pair in open_ for b in pair})
+    start = dict(zip(looked_at, np.cumsum([0, *(balls[b]["n"] for b in looked_at)]).tolist()))
     most = max(64, PAGE_NUMBERS // width)
-    pages = [-(-b["n"] // most) for b in balls]
-    first = np.cumsum([0, *pages]).tolist()
-    looked_at = {b for pair in open_ for b in pair}
-    cut = F.broadcast(spark.createDataFrame([(balls[b]["ball"], first[b], pages[b]) for b in looked_at], "ball long, first long, pages long"))
-    page = F.col("first") + F.pmod(F.xxhash64("row"), F.col("pages"))
-    trees = stored(_trees(placed.join(cut, "ball").select(page.alias("page"), "row", "vec_id", "embedding"), width), "trees")
-    spans = spark.createDataFrame([(first[a], first[a + 1] - 1, first[b], first[b + 1] - 1) for a, b in open_], "a long, a_last long, b long, b_last long")
+    line = F.broadcast(spark.createDataFrame([(balls[b]["ball"], start[b], balls[b]["n"]) for b in looked_at], "ball long, start long, n long"))
+    page = F.floor((F.col("start") + F.pmod(F.xxhash64("row"), F.col("n"))) / most)
+    trees = stored(_trees(placed.join(line, "ball").select(page.alias("page"), "ball", "row", "vec_id", "embedding"), width), "trees")
+
+    is_open = np.zeros((len(sites) * RINGS,) * 2, bool)
+    spans = set()
+    for a, b in open_:
+        is_open[balls[a]["ball"], balls[b]["ball"]] = is_open[balls[b]["ball"], balls[a]["ball"]] = True
+        spans.add(tuple(at // most for x in (a, b) for at in (start[x], start[x] + balls[x]["n"] - 1)))
     pairs = (
-        spans.withColumn("p", F.explode(F.sequence("a", "a_last")))
-        .withColumn("q", F.explode(F.sequence(F.when(F.col("a") == F.col("b"), F.col("p")).otherwise(F.col("b")), F.col("b_last"))))
+        spark.createDataFrame(list(spans), "a long, a_last long, b long, b_last long")
+        .withColumn("p", F.explode(F.sequence("a", "a_last")))
+        .withColumn("q", F.explode(F.sequence("b", "b_last")))
+        .select(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"))
+        .distinct()
         # Either page may come first; taking turns spreads the pairs of a page over more tasks.
         .select(*(F.when((F.col("p") + F.col("q")) % 2 == 0, F.col(x)).otherwise(F.col(y)).alias(x) for x, y in ("pq", "qp")))
     )
-    by_page = _page_links(pairs, trees, width, cosine)
+    by_page = _page_links(pairs, trees, width, cosine, is_open)
     by_ball = placed.join(F.broadcast(_whole_balls(spark, balls, whole)), "ball").select("row", "vec_id", "n", "leader")
     found = stored(by_page.unionByName(by_ball), "links")
 
