@@ -94,10 +94,11 @@ def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def mart_key_violations(marts: dict[str, DataFrame]) -> DataFrame:
-    """Repeated or null keys of the three gold marts: table_name, id, season
+    """Repeated or null keys of the given gold marts: table_name, id, season
     (null for the one-row-per-listing mart) and n_rows."""
     parts = []
-    for name, keys in GOLD_PRIMARY_KEYS.items():
+    for name in marts:
+        keys = GOLD_PRIMARY_KEYS[name]
         v = key_violations(marts[name], keys)
         season = F.col("season") if "season" in keys else F.lit(None).cast("string")
         parts.append(

@@ -8,6 +8,7 @@ host, because one host may own a large share of all rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -299,24 +300,32 @@ class Silver:
 
 
 def build_silver_tables(
-    clean: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame
+    clean: DataFrame,
+    calendar_counts: DataFrame,
+    boundaries: DataFrame,
+    keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table,
 ) -> tuple[Silver, DataFrame]:
     """All silver tables from cleaned listings, calendar counts and boundary
-    rows, plus the dropped same-name boundary rows."""
-    dims = {name: d for name, d in label_dimensions(clean).items()}
-    dates = period_dimension(clean)
+    rows, plus the dropped same-name boundary rows.
+
+    ``keep(name, table)`` may store each table as soon as it is defined; later
+    tables then build on what it returns.
+    """
+    dims = {name: keep(name, d) for name, d in label_dimensions(clean).items()}
+    dates = keep("dates", period_dimension(clean))
     nbh, dropped = build_neighbourhoods(boundaries, dims["city"])
+    neighbourhoods = keep("neighbourhoods", neighbourhood_table(nbh))
     dated = with_date_id(clean, dates)
     silver = Silver(
-        calendar=conform_calendar(calendar_counts),
+        calendar=keep("calendar", conform_calendar(calendar_counts)),
         city=dims["city"],
         property_types=dims["property_types"],
         room_types=dims["room_types"],
         dates=dates,
-        neighbourhoods=neighbourhood_table(nbh),
-        host_details=build_host_details(dated),
-        host_activity=build_host_activity(dated),
-        listings=build_listing_fact(clean, dims, dates, nbh),
+        neighbourhoods=neighbourhoods,
+        host_details=keep("host_details", build_host_details(dated)),
+        host_activity=keep("host_activity", build_host_activity(dated)),
+        listings=keep("listings", build_listing_fact(clean, dims, dates, neighbourhoods)),
     )
     return silver, dropped
 

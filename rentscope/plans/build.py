@@ -77,32 +77,29 @@ def export_bronze_once(spark: SparkSession, bronze_path: str, warehouse: str) ->
 # ------------------------------------------------------------------ silver
 
 
-def write_silver(silver: Silver, warehouse: str, replace: bool = False) -> dict[str, str]:
-    """Write the nine silver tables; with ``replace`` over stored ones.
+def write_silver_table(name: str, df: DataFrame, warehouse: str, replace: bool = False) -> DataFrame:
+    """Write one silver table and return the stored one; with ``replace`` over a stored one.
 
     The fact is range-partitioned by (period, host, listing) so files are
     balanced even for a host with many listings, written one folder per
     period, and sorted by host and listing inside each file.  Host activity
     is clustered the same way by host, period and listing.
     """
-    paths = {}
-    for name, df in silver.tables().items():
-        path = layer_path(warehouse, "silver", name)
-        mode = "overwrite" if replace or name in REPLACED_TABLES else "errorifexists"
-        if name == "listings":
-            out = df.repartitionByRange("date_id", "host_id", "id").sortWithinPartitions(
-                "date_id", "host_id", "id"
-            )
-            out.write.mode(mode).partitionBy("date_id").parquet(path)
-        elif name == "host_activity":
-            out = df.repartitionByRange("host_id", "date_id", "listing_id").sortWithinPartitions(
-                "host_id", "date_id", "listing_id"
-            )
-            out.write.mode(mode).parquet(path)
-        else:
-            write_table(df, path, mode)
-        paths[name] = path
-    return paths
+    path = layer_path(warehouse, "silver", name)
+    mode = "overwrite" if replace or name in REPLACED_TABLES else "errorifexists"
+    if name == "listings":
+        out = df.repartitionByRange("date_id", "host_id", "id").sortWithinPartitions("date_id", "host_id", "id")
+        out.write.mode(mode).partitionBy("date_id").parquet(path)
+        return df.sparkSession.read.parquet(path).select(*star.FACT_COLUMNS)
+    if name == "host_activity":
+        df = df.repartitionByRange("host_id", "date_id", "listing_id").sortWithinPartitions("host_id", "date_id", "listing_id")
+    write_table(df, path, mode)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_silver(silver: Silver, warehouse: str, replace: bool = False) -> Silver:
+    """Write the nine silver tables and return the stored ones."""
+    return Silver(**{name: write_silver_table(name, df, warehouse, replace) for name, df in silver.tables().items()})
 
 
 def read_silver(spark: SparkSession, paths: dict[str, str]) -> Silver:
@@ -145,48 +142,51 @@ def silver_report(silver: Silver) -> DataFrame:
     return out
 
 
-def build_silver(
-    spark: SparkSession,
-    clean: DataFrame,
-    calendar_counts: DataFrame,
-    boundaries: DataFrame,
-    warehouse: str,
-) -> tuple[Silver, DataFrame]:
-    """Write the silver tables from stored cleaned listings and return the
-    stored tables with their report."""
-    silver, dropped_areas = star.build_silver_tables(clean, calendar_counts, boundaries)
-    paths = write_silver(silver, warehouse)
-    # Rows the fact rejects and boundary rows dropped for a repeated name are
-    # kept beside the silver tables for inspection.
+def store_silver(clean: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame, warehouse: str) -> Silver:
+    """Write the silver tables from stored cleaned listings and return the stored tables.
+
+    Rows the fact rejects and boundary rows dropped for a repeated name are
+    kept beside them for inspection.
+    """
+    silver, dropped_areas = star.build_silver_tables(
+        clean, calendar_counts, boundaries, lambda name, df: write_silver_table(name, df, warehouse)
+    )
     rejects = star.unmatched_neighbourhood_rows(
-        clean, {n: silver.tables()[n] for n in ("city", "property_types", "room_types")},
-        silver.neighbourhoods,
+        clean, {n: silver.tables()[n] for n in ("city", "property_types", "room_types")}, silver.neighbourhoods
     )
     write_table(rejects, layer_path(warehouse, *REJECT_TABLES[0]))
     write_table(dropped_areas, layer_path(warehouse, *REJECT_TABLES[1]))
-    written = read_silver(spark, paths)
-    return written, silver_report(written)
+    return silver
+
+
+def build_silver(
+    clean: DataFrame, calendar_counts: DataFrame, boundaries: DataFrame, warehouse: str
+) -> tuple[Silver, DataFrame]:
+    """The stored silver tables and their report."""
+    silver = store_silver(clean, calendar_counts, boundaries, warehouse)
+    return silver, silver_report(silver)
 
 
 # -------------------------------------------------------------------- gold
 
 
-def build_gold(spark: SparkSession, silver: Silver, warehouse: str) -> dict[str, str]:
-    """Write the three marts from stored silver tables; each must have a
-    unique key."""
-    builders = {
-        "listings_aggregated": marts.listings_aggregated,
-        "earnings_summary": marts.earnings_summary,
-        "recommendations": marts.recommendations,
-    }
-    paths = {}
-    for name, build in builders.items():
-        path = layer_path(warehouse, "gold", name)
-        write_table(build(silver), path, "errorifexists")
-        paths[name] = path
-    written = {name: spark.read.parquet(p) for name, p in paths.items()}
-    quality.assert_no_rows(quality.mart_key_violations(written), "gold key check")
-    return paths
+MART_BUILDERS = {
+    "listings_aggregated": marts.listings_aggregated,
+    "earnings_summary": marts.earnings_summary,
+    "recommendations": marts.recommendations,
+}
+
+
+def store_mart(name: str, silver: Silver, warehouse: str) -> DataFrame:
+    """Write one mart from stored silver tables and return the stored one.
+
+    Fails if the mart exists, or if a key of the written rows repeats or is null.
+    """
+    path = layer_path(warehouse, "gold", name)
+    write_table(MART_BUILDERS[name](silver), path, "errorifexists")
+    written = silver.listings.sparkSession.read.parquet(path)
+    quality.assert_no_rows(quality.mart_key_violations({name: written}), f"{name} key check")
+    return written
 
 
 # ------------------------------------------------------------------- build
@@ -200,11 +200,12 @@ def build_layers(
     spark = bronze.sparkSession
     clean_path = layer_path(warehouse, *CLEAN_TABLE)
     write_table(cleaning.clean_listings(bronze, taxonomy), clean_path)
-    silver, report = build_silver(spark, spark.read.parquet(clean_path), calendar_counts, boundaries, warehouse)
+    silver, report = build_silver(spark.read.parquet(clean_path), calendar_counts, boundaries, warehouse)
     quality.assert_no_rows(
         report.where((F.col("key_violations") > 0) | (F.col("orphan_rows") > 0)), "silver checks"
     )
-    build_gold(spark, silver, warehouse)
+    for name in GOLD_TABLES:
+        store_mart(name, silver, warehouse)
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:

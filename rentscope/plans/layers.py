@@ -1,12 +1,12 @@
-"""Lazily built layers over one folder of input tables.
+"""The layers over one folder of input tables, each stored once.
 
 ``Layers(spark, root)`` reads the input tables under ``root`` and exposes
 bronze, cleaned listings, the silver tables and the gold marts as
-DataFrames, each built once per instance.  The cleaned listings feed most of
-the silver build, so they are written once as a Parquet table in the
-session's shared checkpoint folder: later stages read the stored rows instead
-of re-running the cleaning, and a lost executor does not send the plan back to
-the raw snapshots.
+DataFrames.  A layer is written when it is first asked for, with the batch
+build's own writers and checks, into a new warehouse in the session's shared
+checkpoint folder.  Queries read the stored tables, so they scan only the
+columns and periods that they need, and a lost executor never sends them
+back to the raw snapshots.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.operators import cleaning, marts, star
+from rentscope.operators import cleaning, star
+from rentscope.plans import build
 from rentscope.sources import new_run_dir, read_table
+from rentscope.sources.tables import layer_path, write_table
 from rentscope.sources.workdir import folder_state, full_path, stable_dir
 
 
@@ -24,17 +26,16 @@ _OPEN: dict[tuple, "Layers"] = {}
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str, checkpoint_clean: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.checkpoint_clean = checkpoint_clean
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Layers":
         """The layers of ``root`` for this session, reused across queries.
 
-        The cleaned listings are stored once per session and input state, so
-        queries run one after another share them instead of re-cleaning.
+        They are stored once per session and input state, so queries run one
+        after another share them.
         """
         key = (spark.sparkContext.applicationId, full_path(spark, root), folder_state(spark, root))
         lay = _OPEN.get(key)
@@ -46,6 +47,10 @@ class Layers:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    @cached_property
+    def warehouse(self) -> str:
+        return new_run_dir(self.spark, "warehouse")
+
     # bronze and clean -------------------------------------------------
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -53,41 +58,29 @@ class Layers:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return cleaning.ingest_snapshots(self.snapshots)
+        return self.spark.read.parquet(build.ingest(self.snapshots, self.warehouse))
 
     @cached_property
     def taxonomy(self) -> DataFrame:
         return self.table("amenity_taxonomy")
 
-    def _stored(self, df: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(self.spark, name)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
     @cached_property
     def clean(self) -> DataFrame:
-        """Cleaned listings.  The bronze columns the cleaning reads are stored
-        first, so the per-capacity medians, the price fences and the row pass
-        each scan them instead of repeating the key deduplication."""
-        if not self.checkpoint_clean:
-            return cleaning.clean_listings(self.bronze, self.taxonomy)
-        bronze = self._stored(self.bronze.select(*cleaning.CLEANING_COLUMNS), "bronze_for_cleaning")
-        return self._stored(cleaning.clean_listings(bronze, self.taxonomy), "clean_listings")
+        path = layer_path(self.warehouse, *build.CLEAN_TABLE)
+        write_table(cleaning.clean_listings(self.bronze, self.taxonomy), path)
+        return self.spark.read.parquet(path)
 
     # silver ----------------------------------------------------------
     @cached_property
-    def _silver(self) -> tuple[star.Silver, DataFrame]:
-        return star.build_silver_tables(
-            self.clean, self.table("calendar_counts"), self.table("area_boundaries")
-        )
-
-    @property
     def silver(self) -> star.Silver:
-        return self._silver[0]
+        return build.store_silver(
+            self.clean, self.table("calendar_counts"), self.table("area_boundaries"), self.warehouse
+        )
 
-    @property
-    def dropped_areas(self) -> DataFrame:
-        return self._silver[1]
+    def rejects(self, name: str) -> DataFrame:
+        """Rows that the silver build set aside: ``unmatched_neighbourhood_rows`` or ``duplicate_area_names``."""
+        self.silver
+        return self.spark.read.parquet(layer_path(self.warehouse, "silver_rejects", name))
 
     @cached_property
     def neighbourhoods_full(self) -> DataFrame:
@@ -96,23 +89,18 @@ class Layers:
         nbh, _ = star.build_neighbourhoods(self.table("area_boundaries"), dims)
         return nbh
 
-    @cached_property
-    def dims(self) -> dict[str, DataFrame]:
-        s = self.silver
-        return {"city": s.city, "property_types": s.property_types, "room_types": s.room_types}
-
     # gold ------------------------------------------------------------
     @cached_property
     def listings_aggregated(self) -> DataFrame:
-        return marts.listings_aggregated(self.silver)
+        return build.store_mart("listings_aggregated", self.silver, self.warehouse)
 
     @cached_property
     def earnings_summary(self) -> DataFrame:
-        return marts.earnings_summary(self.silver)
+        return build.store_mart("earnings_summary", self.silver, self.warehouse)
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return marts.recommendations(self.silver)
+        return build.store_mart("recommendations", self.silver, self.warehouse)
 
     # models ----------------------------------------------------------
     def model_dir(self, name: str) -> str:

@@ -1,8 +1,8 @@
 """One callable per named query: ``fn(spark, root) -> DataFrame``.
 
-``root`` is a folder holding the input tables as ``<name>.parquet``.  Each
-callable builds its plan from the tables (through :class:`Layers`) and
-returns it unevaluated; the caller decides when to run it.
+``root`` is a folder holding the input tables as ``<name>.parquet``.  The
+layers that a query needs are stored first, if they aren't yet (see
+:class:`Layers`); the query itself is returned unevaluated.
 """
 
 from __future__ import annotations
@@ -88,17 +88,17 @@ def clean_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar counts conformed to the silver calendar."""
-    return star.conform_calendar(Layers.open(spark, root).table("calendar_counts"))
+    return Layers.open(spark, root).silver.calendar
 
 
 def build_label_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """City, property type and room type dimensions as (dimension, id, label)."""
-    return star.label_dimensions_long(star.label_dimensions(Layers.open(spark, root).clean))
+    return star.label_dimensions_long(Layers.open(spark, root).silver.tables())
 
 
 def period_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot period labels numbered in time order."""
-    return star.period_dimension(Layers.open(spark, root).clean)
+    return Layers.open(spark, root).silver.dates
 
 
 def build_host_details(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +123,7 @@ def build_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_area_names(spark: SparkSession, root: str) -> DataFrame:
     """Boundary rows dropped for an earlier row of the same normalised name."""
-    return Layers.open(spark, root).dropped_areas
+    return Layers.open(spark, root).rejects("duplicate_area_names")
 
 
 def build_listing_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +133,7 @@ def build_listing_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_neighbourhood_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows the fact drops, with the reason."""
-    lay = Layers.open(spark, root)
-    return star.unmatched_neighbourhood_rows(lay.clean, lay.dims, lay.neighbourhoods_full)
+    return Layers.open(spark, root).rejects("unmatched_neighbourhood_rows")
 
 
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -147,8 +146,7 @@ def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def pivot_availability(spark: SparkSession, root: str) -> DataFrame:
     """Mean unavailable and available days per listing and season."""
-    cal = star.conform_calendar(Layers.open(spark, root).table("calendar_counts"))
-    return marts.pivot_availability(cal)
+    return marts.pivot_availability(Layers.open(spark, root).silver.calendar)
 
 
 def listings_aggregated(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +493,7 @@ def area_amenities(spark: SparkSession, root: str) -> DataFrame:
 def best_host_areas(spark: SparkSession, root: str) -> DataFrame:
     """Neighbourhoods of each city ranked by what listings there earn."""
     lay = Layers.open(spark, root)
-    return areas.best_host_areas(lay.clean, star.conform_calendar(lay.table("calendar_counts")), lay.table("area_boundaries"))
+    return areas.best_host_areas(lay.clean, lay.silver.calendar, lay.table("area_boundaries"))
 
 
 # ------------------------------------------------------------ builds, stream
@@ -505,7 +503,6 @@ def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Write the nine silver tables into a new warehouse and report them."""
     lay = Layers.open(spark, root)
     _, report = build.build_silver(
-        spark,
         lay.clean,
         lay.table("calendar_counts"),
         lay.table("area_boundaries"),

@@ -47,7 +47,7 @@ def test_batch_build_reports_and_refuses_rerun(spark, sf0001):
         build.batch_build(spark, sf0001, warehouse)
     stored = build.read_silver(spark, {n: os.path.join(warehouse, "silver", n) for n in build.SILVER_TABLES})
     # Host tables are replaced, the others refuse.
-    build.write_silver(stored.__class__(**{**stored.tables()}), tempfile.mkdtemp(prefix="wh2-"))
+    build.write_silver(stored, tempfile.mkdtemp(prefix="wh2-"))
     with pytest.raises(Exception):
         build.write_silver(stored, warehouse)
 
