@@ -20,6 +20,7 @@ from rentscope.functions import (
     round_half_even,
     round_to_int,
 )
+from rentscope.operators.heavy_keys import heavy_key_join
 from rentscope.operators.star import Silver
 
 LISTINGS_AGGREGATED_COLUMNS = (
@@ -212,12 +213,14 @@ def recommendations(silver: Silver) -> DataFrame:
     """Listing x season finder rows with host text, the listing's oldest
     picture on every row, amenities backfilled from the oldest non-null map
     and the price band."""
-    f = with_labels(silver.listings, silver, labels=("neighbourhood", "city_name", "room_type"))
+    hosts = silver.host_details.select(F.col("host_id").alias("hd_host_id"), "host_name")
+    # One host may own a large share of the listings.
+    hosted = heavy_key_join(silver.listings, hosts, [("host_id", "hd_host_id")], ("id", "hd_host_id"), how="left")
+    f = with_labels(hosted, silver, labels=("neighbourhood", "city_name", "room_type"))
     firsts = silver.listings.groupBy(F.col("id").alias("first_id")).agg(
         oldest_non_null("picture_url").alias("first_picture_url"),
         oldest_non_null("categorized_amenities").alias("first_amenities"),
     )
-    hd = silver.host_details.select(F.col("host_id").alias("hd_host_id"), "host_name")
     ha = silver.host_activity.select(
         F.col("host_id").alias("ha_host_id"),
         F.col("date_id").alias("ha_date_id"),
@@ -226,12 +229,11 @@ def recommendations(silver: Silver) -> DataFrame:
         "host_response_time",
         "host_picture_url",
     )
-    j = f.join(hd, f["host_id"].eqNullSafe(hd["hd_host_id"]), "left")
-    j = j.join(
+    j = f.join(
         ha,
-        j["host_id"].eqNullSafe(ha["ha_host_id"])
-        & (j["date_id"] == ha["ha_date_id"])
-        & (j["id"] == ha["listing_id"]),
+        f["host_id"].eqNullSafe(ha["ha_host_id"])
+        & (f["date_id"] == ha["ha_date_id"])
+        & (f["id"] == ha["listing_id"]),
         "left",
     )
     j = j.join(firsts, j["id"] == firsts["first_id"], "left")

@@ -20,7 +20,8 @@ from rentscope.functions import (
     normalize_area_name,
     round_half_even,
 )
-from rentscope.operators.ranking import rank_within
+from rentscope.operators.heavy_keys import ROWS_PER_TASK, heavy_key_join
+from rentscope.operators.ranking import SORTED_ROWS, rank_within, rows_at
 
 SERVICE_FEE = 0.15
 MAP_SAMPLE_SEED = 17
@@ -41,13 +42,15 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def finder_matches(requests: DataFrame, recs: DataFrame) -> DataFrame:
+def finder_matches(requests: DataFrame, recs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every (request, finder row) pair that satisfies the request.
 
     City, season and capacity are equi-join keys; nights must lie within the
     row's minimum and maximum; room type, price band and neighbourhood (the
     request's name normalised as listing names are) apply unless null or
-    'All'.
+    'All'.  A few cities hold most rows, so their pairs are spread over tasks.
+
+    Further columns of ``requests`` whose names start with ``_`` are kept.
     """
     r = requests.select(
         "request_id",
@@ -60,19 +63,16 @@ def finder_matches(requests: DataFrame, recs: DataFrame) -> DataFrame:
         F.col("neighbourhood").alias("r_neighbourhood"),
         normalize_area_name("neighbourhood").alias("r_norm_neighbourhood"),
         F.col("sort_by").alias("r_sort_by"),
-        F.col("result_index").alias("r_result_index"),
+        *(c for c in requests.columns if c.startswith("_")),
     )
-    cond = (
-        (recs["city_name"] == r["r_city"])
-        & (recs["season"] == r["r_season"])
-        & (recs["accommodates"] == r["r_guests"])
-        & (recs["minimum_nights"] <= r["r_nights"])
-        & (recs["maximum_nights"] >= r["r_nights"])
-        & _optional(r["r_room_type"], recs["room_type"] == r["r_room_type"])
-        & _optional(r["r_price_range"], recs["price_range"] == r["r_price_range"])
-        & _optional(r["r_neighbourhood"], recs["neighbourhood"] == r["r_norm_neighbourhood"])
+    condition = (
+        F.col("r_nights").between(F.col("minimum_nights"), F.col("maximum_nights"))
+        & _optional(F.col("r_room_type"), F.col("room_type") == F.col("r_room_type"))
+        & _optional(F.col("r_price_range"), F.col("price_range") == F.col("r_price_range"))
+        & _optional(F.col("r_neighbourhood"), F.col("neighbourhood") == F.col("r_norm_neighbourhood"))
     )
-    return r.join(recs, cond, "inner")
+    keys = [("r_city", "city_name"), ("r_season", "season"), ("r_guests", "accommodates")]
+    return heavy_key_join(r, recs, keys, ("request_id", "id"), condition, rows_per_task=rows_per_task)
 
 
 def rank_key(sort_by: Column) -> Column:
@@ -84,18 +84,15 @@ def rank_key(sort_by: Column) -> Column:
     )
 
 
-# Columns of a finder match kept for ranking, quoting and the result page.
+# Columns of a finder match kept for ranking and quoting.
 MATCH_COLUMNS = (
     "request_id",
     "id",
     "season",
-    "name",
-    "listing_url",
     "price_float",
     "review_scores_rating",
     "r_nights",
     "r_sort_by",
-    "r_result_index",
 )
 
 
@@ -119,8 +116,7 @@ def quote(df: DataFrame, nights: str = "r_nights", fee: float = SERVICE_FEE) ->
 
 
 def search_listings(requests: DataFrame, recs: DataFrame) -> DataFrame:
-    """Ranked, quoted matches of every distinct request (internal columns
-    kept for the result page)."""
+    """Ranked, quoted matches of every distinct request."""
     return quote(rank_matches(finder_matches(dedupe_requests(requests), recs)))
 
 
@@ -138,28 +134,30 @@ SEARCH_LISTINGS_COLUMNS = (
 )
 
 
-def search_result_page(ranked: DataFrame) -> DataFrame:
-    """The one result each request views: its ``result_index`` clamped to
-    the available results."""
-    position = F.least(
-        F.greatest(F.col("r_result_index"), F.lit(0)), F.col("n_results") - 1
-    ).cast("int")
-    return ranked.where(F.col("rank") == position + 1).select(
-        "request_id",
-        position.alias("position"),
-        F.col("n_results").cast("long").alias("n_results"),
-        "id",
-        "name",
-        "listing_url",
-        "price_float",
-        "total_price",
+def search_result_page(requests: DataFrame, recs: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame:
+    """The one result each distinct request views: its ``result_index`` clamped to the available results.
+
+    Matches are only counted until few are left to sort; names and addresses
+    are looked up for the chosen ones alone.
+    """
+    narrow = recs.drop("name", "listing_url")
+
+    def matches_of(table: DataFrame) -> DataFrame:
+        return finder_matches(table, narrow).withColumn("_key", rank_key(F.col("r_sort_by")))
+
+    wanted = dedupe_requests(requests).withColumn("_position", F.col("result_index"))
+    found = quote(rows_at(wanted, matches_of, position="_position", sorted_rows=sorted_rows))
+    chosen = found.select("request_id", F.col("_position").alias("position"), F.col("_n_results").alias("n_results"), "id", "season", "total_price")
+    shown = recs.select("id", "season", "name", "listing_url", "price_float")
+    return chosen.join(shown, ["id", "season"]).select(
+        "request_id", "position", "n_results", "id", "name", "listing_url", "price_float", "total_price"
     )
 
 
 # --------------------------------------------------------------- price map
 
 
-def map_matches(requests: DataFrame, agg: DataFrame) -> DataFrame:
+def map_matches(requests: DataFrame, agg: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every (map request, listing) pair that satisfies the request, with
     the stay total (no fee) rounded half to even to cents."""
     r = requests.select(
@@ -172,15 +170,13 @@ def map_matches(requests: DataFrame, agg: DataFrame) -> DataFrame:
         F.col("neighbourhood").alias("r_neighbourhood"),
         F.col("zoom").alias("r_zoom"),
     )
-    cond = (
-        (agg["city_name"] == r["r_city"])
-        & (agg["accommodates"] == r["r_guests"])
-        & (agg["minimum_nights"] <= r["r_nights"])
-        & (agg["maximum_nights"] >= r["r_nights"])
-        & _optional(r["r_room_type"], agg["room_type"] == r["r_room_type"])
-        & _optional(r["r_neighbourhood"], agg["neighbourhood"] == r["r_norm_neighbourhood"])
+    condition = (
+        F.col("r_nights").between(F.col("minimum_nights"), F.col("maximum_nights"))
+        & _optional(F.col("r_room_type"), F.col("room_type") == F.col("r_room_type"))
+        & _optional(F.col("r_neighbourhood"), F.col("neighbourhood") == F.col("r_norm_neighbourhood"))
     )
-    j = r.join(agg, cond, "inner")
+    keys = [("r_city", "city_name"), ("r_guests", "accommodates")]
+    j = heavy_key_join(r, agg, keys, ("request_id", "id"), condition, rows_per_task=rows_per_task)
     return j.withColumn(
         "stay_total", round_half_even(F.col("price_float") * F.col("r_nights"), 2)
     )

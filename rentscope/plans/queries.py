@@ -245,8 +245,7 @@ def search_listings(spark: SparkSession, root: str) -> DataFrame:
 def search_result_page(spark: SparkSession, root: str) -> DataFrame:
     """The result each finder request is viewing."""
     lay = Layers.open(spark, root)
-    ranked = search.search_listings(lay.table("search_requests"), lay.recommendations)
-    return search.search_result_page(ranked)
+    return search.search_result_page(lay.table("search_requests"), lay.recommendations)
 
 
 def _map_matches(lay: Layers) -> DataFrame:

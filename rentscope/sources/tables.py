@@ -9,6 +9,7 @@ appending.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,24 @@ def write_table(
     writer.parquet(path)
 
 
+def write_bucketed(
+    df: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str], buckets: int, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``df`` at ``path`` in ``buckets`` by the hash of ``keys`` and return the stored table.
+
+    Two tables with as many buckets join on the same keys without a shuffle.
+    The session knows the buckets from its catalog; a plain read of ``path``
+    finds the same rows.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    out = df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*sort_by)
+    if partition_by:
+        out = out.partitionBy(*partition_by)
+    out.mode(mode).option("path", path).saveAsTable(name)
+    return spark.table(name).select(*df.columns)
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

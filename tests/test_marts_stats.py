@@ -92,12 +92,13 @@ def test_search_filters_and_ranking(spark):
         "request_id long, city string, season string, guests int, nights int, sort_by string, "
         "room_type string, neighbourhood string, price_range string, result_index int",
     )
-    ranked = search.search_listings(reqs, recs.withColumn("name", F.lit("n")).withColumn("listing_url", F.lit("u")))
+    recs = recs.withColumns({"name": F.lit("n"), "listing_url": F.lit("u")})
+    ranked = search.search_listings(reqs, recs)
     got = sorted((r["request_id"], r["rank"], r["id"], r["n_results"]) for r in ranked.collect())
     assert got == [(10, 1, 2, 3), (10, 2, 1, 3), (10, 3, 5, 3), (11, 1, 1, 2), (11, 2, 2, 2), (12, 1, 5, 1)]
     q = {r["request_id"]: r for r in ranked.collect() if r["id"] == 1}
     assert (q[10]["base_price"], q[10]["service_fee"], q[10]["total_price"]) == (150.0, 22.5, 172.5)
-    page = {r["request_id"]: (r["position"], r["id"]) for r in search.search_result_page(ranked).collect()}
+    page = {r["request_id"]: (r["position"], r["id"]) for r in search.search_result_page(reqs, recs).collect()}
     assert page == {10: (2, 5), 11: (0, 1), 12: (0, 5)}
 
 
