@@ -47,18 +47,20 @@ def heavy_key_join(
     condition: Column | None = None,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` where each pair of ``keys`` is equal and ``condition`` holds.
 
     ``spread`` names a column of each side whose values tell the rows of a key
     apart.  ``how`` is ``inner`` or ``left``; a left join never cuts the right
     side, of which a key should have few rows then.  Column names of the two
-    sides must differ.  Null keys match nothing.
+    sides must differ.  Null keys match nothing.  ``counted`` may be a cheaper
+    table with the keys of ``left``, to find the heavy ones in.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unknown kind of join: {how}")
     columns = [*left.columns, *right.columns]
-    heavy = stored(heavy_keys(left, right, keys, rows_per_task, split_right=how == "inner"), "heavy_keys")
+    heavy = stored(heavy_keys(left if counted is None else counted, right, keys, rows_per_task, split_right=how == "inner"), "heavy_keys")
     same = [F.col(a) == F.col(b) for a, b in keys]
     if not heavy.isEmpty():
 

@@ -9,6 +9,8 @@ gathered into one window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +121,23 @@ def with_labels(fact: DataFrame, silver: Silver, labels=("neighbourhood", "city_
     return out
 
 
+def with_host_activity(fact: DataFrame, silver: Silver, columns: Sequence[str]) -> DataFrame:
+    """Add the host's attributes at the time of each fact row.
+
+    Both stored tables are bucketed by host and listing, so this join needs no
+    shuffle.  The period is compared by range, which keeps it out of the keys.
+    """
+    activity = silver.host_activity.select(
+        F.col("host_id").alias("ha_host_id"), F.col("date_id").alias("ha_date_id"), "listing_id", *columns
+    )
+    same = (
+        (fact["host_id"] == activity["ha_host_id"])
+        & (fact["id"] == activity["listing_id"])
+        & fact["date_id"].between(activity["ha_date_id"], activity["ha_date_id"])
+    )
+    return fact.join(activity, same, "left").drop("ha_host_id", "ha_date_id", "listing_id")
+
+
 def pivot_availability(calendar: DataFrame) -> DataFrame:
     """Mean unavailable (available = 0) and available (= 1) day counts per
     (id, season); rows with null availability are ignored and repeats are
@@ -180,22 +199,9 @@ def earnings_summary(silver: Silver) -> DataFrame:
     Rows whose raw identity flag is missing are left out; day counts are the
     pivot means truncated toward zero, 0 when missing.
     """
-    f = with_labels(silver.listings, silver)
-    ha = silver.host_activity.select(
-        F.col("host_id").alias("ha_host_id"),
-        F.col("date_id").alias("ha_date_id"),
-        "listing_id",
-        "host_is_superhost",
-        "host_identity_verified",
-        "host_response_time",
-    )
-    j = f.join(
-        ha,
-        f["host_id"].eqNullSafe(ha["ha_host_id"])
-        & (f["date_id"] == ha["ha_date_id"])
-        & (f["id"] == ha["listing_id"]),
-        "left",
-    ).where(F.col("host_identity_verified").isNotNull())
+    flags = ("host_is_superhost", "host_identity_verified", "host_response_time")
+    active = with_host_activity(silver.listings, silver, flags).where(F.col("host_identity_verified").isNotNull())
+    j = with_labels(active, silver)
     pv = pivot_availability(silver.calendar).select(
         F.col("id").alias("pv_id"), F.col("season").alias("pv_season"), "unavailable_days", "available_days"
     )
@@ -213,30 +219,18 @@ def recommendations(silver: Silver) -> DataFrame:
     """Listing x season finder rows with host text, the listing's oldest
     picture on every row, amenities backfilled from the oldest non-null map
     and the price band."""
+    active = with_host_activity(silver.listings, silver, ("host_about", "host_response_time", "host_picture_url"))
     hosts = silver.host_details.select(F.col("host_id").alias("hd_host_id"), "host_name")
     # One host may own a large share of the listings.
-    hosted = heavy_key_join(silver.listings, hosts, [("host_id", "hd_host_id")], ("id", "hd_host_id"), how="left")
+    hosted = heavy_key_join(
+        active, hosts, [("host_id", "hd_host_id")], ("id", "hd_host_id"), how="left", counted=silver.listings
+    )
     f = with_labels(hosted, silver, labels=("neighbourhood", "city_name", "room_type"))
     firsts = silver.listings.groupBy(F.col("id").alias("first_id")).agg(
         oldest_non_null("picture_url").alias("first_picture_url"),
         oldest_non_null("categorized_amenities").alias("first_amenities"),
     )
-    ha = silver.host_activity.select(
-        F.col("host_id").alias("ha_host_id"),
-        F.col("date_id").alias("ha_date_id"),
-        "listing_id",
-        "host_about",
-        "host_response_time",
-        "host_picture_url",
-    )
-    j = f.join(
-        ha,
-        f["host_id"].eqNullSafe(ha["ha_host_id"])
-        & (f["date_id"] == ha["ha_date_id"])
-        & (f["id"] == ha["listing_id"]),
-        "left",
-    )
-    j = j.join(firsts, j["id"] == firsts["first_id"], "left")
+    j = f.join(firsts, f["id"] == firsts["first_id"], "left")
     derived = {
         "picture_url": F.col("first_picture_url"),
         "categorized_amenities": F.coalesce("categorized_amenities", "first_amenities"),

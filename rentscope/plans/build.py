@@ -18,7 +18,10 @@ from rentscope.operators import cleaning, marts, quality, star
 from rentscope.operators.star import Silver
 from rentscope.sources import read_table
 from rentscope.sources.workdir import new_run_dir, path_exists, stored
-from rentscope.sources.tables import layer_path, materialize_once, write_table
+from rentscope.sources.tables import layer_path, materialize_once, write_bucketed, write_table
+
+#: Rows in a bucket of a silver table, periods together.
+BUCKET_ROWS = 250_000
 
 REPLACED_TABLES = ("host_details", "host_activity")
 SILVER_TABLES = (
@@ -77,29 +80,33 @@ def export_bronze_once(spark: SparkSession, bronze_path: str, warehouse: str) ->
 # ------------------------------------------------------------------ silver
 
 
-def write_silver_table(name: str, df: DataFrame, warehouse: str, replace: bool = False) -> DataFrame:
+def write_silver_table(name: str, df: DataFrame, warehouse: str, buckets: int, replace: bool = False) -> DataFrame:
     """Write one silver table and return the stored one; with ``replace`` over a stored one.
 
-    The fact is range-partitioned by (period, host, listing) so files are
-    balanced even for a host with many listings, written one folder per
-    period, and sorted by host and listing inside each file.  Host activity
-    is clustered the same way by host, period and listing.
+    The fact is written one folder per period and sorted by host and listing
+    inside each file, host activity by host, period and listing.  Both are
+    bucketed by host and listing: so they join without a shuffle, and even a
+    host with many listings is spread over all buckets.
     """
     path = layer_path(warehouse, "silver", name)
     mode = "overwrite" if replace or name in REPLACED_TABLES else "errorifexists"
     if name == "listings":
-        out = df.repartitionByRange("date_id", "host_id", "id").sortWithinPartitions("date_id", "host_id", "id")
-        out.write.mode(mode).partitionBy("date_id").parquet(path)
-        return df.sparkSession.read.parquet(path).select(*star.FACT_COLUMNS)
+        return write_bucketed(df, path, ["host_id", "id"], ["host_id", "id"], buckets, mode, partition_by=["date_id"])
     if name == "host_activity":
-        df = df.repartitionByRange("host_id", "date_id", "listing_id").sortWithinPartitions("host_id", "date_id", "listing_id")
+        return write_bucketed(df, path, ["host_id", "listing_id"], ["host_id", "date_id", "listing_id"], buckets, mode)
     write_table(df, path, mode)
     return df.sparkSession.read.parquet(path)
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Buckets for tables with about as many rows as ``rows``."""
+    return 1 + rows.count() // BUCKET_ROWS
+
+
 def write_silver(silver: Silver, warehouse: str, replace: bool = False) -> Silver:
     """Write the nine silver tables and return the stored ones."""
-    return Silver(**{name: write_silver_table(name, df, warehouse, replace) for name, df in silver.tables().items()})
+    buckets = bucket_count(silver.listings)
+    return Silver(**{name: write_silver_table(name, df, warehouse, buckets, replace) for name, df in silver.tables().items()})
 
 
 def read_silver(spark: SparkSession, paths: dict[str, str]) -> Silver:
@@ -148,8 +155,9 @@ def store_silver(clean: DataFrame, calendar_counts: DataFrame, boundaries: DataF
     Rows the fact rejects and boundary rows dropped for a repeated name are
     kept beside them for inspection.
     """
+    buckets = bucket_count(clean)
     silver, dropped_areas = star.build_silver_tables(
-        clean, calendar_counts, boundaries, lambda name, df: write_silver_table(name, df, warehouse)
+        clean, calendar_counts, boundaries, lambda name, df: write_silver_table(name, df, warehouse, buckets)
     )
     rejects = star.unmatched_neighbourhood_rows(
         clean, {n: silver.tables()[n] for n in ("city", "property_types", "room_types")}, silver.neighbourhoods

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.operators import ml, search
+from rentscope.operators import marts, ml, search
 from rentscope.plans import build
 from rentscope.plans import queries as q
 from rentscope.plans.layers import Layers
@@ -124,3 +124,18 @@ def test_hotspot_layer_has_every_area_and_sampled_points(spark, sf001):
     areas = layer.where("layer = 'area'")
     assert areas.where(F.col("geojson").isNull() | F.col("colour").isNull()).count() == 0
     assert areas.where((F.col("price").isNull()) != (F.col("label") == "No data")).count() == 0
+
+
+def test_fact_joins_host_activity_without_a_shuffle(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(build, "BUCKET_ROWS", 100)
+    lay = Layers.open(spark, sf0001)
+    silver = build.write_silver(lay.silver, tempfile.mkdtemp(prefix="wh-"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = marts.with_host_activity(silver.listings, silver, ["host_about"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == lay.silver.listings.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
