@@ -170,6 +170,19 @@ def geojson_to_boundaries(features: DataFrame, col: str = "feature") -> DataFram
     )
 
 
+def export_geojson(neighbourhoods: DataFrame, path: str) -> DataFrame:
+    """Write the Feature texts to ``path`` and check that they read back to
+    the same boundary table; returns the stored features."""
+    boundaries_to_geojson(neighbourhoods).write.mode("errorifexists").parquet(path)
+    features = neighbourhoods.sparkSession.read.parquet(path)
+    columns = ["neighbourhood_id", "neighbourhood", "neighbourhood_group", "city_id", "geometry"]
+    lost = neighbourhoods.select(*columns).exceptAll(geojson_to_boundaries(features).select(*columns))
+    wrong = [r["neighbourhood_id"] for r in lost.select("neighbourhood_id").take(5)]
+    if wrong:
+        raise ValueError(f"features do not read back to the same boundaries: {wrong}")
+    return features
+
+
 # ---------------------------------------------------------- simplification
 
 

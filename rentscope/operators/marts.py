@@ -100,9 +100,12 @@ RECOMMENDATIONS_COLUMNS = (
 )
 
 
-def oldest_non_null(c: str, order: str = "date_id") -> Column:
-    """Value of ``c`` at the smallest ``order`` among rows where it is set."""
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+def non_null_value(c: str, pick: str = "oldest", order: str = "date_id") -> Column:
+    """Value of ``c`` at the smallest (``oldest``) or greatest (``newest``) ``order`` among rows where it is set."""
+    if pick not in ("oldest", "newest"):
+        raise ValueError(f"unknown pick: {pick}")
+    choose = F.min_by if pick == "oldest" else F.max_by
+    return choose(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
 def with_labels(fact: DataFrame, silver: Silver, labels=("neighbourhood", "city_name", "property_type", "room_type")) -> DataFrame:
@@ -168,9 +171,9 @@ def seasonal_price_map(seasons=SEASON_ORDER) -> Column:
     return F.when(F.size(arr) > 0, F.map_from_entries(arr))
 
 
-def listings_aggregated(silver: Silver) -> DataFrame:
-    """One row per listing: oldest non-null labels, means of the measures
-    (six rounded half to even), and the season -> price map."""
+def listings_aggregated(silver: Silver, pick: str = "oldest") -> DataFrame:
+    """One row per listing: oldest (or newest) non-null labels, means of the
+    measures (six rounded half to even), and the season -> price map."""
     f = with_labels(silver.listings, silver)
     picks = [
         "picture_url",
@@ -185,7 +188,7 @@ def listings_aggregated(silver: Silver) -> DataFrame:
     rounded = ["accommodates", "bedrooms", "bathrooms", "minimum_nights", "maximum_nights", "review_missing"]
     plain = ["latitude", "longitude", "review_scores_rating", "price_float"]
     agg = f.groupBy("id").agg(
-        *[oldest_non_null(c).alias(c) for c in picks],
+        *[non_null_value(c, pick).alias(c) for c in picks],
         *[round_to_int(F.avg(c)).alias(c) for c in rounded],
         *[F.avg(c).alias(c) for c in plain],
         seasonal_price_map().alias("seasonal_prices"),
@@ -215,10 +218,10 @@ def earnings_summary(silver: Silver) -> DataFrame:
     return j.select(*[encoded[c].alias(c) if c in encoded else F.col(c) for c in EARNINGS_SUMMARY_COLUMNS])
 
 
-def recommendations(silver: Silver) -> DataFrame:
+def recommendations(silver: Silver, pick: str = "oldest") -> DataFrame:
     """Listing x season finder rows with host text, the listing's oldest
     picture on every row, amenities backfilled from the oldest non-null map
-    and the price band."""
+    and the price band.  ``pick`` may be ``newest`` instead."""
     active = with_host_activity(silver.listings, silver, ("host_about", "host_response_time", "host_picture_url"))
     hosts = silver.host_details.select(F.col("host_id").alias("hd_host_id"), "host_name")
     # One host may own a large share of the listings.
@@ -227,8 +230,8 @@ def recommendations(silver: Silver) -> DataFrame:
     )
     f = with_labels(hosted, silver, labels=("neighbourhood", "city_name", "room_type"))
     firsts = silver.listings.groupBy(F.col("id").alias("first_id")).agg(
-        oldest_non_null("picture_url").alias("first_picture_url"),
-        oldest_non_null("categorized_amenities").alias("first_amenities"),
+        non_null_value("picture_url", pick).alias("first_picture_url"),
+        non_null_value("categorized_amenities", pick).alias("first_amenities"),
     )
     j = f.join(firsts, f["id"] == firsts["first_id"], "left")
     derived = {

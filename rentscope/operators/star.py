@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,62 +152,52 @@ def build_host_activity(clean_dated: DataFrame) -> DataFrame:
     return clean_dated.withColumnRenamed("id", "listing_id").select(*HOST_ACTIVITY_COLUMNS)
 
 
-def build_neighbourhoods(boundaries: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+def build_neighbourhoods(
+    boundaries: DataFrame, city: DataFrame, names_per_city: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The neighbourhood dimension and the boundary rows it drops.
 
     Names are normalised with the listing rule; per normalised name only the
-    row with the smallest ``src_order`` stays, whatever its city.  Ids are
+    row with the smallest ``src_order`` stays, whatever its city.  With
+    ``names_per_city`` areas of one name in several cities all stay.  Ids are
     0-based positions in ``src_order``; ``city_id`` is the id of the city
     label equal to the boundary's city.  Returns (neighbourhoods with
     ``is_multi``, dropped rows).
     """
-    loaded = load_boundaries(boundaries).withColumn(
-        "norm", normalize_area_name("neighbourhood")
-    )
-    first = loaded.groupBy("norm").agg(
+    loaded = load_boundaries(boundaries).withColumn("norm", normalize_area_name("neighbourhood"))
+    same = ["norm", "city"] if names_per_city else ["norm"]
+    first = loaded.groupBy(*(F.col(c).alias(f"f_{c}") for c in same)).agg(
         F.min_by(F.struct("src_order", "city"), F.col("src_order")).alias("k")
-    ).select(
-        F.col("norm").alias("f_norm"),
-        F.col("k.src_order").alias("f_src_order"),
-        F.col("k.city").alias("f_city"),
-    )
-    kept = loaded.join(
-        first,
-        F.col("norm").eqNullSafe(F.col("f_norm")) & (F.col("src_order") == F.col("f_src_order")),
-        "left_semi",
     )
-    order = Window.orderBy("src_order")
-    c = city
-    numbered = kept.select(
-        (F.row_number().over(order) - 1).cast("int").alias("neighbourhood_id"),
-        F.col("norm").alias("neighbourhood"),
-        "neighbourhood_group",
-        F.col("polygons").alias("geometry"),
-        "city",
-        "is_multi",
-        "src_order",
-    )
-    with_city = numbered.join(c, F.col("city") == F.col("city_name"), "left").select(
-        "neighbourhood_id",
-        "neighbourhood",
-        "neighbourhood_group",
-        "geometry",
-        F.col("city_id").cast("int").alias("city_id"),
-        "is_multi",
-        "src_order",
+    # Numbered without the shapes, which stay out of the one task that numbers.
+    numbered = first.select(
+        *(f"f_{c}" for c in same),
+        F.col("k.src_order").alias("kept_src_order"),
+        F.col("k.city").alias("kept_city"),
+        (F.row_number().over(Window.orderBy("k.src_order")) - 1).cast("int").alias("neighbourhood_id"),
     )
-    dropped = (
-        loaded.join(first, F.col("norm").eqNullSafe(F.col("f_norm")), "inner")
-        .where(F.col("src_order") != F.col("f_src_order"))
+    matched = loaded.join(numbered, reduce(and_, [F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in same]))
+    with_city = (
+        matched.where(F.col("src_order") == F.col("kept_src_order"))
+        .join(city, F.col("city") == F.col("city_name"), "left")
         .select(
-            "src_order",
+            "neighbourhood_id",
             F.col("norm").alias("neighbourhood"),
-            "city",
-            F.col("f_src_order").alias("kept_src_order"),
-            F.col("f_city").alias("kept_city"),
-            (F.col("city") == F.col("f_city")).alias("same_city"),
+            "neighbourhood_group",
+            F.col("polygons").alias("geometry"),
+            F.col("city_id").cast("int").alias("city_id"),
+            "is_multi",
+            "src_order",
         )
     )
+    dropped = matched.where(F.col("src_order") != F.col("kept_src_order")).select(
+        "src_order",
+        F.col("norm").alias("neighbourhood"),
+        "city",
+        "kept_src_order",
+        "kept_city",
+        (F.col("city") == F.col("kept_city")).alias("same_city"),
+    )
     return with_city, dropped
 
 
@@ -304,16 +296,18 @@ def build_silver_tables(
     calendar_counts: DataFrame,
     boundaries: DataFrame,
     keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table,
+    names_per_city: bool = False,
 ) -> tuple[Silver, DataFrame]:
     """All silver tables from cleaned listings, calendar counts and boundary
     rows, plus the dropped same-name boundary rows.
 
     ``keep(name, table)`` may store each table as soon as it is defined; later
-    tables then build on what it returns.
+    tables then build on what it returns.  ``names_per_city`` is explained at
+    :func:`build_neighbourhoods`.
     """
     dims = {name: keep(name, d) for name, d in label_dimensions(clean).items()}
     dates = keep("dates", period_dimension(clean))
-    nbh, dropped = build_neighbourhoods(boundaries, dims["city"])
+    nbh, dropped = build_neighbourhoods(boundaries, dims["city"], names_per_city)
     neighbourhoods = keep("neighbourhoods", neighbourhood_table(nbh))
     dated = with_date_id(clean, dates)
     silver = Silver(

@@ -25,6 +25,7 @@ from rentscope.operators import (
     quality,
     scenarios,
     search,
+    shared_borders,
     star,
     stats,
 )
@@ -297,8 +298,8 @@ def neighbourhoods_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boundaries_geojson(spark: SparkSession, root: str) -> DataFrame:
-    """Each neighbourhood boundary as a GeoJSON Feature."""
-    return geo.boundaries_to_geojson(Layers.open(spark, root).neighbourhoods_full)
+    """Each neighbourhood boundary as a GeoJSON Feature, stored and read back."""
+    return geo.export_geojson(Layers.open(spark, root).neighbourhoods_full, new_run_dir(spark, "geojson"))
 
 
 def project_boundaries(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +320,11 @@ def simplify_boundaries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def area_shapes_by_zoom(spark: SparkSession, root: str) -> DataFrame:
+    """Boundary shapes simplified for every map zoom, neighbours fitting together."""
+    return shared_borders.area_shapes_by_zoom(geo.load_boundaries(Layers.open(spark, root).table("area_boundaries")))
+
+
 def area_price_layer(spark: SparkSession, root: str) -> DataFrame:
     """Every boundary with its mean listing price and colour class."""
     lay = Layers.open(spark, root)
