@@ -287,6 +287,35 @@ def price_fences(
     )
 
 
+def price_sketches(bronze: DataFrame, size: int = 4096) -> DataFrame:
+    """``(year, quarter, sketch)``: a mergeable quantile sketch of each quarter's prices.
+
+    Up to ``size`` prices are kept as they are; of more, ranks are off by a
+    tenth of a percent or so.
+    """
+    priced = priced_rows(bronze).select("year", "quarter", parse_price("price").alias("price_float"))
+    return priced.groupBy("year", "quarter").agg(F.kll_sketch_agg_double("price_float", F.lit(size)).alias("sketch"))
+
+
+def fence_history(sketches: DataFrame, k: float = 1.5) -> DataFrame:
+    """The price fences as they stood after each quarter, from the quarters' sketches alone.
+
+    A new quarter moves the fences for all rows; this shows by how much,
+    without reading earlier prices again.
+    """
+    later = sketches.select(F.col("year").cast("int").alias("year"), "quarter")
+    earlier = sketches.select(F.struct(F.col("year").cast("int").alias("year"), "quarter").alias("at"), "sketch")
+    merged = (
+        later.join(earlier, F.col("at") <= F.struct("year", "quarter"))  # one row per quarter on either side
+        .groupBy("year", "quarter")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    )
+    q1, median, q3 = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for share in (0.25, 0.5, 0.75))
+    quartiles = merged.select("year", "quarter", F.kll_sketch_get_n_double("sketch").alias("n_prices"), q1.alias("q1"), median.alias("median"), q3.alias("q3"))
+    width = F.lit(k) * (F.col("q3") - F.col("q1"))
+    return quartiles.withColumns({"lower_fence": F.col("q1") - width, "upper_fence": F.col("q3") + width})
+
+
 def replace_outliers(
     df: DataFrame, fences: DataFrame, col: str = "price_float", out: str = "price_float_out"
 ) -> DataFrame:

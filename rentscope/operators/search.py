@@ -9,6 +9,7 @@ that are null or 'All' are skipped.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from rentscope.functions import (
 )
 from rentscope.operators.heavy_keys import ROWS_PER_TASK, heavy_key_join
 from rentscope.operators.ranking import SORTED_ROWS, rank_within, rows_at
+from rentscope.sources.workdir import stored
 
 SERVICE_FEE = 0.15
 MAP_SAMPLE_SEED = 17
@@ -154,6 +156,51 @@ def search_result_page(requests: DataFrame, recs: DataFrame, sorted_rows: int =
     )
 
 
+def rescue_searches(requests: DataFrame, recs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """For each request without a match, each single filter whose removal brings matches.
+
+    Every filter but the city can be dropped.  ``n_listings`` are the distinct
+    listings that match then, ``min_price`` is their lowest price.
+    """
+    one = dedupe_requests(requests)
+    found = finder_matches(one, recs, rows_per_task).select("request_id").distinct()
+    lost = one.join(found, "request_id", "left_anti").select(
+        "request_id",
+        F.col("city").alias("r_city"),
+        *(F.col(c).alias(f"r_{c}") for c in ("season", "guests", "nights", "room_type", "price_range", "neighbourhood")),
+        normalize_area_name("neighbourhood").alias("r_norm_neighbourhood"),
+    )
+    fits = {
+        "season": F.col("season") == F.col("r_season"),
+        "guests": F.col("accommodates") == F.col("r_guests"),
+        "nights": F.col("r_nights").between(F.col("minimum_nights"), F.col("maximum_nights")),
+        "room_type": _optional(F.col("r_room_type"), F.col("room_type") == F.col("r_room_type")),
+        "price_range": _optional(F.col("r_price_range"), F.col("price_range") == F.col("r_price_range")),
+        "neighbourhood": _optional(F.col("r_neighbourhood"), F.col("neighbourhood") == F.col("r_norm_neighbourhood")),
+    }
+    # A row helps if it fails exactly one filter; that filter is the one to drop.
+    failed = F.filter(F.array(*(F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in fits.items())), lambda f: f.isNotNull())
+    narrow = recs.select(
+        "id", "city_name", "season", "accommodates", "minimum_nights", "maximum_nights", "room_type", "price_range", "neighbourhood", "price_float"
+    )
+    # Filters that stay and ask for one value are join keys.
+    keys = {"season": ("r_season", "season"), "guests": ("r_guests", "accommodates")}
+    helping = [
+        heavy_key_join(
+            lost,
+            narrow,
+            [("r_city", "city_name"), *(pair for name, pair in keys.items() if name not in dropped)],
+            ("request_id", "id"),
+            (F.size(failed) == 1) & failed[0].isin(*dropped),
+            rows_per_task=rows_per_task,
+        )
+        for dropped in (["season"], ["guests"], [name for name in fits if name not in keys])
+    ]
+    near = reduce(DataFrame.unionByName, helping)
+    per_listing = near.groupBy("request_id", failed[0].alias("dropped_filter"), "id").agg(F.min("price_float").alias("min_price"))
+    return per_listing.groupBy("request_id", "dropped_filter").agg(F.count(F.lit(1)).alias("n_listings"), F.min("min_price").alias("min_price"))
+
+
 # --------------------------------------------------------------- price map
 
 
@@ -280,6 +327,46 @@ def cluster_points(matches: DataFrame, cell_px: int = CLUSTER_CELL_PX, no_cluste
     return grouped.unionByName(single)
 
 
+def point_pyramid(listings: DataFrame, zooms: range = range(10, NO_CLUSTER_ZOOM), cell_px: int = CLUSTER_CELL_PX) -> DataFrame:
+    """Whole cities grouped into the map's cells at every zoom, ready to be shown before any search.
+
+    Listings are counted once, at the finest zoom.  A cell there lies in one
+    cell of the zoom above, half as fine, so each zoom is summed up from the
+    next: the listings themselves are not touched again.
+    """
+    px, py = pixel_xy(F.col("latitude"), F.col("longitude"), F.lit(zooms[-1]))
+    sums = {"n_points": F.sum, "latitudes": F.sum, "longitudes": F.sum, "min_price": F.min, "max_price": F.max}
+    cells = listings.select(
+        "city_name",
+        F.floor(px / cell_px).alias("cell_x"),
+        F.floor(py / cell_px).alias("cell_y"),
+        F.lit(1).cast("long").alias("n_points"),
+        F.col("latitude").alias("latitudes"),
+        F.col("longitude").alias("longitudes"),
+        F.col("price_float").alias("min_price"),
+        F.col("price_float").alias("max_price"),
+    ).where(F.col("cell_x").isNotNull() & F.col("cell_y").isNotNull())
+
+    def summed(table: DataFrame) -> DataFrame:
+        return table.groupBy("city_name", "cell_x", "cell_y").agg(*(f(c).alias(c) for c, f in sums.items()))
+
+    levels = [stored(summed(cells), "finest_cells")]
+    for _ in zooms[1:]:
+        levels.append(summed(levels[-1].withColumns({c: F.floor(F.col(c) / 2) for c in ("cell_x", "cell_y")})))
+    out = [level.withColumn("zoom", F.lit(zoom)) for level, zoom in zip(levels, reversed(zooms))]
+    return reduce(DataFrame.unionByName, out).select(
+        "city_name",
+        "zoom",
+        "cell_x",
+        "cell_y",
+        "n_points",
+        (F.col("latitudes") / F.col("n_points")).alias("latitude"),
+        (F.col("longitudes") / F.col("n_points")).alias("longitude"),
+        "min_price",
+        "max_price",
+    )
+
+
 # ----------------------------------------------------------------- options
 
 
@@ -438,6 +525,27 @@ FROM (
 WHERE rank = position + 1"""
 )
 
+RESCUE_SEARCHES_SQL = _search_sql(
+    """SELECT request_id, dropped_filter, count(DISTINCT id) AS n_listings, min(price_float) AS min_price
+FROM rescued, (VALUES ('season'), ('guests'), ('nights'), ('room_type'), ('price_range'), ('neighbourhood')) f(dropped_filter)
+WHERE (season OR dropped_filter = 'season') AND (guests OR dropped_filter = 'guests') AND (nights OR dropped_filter = 'nights')
+  AND (room_type OR dropped_filter = 'room_type') AND (price_range OR dropped_filter = 'price_range')
+  AND (neighbourhood OR dropped_filter = 'neighbourhood')
+  AND request_id NOT IN (SELECT request_id FROM rescued
+    WHERE season AND guests AND nights AND room_type AND price_range AND neighbourhood)
+GROUP BY request_id, dropped_filter""",
+    f"""rescued AS (
+  SELECT q.request_id, r.id, r.price_float, r.season = q.season AS season, r.accommodates = q.guests AS guests,
+    q.nights BETWEEN r.minimum_nights AND r.maximum_nights AS nights,
+    q.room_type IS NULL OR q.room_type = 'All' OR coalesce(r.room_type = q.room_type, false) AS room_type,
+    q.price_range IS NULL OR q.price_range = 'All' OR r.price_range = q.price_range AS price_range,
+    q.neighbourhood IS NULL OR q.neighbourhood = 'All'
+      OR coalesce(r.neighbourhood = {_SQL_NORM.format("q.neighbourhood")}, false) AS neighbourhood
+  FROM (SELECT * FROM search_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1) q
+  JOIN recommendations r ON r.city_name = q.city
+)""",
+)
+
 SEARCH_OPTIONS_SQL = _search_sql(
     """SELECT 'city' AS kind, CAST(row_number() OVER (ORDER BY city_name) - 1 AS INTEGER) AS position,
   city_name AS value FROM city WHERE city_name IS NOT NULL

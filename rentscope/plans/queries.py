@@ -68,6 +68,11 @@ def price_outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.outlier_fences(Layers.open(spark, root).bronze)
 
 
+def price_fence_history(spark: SparkSession, root: str) -> DataFrame:
+    """The price fences as they stood after each quarter."""
+    return cleaning.fence_history(cleaning.price_sketches(Layers.open(spark, root).bronze))
+
+
 def replace_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Prices outside the fences replaced by the median."""
     return cleaning.price_outlier_replacement(Layers.open(spark, root).bronze)
@@ -249,6 +254,17 @@ def search_result_page(spark: SparkSession, root: str) -> DataFrame:
     return search.search_result_page(lay.table("search_requests"), lay.recommendations)
 
 
+def rescue_searches(spark: SparkSession, root: str) -> DataFrame:
+    """For finder searches without results, the filters worth dropping."""
+    lay = Layers.open(spark, root)
+    return search.rescue_searches(lay.table("search_requests"), lay.recommendations)
+
+
+def city_map_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every city's listings grouped into map cells at every zoom."""
+    return search.point_pyramid(Layers.open(spark, root).listings_aggregated)
+
+
 def _map_matches(lay: Layers) -> DataFrame:
     return search.map_matches(lay.table("map_requests"), lay.listings_aggregated)
 

@@ -137,3 +137,15 @@ def test_clean_listings_on_odd_tables(spark, data_dir):
         (F.col("price_float") < fences["lower_fence"]) | (F.col("price_float") > fences["upper_fence"])
     ).count()
     assert out_of_range == 0
+
+
+def test_fences_after_each_quarter(spark):
+    """Made-up prices: each quarter's fences come from all prices so far."""
+    prices = {(23, "Q4"): [10, 20, 30, 40], (24, "Q1"): [50, 60, 70, 80], (24, "Q2"): [1000]}
+    rows = [(y, q, f"${p}.00") for (y, q), own in prices.items() for p in own] + [(24, "Q1", None)]
+    bronze = spark.createDataFrame(rows, "year int, quarter string, price string")
+    found = {(r["year"], r["quarter"]): r for r in cleaning.fence_history(cleaning.price_sketches(bronze)).collect()}
+    assert found.keys() == prices.keys()
+    assert tuple(found[23, "Q4"])[2:] == (4, 10.0, 20.0, 30.0, -20.0, 60.0)
+    assert tuple(found[24, "Q1"])[2:] == (8, 20.0, 40.0, 60.0, -40.0, 120.0)
+    assert found[24, "Q2"]["n_prices"] == 9

@@ -1,5 +1,7 @@
 """Per-listing picks, rounding, pivots and area statistics on made-up rows."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +131,21 @@ def test_cluster_points(spark):
     assert got == [(1, 2, 10.0, 20.0), (2, 1, 5.0, 5.0), (2, 1, 6.0, 6.0)]
 
 
+def test_every_zoom_of_the_pyramid_equals_direct_counting(spark):
+    """Made-up positions all over a city, one without coordinates."""
+    random = Random(8)
+    rows = [(n, "Madrid" if n % 3 else "Palma", 40 + random.random() / 5, -3.6 + random.random() / 5, float(n) if n % 5 else None) for n in range(500)]
+    listings = spark.createDataFrame([*rows, (999, "Palma", None, None, 1.0)], "id long, city_name string, latitude double, longitude double, price_float double")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in search.point_pyramid(listings, range(10, 16)).collect()}
+    cells = 0
+    for zoom in range(10, 16):
+        direct = search.cluster_points(listings.dropna(subset=["latitude"]).withColumns({"request_id": F.col("city_name"), "r_zoom": F.lit(zoom)}))
+        for city, x, y, *values in direct.collect():
+            assert found[city, zoom, x, y] == pytest.approx(tuple(values))
+            cells += 1
+    assert len(found) == cells
+
+
 def test_rank_within_matches_window_on_a_hot_group(spark):
     from pyspark.sql import Window
 

@@ -121,8 +121,9 @@ def test_hotspot_layer_has_every_area_and_sampled_points(spark, sf001):
     requests = kept.select("request_id").distinct().count()
     assert layer.where("layer = 'area'").count() == requests * n_areas
     assert layer.where("layer = 'point'").count() == kept.count()
-    areas = layer.where("layer = 'area'")
-    assert areas.where(F.col("geojson").isNull() | F.col("colour").isNull()).count() == 0
+    areas, shapes = layer.where("layer = 'area'"), layer.where("layer = 'shape'")
+    assert shapes.count() == n_areas and shapes.where("geojson is null or request_id is not null").count() == 0
+    assert areas.join(shapes, "element_id", "left_anti").count() == areas.where("colour is null").count() == 0
     assert areas.where((F.col("price").isNull()) != (F.col("label") == "No data")).count() == 0
 
 
