@@ -50,19 +50,62 @@ def area_amenities(clean: DataFrame, taxonomy: DataFrame, boundaries: DataFrame)
     )
 
 
+def with_monthly_earnings(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``occupancy`` and ``monthly`` earnings, exact to the cent; rows without the latter are left out.
+
+    ``rows`` has ``id``, ``season`` and ``price_float``, ``calendar`` is the silver calendar.
+    """
+    rows = rows.join(marts.pivot_availability(calendar), ["id", "season"], "left")
+    whole = [F.coalesce(F.col(c).cast("int"), F.lit(0)) for c in ("unavailable_days", "available_days")]
+    rows = rows.withColumn("occupancy", occupancy_rate(*whole))
+    rows = rows.withColumn("monthly", stats.monthly_earnings(F.col("price_float"), F.col("occupancy")).cast("decimal(20,2)"))
+    return rows.where("monthly is not null")
+
+
+def amenity_earnings(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What listings with each amenity charge and earn, beside their like without it.
+
+    Listings are alike if period, city, room type and capacity are equal.  Only
+    groups with listings on both sides count.  ``without_price`` and
+    ``without_monthly`` weigh each group's mean without the amenity by its
+    listings that have it, so both sides are the same mix of groups.
+
+    Groups are summed up once; those without an amenity are the group less
+    those with it.
+    """
+    columns = ("id", "season", "date", F.col("city").alias("city_name"), "room_type", "accommodates", "price_float", "categorized_amenities")
+    rows = with_monthly_earnings(clean.select(*columns).where("city_name is not null"), calendar)
+    like = ["date", "city_name", "room_type", "accommodates"]
+
+    def sums(end: str) -> list[Column]:
+        return [F.count(F.lit(1)).alias(f"n{end}"), F.sum("price_float").alias(f"price{end}"), F.sum("monthly").cast("double").alias(f"monthly{end}")]
+
+    items = rows.select(*like, "price_float", "monthly", F.explode("categorized_amenities").alias("category", "items")).select(
+        *like, "price_float", "monthly", "category", F.explode(F.array_distinct("items")).alias("amenity")
+    )
+    having = items.groupBy(*like, "category", "amenity").agg(*sums("_with"))
+    both = having.join(rows.groupBy(*like).agg(*sums("")), like).where("n > n_with")
+    weight = F.col("n_with") / (F.col("n") - F.col("n_with"))
+    total = F.sum("n_with")
+    means = both.groupBy("city_name", "amenity", "category").agg(
+        total.alias("n_rows"),
+        (F.sum("price_with") / total).alias("avg_price"),
+        (F.sum((F.col("price") - F.col("price_with")) * weight) / total).alias("without_price"),
+        (F.sum("monthly_with") / total).alias("avg_monthly"),
+        (F.sum((F.col("monthly") - F.col("monthly_with")) * weight) / total).alias("without_monthly"),
+    )
+    return means.select("city_name", "amenity", "category", "n_rows", "avg_price", "without_price", "avg_monthly", "without_monthly",
+                        F.try_divide("avg_monthly", "without_monthly").alias("earnings_ratio"))
+
+
 def best_host_areas(clean: DataFrame, calendar: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Areas of each city ranked by the mean monthly earnings of their listings.
 
     ``calendar`` is the silver calendar.  Rows without monthly earnings are
     left out.  Earnings are summed in cents, so that equal means tie exactly.
     """
-    days = marts.pivot_availability(calendar)
     rows = in_known_areas(clean.select("id", "season", F.col("city").alias("city_name"), "neighbourhood", "price_float"), boundaries)
-    rows = rows.join(days, ["id", "season"], "left")
-    whole = [F.coalesce(F.col(c).cast("int"), F.lit(0)) for c in ("unavailable_days", "available_days")]
-    rows = rows.withColumn("occupancy", occupancy_rate(*whole))
-    rows = rows.withColumn("monthly", stats.monthly_earnings(F.col("price_float"), F.col("occupancy")).cast("decimal(20,2)"))
-    rows = rows.where("monthly is not null")
+    rows = with_monthly_earnings(rows, calendar)
 
     seasons = rows.groupBy(*AREA, "season").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price_float").alias("price"),

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.sources.workdir import stored
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,6 +43,43 @@ def orphan_values(child: DataFrame, child_col: str, parent: DataFrame, parent_co
     return values.join(keys, values["value"] == keys["parent_value"], "left_anti")
 
 
+def profile_deliveries(snapshots: DataFrame) -> DataFrame:
+    """How each column of each city's quarterly delivery is filled, beside the quarter before.
+
+    One row per city, quarter and column: rows, rows with a value, distinct
+    values, and rows whose value that column didn't have in the city's previous
+    delivery (null without one).  Lost columns show as fewer filled rows,
+    recoded values as unseen ones.
+
+    Every value becomes a 128-bit hash and is counted before it is shuffled,
+    so neither long texts nor a value that all rows share weigh on a task.
+    """
+    delivery = ["city", "year", "quarter"]
+    quarters = snapshots.select("year", "quarter").distinct()
+    numbered = F.broadcast(quarters.withColumn("n_quarter", F.row_number().over(Window.orderBy("year", "quarter"))))  # one row per quarter
+
+    def value(name: str) -> Column:
+        column = F.col(f"`{name}`")
+        return F.when(column.isNotNull(), F.struct(F.xxhash64(column), F.xxhash64(F.lit(1), column)))
+
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in snapshots.columns)))
+    counted = snapshots.select(*delivery, each.alias("c")).groupBy(*delivery, "c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    placed = stored(counted.join(numbered, ["year", "quarter"]), "value_counts")
+
+    before = F.lag("n_quarter").over(Window.partitionBy("city", "column_name", "value").orderBy("n_quarter"))
+    unseen = F.when(F.col("value").isNotNull() & ~F.coalesce(before == F.col("n_quarter") - 1, F.lit(False)), F.col("n")).otherwise(0)
+    profile = placed.withColumn("unseen", unseen).groupBy(*delivery, "n_quarter", "column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+        F.sum("unseen").alias("unseen"),
+    )
+    last = F.lag("n_quarter").over(Window.partitionBy("city", "column_name").orderBy("n_quarter"))
+    return profile.withColumn("n_unseen", F.when(last == F.col("n_quarter") - 1, F.col("unseen"))).select(
+        "city", F.col("year").cast("int").alias("year"), "quarter", "column_name", "n_rows", "n_filled", "n_distinct", "n_unseen"
+    )
+
+
 # Foreign keys of the silver tables: (check name, child table, child column,
 # parent table, parent column).
 SILVER_FOREIGN_KEYS = (

@@ -511,6 +511,17 @@ def area_amenities(spark: SparkSession, root: str) -> DataFrame:
     return areas.area_amenities(lay.clean, lay.taxonomy, lay.table("area_boundaries"))
 
 
+def amenity_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """What listings with and without each amenity charge and earn among their like."""
+    lay = Layers.open(spark, root)
+    return areas.amenity_earnings(lay.clean, lay.silver.calendar)
+
+
+def profile_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """How each column of each city's quarterly delivery is filled."""
+    return quality.profile_deliveries(Layers.open(spark, root).snapshots)
+
+
 def best_host_areas(spark: SparkSession, root: str) -> DataFrame:
     """Neighbourhoods of each city ranked by what listings there earn."""
     lay = Layers.open(spark, root)
