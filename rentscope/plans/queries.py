@@ -470,6 +470,12 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The price at which each hypothetical listing should earn most per season."""
+    lay = Layers.open(spark, root)
+    return scenarios.suggest_prices(scenarios.expand_seasons(_scenarios(lay)), *_saved_models(lay))
+
+
 def estimate_earnings(spark: SparkSession, root: str) -> DataFrame:
     """Earnings range per request beside its area's benchmark."""
     lay = Layers.open(spark, root)

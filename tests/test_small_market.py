@@ -193,6 +193,12 @@ def test_models_chain_price_into_occupancy(spark, tmp_path):
     found = rows(scenarios.score(asked, *saved), "request_id", "predicted_price", "predicted_occupancy")
     assert found == [(0, 50.0, pytest.approx(0.5)), (1, 20.0, pytest.approx(0.2))]
 
+    # From 40 or so the second model expects half of the nights to be let, below that a fifth.
+    best = {r["request_id"]: r for r in scenarios.suggest_prices(asked, *saved).collect()}
+    assert best[0]["suggested_price"] == 75.0 and best[0]["expected_occupancy"] == pytest.approx(0.5)
+    assert best[0]["expected_monthly"] == pytest.approx(75 * 15 * 0.9) and best[0]["predicted_monthly"] == pytest.approx(50 * 15 * 0.9)
+    assert best[1]["suggested_price"] == 30.0 and best[1]["expected_monthly"] >= best[1]["predicted_monthly"]
+
 
 def test_training_profile(spark):
     price, occupancy = (spark.createDataFrame([(x,) for x in values], "label double") for values in ((10.0, 30.0), (0.0, 0.05, 0.5, 0.9, 1.0, 0.06)))
