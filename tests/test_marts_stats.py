@@ -10,9 +10,9 @@ from rentscope.operators import marts, ml, search, stats
 
 def test_oldest_non_null_and_backfill(spark):
     df = spark.createDataFrame([(1, 0, None), (1, 1, "b"), (1, 2, "c")], "id long, date_id int, v string")
-    first = df.groupBy("id").agg(marts.oldest_non_null("v").alias("first")).first()["first"]
+    first = df.groupBy("id").agg(marts.non_null_value("v").alias("first")).first()["first"]
     assert first == "b"
-    filled = df.join(df.groupBy(F.col("id").alias("k")).agg(marts.oldest_non_null("v").alias("f")), F.col("id") == F.col("k"))
+    filled = df.join(df.groupBy(F.col("id").alias("k")).agg(marts.non_null_value("v").alias("f")), F.col("id") == F.col("k"))
     got = [tuple(r) for r in filled.orderBy("date_id").select("f", F.coalesce("v", "f")).collect()]
     assert got == [("b", "b"), ("b", "b"), ("b", "c")]
 
