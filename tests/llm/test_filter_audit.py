@@ -14,7 +14,7 @@ TEXTS = [
     (1, LONG, "en"), (2, LONG, "en"), (3, LONG, "de"), (3, LONG, "de"), (4, None, "en"), (5, "", None), (6, " \t\n", ""),
     (7, "same " * 150, "en"), (8, LONG.upper(), "en"), (9, LONG + " 5%", "de"), (10, "SHORT | TEXT", "de"),
     (11, " ".join(f"w{n}" for n in range(300_000)), "en"), (12, "é ü " * 99 + LONG, "en"), (None, LONG, "en"),
-]
+]
 MARKS = [(1, 1, 0), (2, 1, None), (7, None, 1), (8, 0, 1), (8, 1, 0), (10, 1, 1), (99, 1, 1)]
 
 
