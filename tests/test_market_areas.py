@@ -110,7 +110,7 @@ def test_amenity_earnings(spark):
     """Made-up stays, let half of the time; only the groups of A's two- and four-bed stays have both sides."""
     spring, pool, both = "Early Spring", {"out": ["pool", "pool"]}, {"out": ["pool"], "tech": ["tv"]}
     stays = [(1, "A", 2, 100.0, pool), (2, "A", 2, 60.0, None), (3, "A", 2, 80.0, {"tech": ["tv"]}), (4, "A", 4, 300.0, both), (5, "A", 4, 200.0, {}),
-             (6, "B", 2, 50.0, pool), (7, None, 2, 9.0, None), (8, "A", 2, None, pool)]
+             (6, "B", 2, 50.0, pool), (7, None, 2, 9.0, None), (8, "A", 2, None, pool)]
     rows = [(i, spring, "Q1_24", city, "Private room", beds, price, has) for i, city, beds, price, has in stays]
     clean = spark.createDataFrame(rows, "id long, season string, date string, city string, room_type string, accommodates long, price_float double, categorized_amenities map<string,array<string>>")
     calendar = spark.createDataFrame([(i, spring, a, 45) for i in range(1, 9) for a in (0, 1)], "id long, season string, available int, count long")
@@ -124,12 +124,12 @@ def test_amenity_earnings(spark):
 def test_delivery_profile(spark):
     """A made-up city whose second delivery recodes a column and whose third skips a quarter."""
     rows = [("A", 23, "Q4", "t"), ("A", 23, "Q4", "t"), ("A", 23, "Q4", None), ("A", 24, "Q1", "yes"), ("A", 24, "Q1", "t"), ("A", 24, "Q1", "yes"),
-            ("A", 24, "Q3", "t"), ("B", 24, "Q2", ""), (None, 24, "Q2", None)]
+            ("A", 24, "Q3", "t"), ("B", 24, "Q2", ""), (None, 24, "Q2", None)]
     found = quality.profile_deliveries(spark.createDataFrame(rows, "city string, year int, quarter string, flag string"))
     assert found.count() == 5 * 4
     assert {tuple(r)[:3]: tuple(r)[4:] for r in found.where("column_name = 'flag'").collect()} == {
         ("A", 23, "Q4"): (3, 2, 1, None), ("A", 24, "Q1"): (3, 3, 2, 2), ("A", 24, "Q3"): (1, 1, 1, None), ("B", 24, "Q2"): (1, 1, 1, None), (None, 24, "Q2"): (1, 0, 0, None)
-    }
+    }
 
 
 def test_added_quarter_equals_one_build(spark, sf0001, tmp_path):

@@ -68,7 +68,7 @@ def test_field_rules(spark):
 def test_calendar_and_dimensions(silver):
     assert rows(silver.calendar) == [
         (1, "Early Spring", 0, 10), (1, "Early Spring", 1, 30), (1, "Early Spring", 1, 31), (2, "Early Spring", None, 5), (2, "Early Spring", None, 5)
-    ]
+    ]
     assert rows(silver.city) == [(0, "Madrid"), (1, "Palma")]
     assert rows(silver.property_types) == [(0, "Flat")]
     assert rows(silver.room_types) == [(0, "Private room"), (1, "Shared room")]
@@ -113,7 +113,7 @@ def test_earnings_summary_and_what_follows(silver, centres):
     columns = ("id", "season", "host_is_superhost", "host_identity_verified", "unavailable_days", "available_days", "price_float")
     assert rows(earnings, *columns) == [  # listing 3 has no identity flag
         (1, "Early Spring", 1, 1, 10, 30, 120.0), (1, "Early Winter", 1, 1, 0, 0, 80.0), (2, "Early Spring", 2, 1, 0, 0, None)
-    ]
+    ]
     assert rows(stats.area_profile(earnings)) == [("Madrid", "sol", 3, 8 / 3, 5 / 3, 1.0, 100.0)]
     assert rows(stats.area_centroids(earnings, centres)) == [("Madrid", "sol", pytest.approx(124 / 3), 2.0, pytest.approx(1 / 3))]
 
@@ -124,7 +124,7 @@ def test_recommendations(silver):
     oldest = marts.recommendations(silver)
     assert rows(oldest, *columns)[:2] == [
         (1, "Early Spring", "Ana", None, "old", tech, "Moderate ($100-$200)"), (1, "Early Winter", "Ana", "then", "old", tech, "Cheap ($50-$100)")
-    ]
+    ]
     assert rows(marts.recommendations(silver, pick="newest").where("id = 1"), "picture_url") == [("new",), ("new",)]
     assert rows(amenities.flatten_amenities(oldest).where("season = 'Early Winter'")) == [(1, "Early Winter", "tech", 0, "tv"), (1, "Early Winter", "tech", 1, "wifi")]
     options = rows(search.search_options(silver.city, silver.room_types, silver.listings, oldest))
