@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -14,49 +13,67 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentscope.llm.common import chunks, stored, texts_of
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: The byte-level tokenizer never merges across these parts: a run of white
-#: space but for its last character, or a word with the space before it.
-_PARTS = re.compile(rf"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]")
-_MOST_CACHED = 1_000_000
+#: How byte-level tokenizers cut a text before they merge bytes.
+_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class IdEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers.
+def _byte_of_letter() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
 
-    Each different part of a text is encoded once by the tokenizer and then
-    remembered, because parts repeat far more often than texts.
+def _merged_by_rank(path: str) -> tiktoken.Encoding | None:
+    """The vocabulary of a tokenizer file for ``tiktoken``, which is several times faster.
+
+    Both give the same ids if the file cuts texts by ``_PARTS`` and merges in
+    the order of ids; None for other files.
     """
+    with open(path, encoding="utf-8") as file:
+        parsed = json.load(file)
+    model, cut = parsed["model"], parsed["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or parsed["normalizer"] or cut.get("type") != "ByteLevel":
+        return None
+    if cut["add_prefix_space"] or not cut.get("use_regex", True) or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    letters = _byte_of_letter()
+    if merged != sorted(merged) or not letters.keys() <= vocabulary.keys():
+        return None
+    special = {t["content"] for t in parsed["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, t)): n for t, n in vocabulary.items() if t not in special}
+    return tiktoken.Encoding(path, pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+
+class IdEncoder:
+    """Token ids of texts as little-endian unsigned 32-bit numbers, equal to those of the ``tokenizers`` library."""
 
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end = array("I", [end_id]).tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.end = np.array([end_id], "<u4").tobytes()
+        self.quick = _merged_by_rank(path)
 
     def encode(self, text: str) -> bytes:
         """All ids of a text and the end id."""
-        if any(s in text for s in self.special):  # such a token may stand inside a part
-            return self._encode(text) + self.end
-        parts, known = _PARTS.findall(text), self.known
-        try:
-            return b"".join(map(known.__getitem__, parts)) + self.end
-        except KeyError:
-            if len(known) > _MOST_CACHED:
-                known.clear()
-            new = list({p for p in parts if p not in known})
-            for part, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[part] = np.array(e.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, parts)) + self.end
+        ids = None
+        if self.quick and not any(s in text for s in self.special):
+            try:
+                ids = self.quick.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # white space of a million characters or so overflows its pattern
+                pass
+        if ids is None:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes() + self.end
 
 
 _encoders: dict[tuple[str, int], IdEncoder] = {}
