@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,7 @@ def read_items(rows: list[tuple[int, str]], stop_share: float) -> Items:
 def _numbers(text: bytes, number: dict[bytes, int]) -> np.ndarray:
     """The number of each word of a text, -1 for words that no item has."""
     found = words_of(text)
-    get = number.get
-    return np.fromiter([get(w, -1) for w in found], np.int32, len(found))
+    return np.fromiter(map(number.get, found, repeat(-1)), np.int32, len(found))
 
 
 def _telling_words(texts: list[np.ndarray], stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,10 +206,13 @@ def whole_items(texts: list[np.ndarray], keys: dict[int, tuple[np.ndarray, ...]]
         if size not in keys:
             continue
         first, last, length, item = keys[size]
-        low, high = np.searchsorted(first, hashes), np.searchsorted(first, hashes, side="right")
-        at = np.flatnonzero(high > low)
-        times = (high - low)[at]
-        key = np.repeat(low[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        # Few runs share their highest bits with an item's; only those are searched for.
+        some = np.zeros(1 << 16, bool)
+        some[first >> np.uint64(48)] = True
+        at = np.flatnonzero(some[hashes >> np.uint64(48)])
+        low, high = np.searchsorted(first, hashes[at]), np.searchsorted(first, hashes[at], side="right")
+        at, low, times = at[high > low], low[high > low], (high - low)[high > low]
+        key = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
         at = np.repeat(at, times)
         row = np.searchsorted(ends, at, side="right")
         inside = at + length[key] <= ends[row]
