@@ -67,7 +67,7 @@ def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in each document: counts by kind, all spans, and a digest of the pattern spans."""
+    """Secrets in each document: counts by kind, all spans with their novelty, and a digest of the pattern spans."""
     found = secret_scan.scan(table(spark, sf_dir, "documents"))
     patterns = secret_scan.KINDS[:3]
     return found.select(
@@ -75,6 +75,7 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(secret_scan.count("spans", k).alias(f"n_{k}") for k in patterns),
         F.sha2(secret_scan.digest("spans", patterns), 256).alias("base_sha256"),
         secret_scan.digest("spans").alias("spans"),
+        F.col("spans.novelty").alias("novelty"),
     )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -59,12 +61,12 @@ def _size(text: bytes) -> int:
     return len(zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False).compress(text))
 
 
-def novelty(before: str, candidate: str, after: str) -> float:
-    """Bytes that the candidate adds to its compressed surroundings, for each of its own bytes."""
-    rest = (before + after).encode("utf-8", "replace")
-    own = candidate.encode()
+def novelty(text: str, start: int, end: int, around: int = 200) -> float:
+    """Bytes that a part of a text adds to its compressed surroundings, for each of its own bytes."""
+    rest = (text[max(0, start - around) : start] + text[end : end + around]).encode("utf-8", "replace")
+    own = text[start:end].encode("utf-8", "replace")
     # Its own text twice: what the first copy costs beyond the second is new to the compressor.
-    return (_size(rest + b" " + own) - _size(rest)) / len(own)
+    return max(0, _size(rest + b" " + own) - _size(rest)) / len(own)
 
 
 def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
@@ -72,10 +74,9 @@ def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
     at = 0
     while begin := _KEY_BLOCK.search(text, at):
         last = f"-----END {begin[1]}-----"
-        end = text.find(last, begin.end())
         following = _KEY_BLOCK.search(text, begin.end())
-        cut_off = end < 0 or following and following.start() < end or _PROSE.search(text, begin.end(), end)
-        if not cut_off:
+        end = text.find(last, begin.end(), following.start() if following else len(text))
+        if end >= 0 and not _PROSE.search(text, begin.end(), end):
             at = end + len(last)
             yield begin.start(), at
         else:  # as far as its lines go
@@ -108,20 +109,23 @@ def find_spans(text: str, least_novelty: float = 0.7) -> list[tuple[int, int, in
     """
     found: list[tuple[int, int, int]] = []
     lower = text.lower()
+    reached = 0
     if any(name in lower for name in _NAMES):
         for m in _ASSIGN.finditer(text):
             if len(m[2]) >= 6:
                 found.append((m.start(), 0, m.end()))
                 # The pattern ends with its line; further lines of the string are a span of their own.
-                if (end := _last_line(text, m.end(), len(m[2]))) > m.end():
-                    found.append((_LINE_END.match(text, m.end()).end(), 3, end))
+                if m.end() > reached and (reached := _last_line(text, m.end(), len(m[2]))) > m.end():
+                    found.append((_LINE_END.match(text, m.end()).end(), 3, reached))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted((s, e) for s, _, e in found)
-    blocks = list(_key_blocks(text)) if "-----BEGIN " in text else []
-    found += [(s, 3, e) for s, e in blocks]
-    known += blocks
+    if "-----BEGIN " in text:
+        found += [(s, 3, e) for s, e in _key_blocks(text)]
+    found.sort()
+    starts = [s for s, _, _ in found]
+    # The furthest end of all spans up to each: a candidate overlaps one if that lies behind its start.
+    furthest = [0, *accumulate((e for _, _, e in found), max)]
     seen = 0
     for word in _CONTEXT.finditer(text):
         at = max(word.end(), seen)
@@ -131,9 +135,9 @@ def find_spans(text: str, least_novelty: float = 0.7) -> list[tuple[int, int, in
             if not (m := _CANDIDATE.match(text, start.start())):
                 continue
             at = seen = m.end()
-            if any(s < m.end() and m.start() < e for s, e in known):
+            if furthest[bisect_left(starts, m.end())] > m.start():
                 continue
-            if novelty(text[max(0, m.start() - 200) : m.start()], m[0], text[m.end() : m.end() + 200]) >= least_novelty:
+            if novelty(text, m.start(), m.end()) >= least_novelty:
                 at = seen = _last_line(text, m.end(), len(m[0]))
                 found.append((m.start(), 3, seen))
     return sorted(found)
@@ -142,24 +146,26 @@ def find_spans(text: str, least_novelty: float = 0.7) -> list[tuple[int, int, in
 def scan(docs: DataFrame, *more: Column) -> DataFrame:
     """``(doc_id, spans)`` and the columns ``more``, one row per document row.
 
-    ``spans`` is an array of ``(start, kind, end)``, offsets in characters,
-    the end exclusive; it is empty for null, empty and clean texts.
+    ``spans`` is an array of ``(start, kind, end, novelty)``, offsets in
+    characters, the end exclusive; it is empty for null, empty and clean
+    texts.  A span with a low novelty, such as a placeholder, is likely no secret.
     """
     frame = texts_of(docs, *more)
     rest = [f for f in frame.schema if f.name != "text"]
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64()), ("novelty", pa.float64())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [
-                [{"start": s, "kind": KINDS[k], "end": e} for s, k, e in find_spans(t)] for t in batch.column(1).to_pylist()
+                [{"start": s, "kind": KINDS[k], "end": e, "novelty": novelty(t, s, e)} for s, k, e in find_spans(t)]
+                for t in batch.column(1).to_pylist()
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in rest] + [pa.array(spans, kind)], [f.name for f in rest] + ["spans"]
             )
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest)
-    return frame.mapInArrow(work, f"{schema}, spans array<struct<start:long,kind:string,end:long>>")
+    return frame.mapInArrow(work, f"{schema}, spans array<struct<start:long,kind:string,end:long,novelty:double>>")
 
 
 def count(spans: str, kind: str) -> Column:
