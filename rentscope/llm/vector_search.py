@@ -133,7 +133,8 @@ def top_matches(
         frame = frame.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
         frame = stored(frame.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v")), name)
         groups = max(1, -(-frame.count() // rows))
-        key = F.pmod(F.xxhash64("vec_id", "v", F.rand(7)), F.lit(groups)) if name == "trees" else F.pmod("vec_id", F.lit(groups))
+        # Repeated rows go to different trees.
+        key = F.pmod(F.xxhash64("vec_id", "v", *([F.rand(7)] if name == "trees" else [])), F.lit(groups))
         return frame.groupBy(key.alias(f"{name}_n")).agg(
             F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("v").alias(f"{name}_v")
         )
