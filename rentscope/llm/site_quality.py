@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.common import raw, stored, text_hash, texts_of
@@ -139,40 +139,63 @@ def evidence(docs: DataFrame, classifier: Classifier, host_col: str, path_col: s
     return frame.mapInArrow(work, f"doc_id long, text_hash long, host string, path string, {faults}")
 
 
+def prior_strength(faulty: Column, n: Column, parent_faulty: Column, parent_n: Column) -> Column:
+    """An aggregate over groups: how many documents the share of a parent weighs as a prior for its groups.
+
+    The moments of a beta-binomial: the more the shares of groups differ
+    beyond what chance gives groups of their sizes, the less their parent's
+    share says about them.  Groups that differ by chance alone give a
+    strength so high that they keep the parent's share.
+    """
+    mean = parent_faulty / parent_n
+    chance = mean * (1 - mean)
+    part = n / parent_n
+    spread = F.sum(n * F.pow(faulty / n - mean, 2)) - F.sum(chance * (1 - part))
+    most = F.sum(chance * (n - 1) * (1 - part))
+    alike = F.greatest(F.least(F.try_divide(spread, most), F.lit(0.5)), F.lit(1e-6))
+    return 1 / F.coalesce(alike, F.lit(1e-6)) - 1
+
+
 def judge(
-    docs: DataFrame,
-    labels: DataFrame,
-    host_col: str = "source",
-    path_col: str = "lang",
-    strength: float = 200.0,
-    most_rows: int = 20_000,
+    docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col: str = "lang", most_rows: int = 20_000
 ) -> DataFrame:
     """``(doc_id, text_hash, host, path, site_rate, junk, toxic, rejected)``, one row per document row.
 
     ``junk`` and ``toxic`` are posterior log-odds.  Three levels of beta
     priors carry a site's record: the share of faulty documents of a path of
     a host is shrunk towards its host's, which is shrunk towards the share of
-    the whole corpus, each with the weight of ``strength`` documents.  So a
-    site with few documents keeps the global prior.  The shares are sums of
-    the classifier's probabilities over all documents, unlabelled ones too.
-    Null hosts and paths form sites of their own.  An empty text is judged
-    like any other.  Without usable labels nothing is rejected.
+    the whole corpus.  ``prior_strength`` tells how far: a site with few
+    documents keeps the global prior, and so does every site if sites hardly
+    differ.  The shares are sums of the classifier's probabilities over all
+    other documents, unlabelled ones too; a document's own words count once,
+    as evidence.  Null hosts and paths form sites of their own.  An empty
+    text is judged like any other.  Without usable labels nothing is rejected.
     """
     classifier = train(docs, labels, most_rows)
     found = stored(evidence(docs, classifier, host_col, path_col), "evidence")
     faults = list(FAULTS)
     # A fault is rare: without evidence, odds of 1 to 10.
     chance = {f: 1 / (1 + F.exp(F.lit(math.log(10.0)) - F.greatest(F.least(F.col(f), F.lit(50.0)), F.lit(-50.0)))) for f in faults}
-    paths = found.groupBy("host", "path").agg(F.count("*").alias("n"), *(F.sum(chance[f]).alias(f) for f in faults))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), *(F.sum(f).alias(f"host_{f}") for f in faults))
-    whole = hosts.agg(F.sum("host_n").alias("all_n"), *(F.sum(f"host_{f}").alias(f"all_{f}") for f in faults)).first()
-    rates = paths.join(hosts, paths["host"].eqNullSafe(hosts["host"])).drop(hosts["host"])
+    paths = found.groupBy("host", "path").agg(F.count("*").alias("n"), *(F.sum(chance[f]).alias(f"path_{f}") for f in faults))
+    paths = stored(paths, "sites")
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), *(F.sum(f"path_{f}").alias(f"host_{f}") for f in faults))
+    whole = hosts.agg(F.sum("host_n").alias("n"), *(F.sum(f"host_{f}").alias(f) for f in faults)).first()
+    total, faulty = whole["n"] or 0, {f: whole[f] or 0.0 for f in faults}
+    sites = paths.withColumnRenamed("host", "h").join(hosts, F.col("h").eqNullSafe(F.col("host"))).drop("host")
+    from_whole = hosts.agg(
+        *(prior_strength(F.col(f"host_{f}"), F.col("host_n"), F.lit(faulty[f]), F.lit(max(1, total))).alias(f) for f in faults)
+    ).first()
+    from_host = sites.agg(
+        *(prior_strength(F.col(f"path_{f}"), F.col("n"), F.col(f"host_{f}"), F.col("host_n")).alias(f) for f in faults)
+    ).first()
+    joined = found.join(
+        sites.withColumnRenamed("path", "p"), F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left"
+    )
     for f in faults:
-        overall = ((whole[f"all_{f}"] or 0.0) + 1) / ((whole["all_n"] or 0) + 10)
-        host_rate = (F.col(f"host_{f}") + strength * overall) / (F.col("host_n") + strength)
-        rates = rates.withColumn(f"{f}_rate", (F.col(f) + strength * host_rate) / (F.col("n") + strength))
-    rates = rates.select(F.col("host").alias("h"), F.col("path").alias("p"), *(f"{f}_rate" for f in faults))
-    joined = found.join(rates, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
+        overall = (faulty[f] + 1) / (total + 10)
+        host_rate = (F.greatest(F.col(f"host_{f}") - chance[f], F.lit(0.0)) + from_whole[f] * overall) / (F.col("host_n") - 1 + from_whole[f])
+        path_rate = (F.greatest(F.col(f"path_{f}") - chance[f], F.lit(0.0)) + from_host[f] * host_rate) / (F.col("n") - 1 + from_host[f])
+        joined = joined.withColumn(f"{f}_rate", path_rate)
     posterior = {f: F.col(f) + F.log(F.col(f"{f}_rate") / (1 - F.col(f"{f}_rate"))) for f in faults}
     rejected = F.lit(False)
     for f in faults:
