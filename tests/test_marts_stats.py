@@ -192,3 +192,22 @@ def test_page_results(spark):
     df = spark.range(10).select(F.col("id"))
     page = [r.id for r in search.page_results(df, [F.col("id").desc()], 3, 2).collect()]
     assert page == [6, 5]
+
+
+def test_lost_searches_are_found_once(spark):
+    """Made-up searches, each a filter away from a stay; their joins use the optional filters too."""
+    stays = [(1, "A", "Early Spring", 2, "Private room", "0-50", "port", 40.0), (2, "A", "Early Spring", 4, None, "0-50", "port", 30.0), (1, "A", "Early Winter", 2, "Private room", "0-50", "port", 35.0)]
+    recs = spark.createDataFrame(
+        stays, "id long, city_name string, season string, accommodates long, room_type string, price_range string, neighbourhood string, price_float double"
+    ).withColumns({"minimum_nights": F.lit(2), "maximum_nights": F.lit(9)})
+    asked = [(1, "Early Summer", 2, 3, "Private room", None, "Port"), (2, "Early Spring", 3, 3, "All", "All", None), (3, "Early Spring", 4, 3, "Private room", None, None),
+             (4, "Early Spring", 2, 1, None, None, "All"), (5, "Early Spring", 2, 3, None, None, None), (6, "Early Summer", 3, 3, None, None, None)]
+    requests = spark.createDataFrame(asked, "request_id long, season string, guests long, nights long, room_type string, price_range string, neighbourhood string").withColumns(
+        {"city": F.lit("A"), "sort_by": F.lit("price")}
+    )
+    found = search.rescue_searches(requests, recs)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "season", 1, 35.0), (2, "guests", 2, 30.0), (3, "guests", 1, 40.0), (3, "room_type", 1, 30.0), (4, "nights", 1, 40.0)
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 3 and "room_type_key" in plan
