@@ -28,11 +28,12 @@ def area_amenities(clean: DataFrame, taxonomy: DataFrame, boundaries: DataFrame)
     of its newest row that has any.  ``city_share`` is the share over all
     areas of the city.
     """
-    dated = star.with_date_id(clean, star.period_dimension(clean))
+    # Numbering the periods by a join would send all rows of a period to one task.
+    period = star.period_order()
     offered = F.map_keys(F.map_filter("categorized_amenities", lambda _, items: F.size(items) > 0))
-    newest = dated.groupBy("id").agg(
-        F.max_by(F.struct(F.col("city").alias("city_name"), "neighbourhood"), "date_id").alias("area"),
-        F.max_by(offered, F.when(F.col("categorized_amenities").isNotNull(), F.col("date_id"))).alias("offered"),
+    newest = clean.groupBy("id").agg(
+        F.max_by(F.struct(F.col("city").alias("city_name"), "neighbourhood"), period).alias("area"),
+        F.max_by(offered, F.when(F.col("categorized_amenities").isNotNull(), period)).alias("offered"),
     )
     listings = in_known_areas(newest.select("area.*", "offered"), boundaries)
     # One row per listing and category it offers, and one with a null category for the listing itself.

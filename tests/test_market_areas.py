@@ -83,13 +83,16 @@ def test_area_amenities(spark, boundaries):
     ]
     clean = spark.createDataFrame(rows, "id long, date string, city string, neighbourhood string, categorized_amenities map<string,array<string>>")
     taxonomy = spark.createDataFrame([("Kitchen",), ("Bath",), ("Bath",)], "category string")
-    got = {tuple(r)[:3]: tuple(r)[3:] for r in areas.area_amenities(clean, taxonomy, boundaries).collect()}
+    found = areas.area_amenities(clean, taxonomy, boundaries)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
     third = pytest.approx(1 / 3)
     assert got == {
         ("A", "old town", "Kitchen"): (2, 1, 0.5, third), ("A", "old town", "Bath"): (2, 1, 0.5, pytest.approx(2 / 3)),
         ("A", "port", "Kitchen"): (1, 0, 0.0, third), ("A", "port", "Bath"): (1, 1, 1.0, pytest.approx(2 / 3)),
         ("B", "old town", "Kitchen"): (1, 0, 0.0, 0.0), ("B", "old town", "Bath"): (1, 0, 0.0, 0.0),
     }
+    # Listings are joined with areas and never with periods, of which each has many rows.
+    assert "date_id" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_best_host_areas(spark, boundaries):
