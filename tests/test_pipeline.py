@@ -127,6 +127,10 @@ def test_hotspot_layer_has_every_area_and_sampled_points(spark, sf001):
     assert areas.where((F.col("price").isNull()) != (F.col("label") == "No data")).count() == 0
 
 
+def test_no_task_writes_a_large_fact_alone(spark):
+    assert build.bucket_count(spark.range(120_000)) == 3
+
+
 def test_fact_joins_host_activity_without_a_shuffle(spark, sf0001, monkeypatch):
     monkeypatch.setattr(build, "BUCKET_ROWS", 100)
     lay = Layers.open(spark, sf0001)
