@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import degree_distance, parse_price
@@ -11,6 +13,8 @@ from rentscope.sources.workdir import stored
 
 #: Listings are compared with others that agree in these columns.
 COMPARED_WITHIN = ("quarter", "year", "city", "room_type", "accommodates")
+#: Width of a cell, in degrees, that reaches from any place to any other.
+_EVERYWHERE = 4e6
 
 
 def exact_medians(values: DataFrame, by: str, value: str) -> DataFrame:
@@ -83,7 +87,7 @@ def market_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def comparable_prices(bronze: DataFrame, k: int = 10, cell: float = 0.002, growth: int = 4) -> DataFrame:
+def comparable_prices(bronze: DataFrame, k: int = 10) -> DataFrame:
     """Each listing's price beside the median of its ``k`` nearest comparables.
 
     Comparables are other listings of the same quarter, city, room type and
@@ -92,52 +96,80 @@ def comparable_prices(bronze: DataFrame, k: int = 10, cell: float = 0.002, growt
     Listings look for neighbours in the square of their own and the eight
     cells around it.  What lies outside is farther than one cell, so
     ``k`` neighbours within that distance are final.  The others look again
-    in cells ``growth`` times as wide, until all have an answer.  Of listings
-    at the very same place only the ``k + 1`` smallest ids can be among
-    anybody's nearest, so a crowded address is no burden.
+    in wider cells, until all have an answer.  The first cells of a group are
+    the narrower, the closer its listings lie, so that each meets about as many
+    others however large the table is.  Of listings at the very same place only
+    the ``k + 1`` smallest ids can be among anybody's nearest, so a crowded
+    address is no burden.
     """
     usable = F.col("city").isNotNull() & (F.abs("latitude") <= 1e6) & (F.abs("longitude") <= 1e6)
-    rows = stored(
+    priced = stored(
         bronze.where(usable)
         .select("id", *COMPARED_WITHIN, F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
                 parse_price("price").alias("price_float"))
         .where("price_float is not null"),
         "priced_places",
     )
-    place = Window.partitionBy(*COMPARED_WITHIN, "lat", "lon").orderBy("id")
+
+    def middle_half(c: str) -> Column:
+        low, high = (F.percentile_approx(c, share, 1000) for share in (0.25, 0.75))
+        return F.greatest(high - low, F.lit(1e-4))
+
+    # The middle halves of both coordinates span a box with about a quarter of the group.
+    n = F.count(F.lit(1))
+    cell = F.sqrt(middle_half("lat") * middle_half("lon") * 8 * k / (math.pi * n))
+    groups = stored(
+        priced.groupBy(*COMPARED_WITHIN)
+        .agg((n - 1).alias("n_others"), F.when(n - 1 <= k, _EVERYWHERE).otherwise(cell).alias("cell"))
+        .withColumn("part", F.monotonically_increasing_id()),
+        "compared_groups",
+    )
+    rows = priced.join(groups, list(COMPARED_WITHIN), "left").select(
+        "id", "quarter", "year", "lat", "lon", "price_float", F.coalesce("n_others", F.lit(0)).alias("n_others"), "part", F.coalesce("cell", F.lit(_EVERYWHERE)).alias("cell")
+    )
+    open_rows = rows = stored(rows, "grouped_places")
+    place = Window.partitionBy("part", "lat", "lon").orderBy("id")
     others = stored(
         rows.withColumn("_nth", F.row_number().over(place)).where(F.col("_nth") <= k + 1)
-        .select(*COMPARED_WITHIN, *(F.col(c).alias(f"o_{c}") for c in ("id", "lat", "lon", "price_float"))),
+        .select(*(F.col(c).alias(f"o_{c}") for c in ("part", "cell", "id", "lat", "lon", "price_float"))),
         "comparables",
     )
-    sizes = rows.groupBy(*COMPARED_WITHIN).agg((F.count(F.lit(1)) - 1).alias("n_others"))
-    open_rows = rows.join(sizes, list(COMPARED_WITHIN), "left").withColumn("n_others", F.coalesce("n_others", F.lit(0)))
-    columns, answers = open_rows.columns, []
+    columns, answers, wider, growth = rows.columns, [], 1.0, 2
     while True:
         around = F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1)))
+        width = F.col("cell") * wider
         asking = open_rows.withColumn("_near", F.explode(around)).select(
-            *columns, (F.floor(F.col("lon") / cell) + F.col("_near.x")).alias("_x"), (F.floor(F.col("lat") / cell) + F.col("_near.y")).alias("_y")
+            "id", "part", "lat", "lon", width.alias("width"),
+            (F.floor(F.col("lon") / width) + F.col("_near.x")).alias("_x"), (F.floor(F.col("lat") / width) + F.col("_near.y")).alias("_y"),
         )
-        placed = others.withColumns({"_x": F.floor(F.col("o_lon") / cell), "_y": F.floor(F.col("o_lat") / cell)})
-        same = [asking[c] == placed[c] for c in (*COMPARED_WITHIN, "_x", "_y")]
-        pairs = asking.join(placed, [*same, asking["id"] != placed["o_id"]], "left").select(
-            *(asking[c] for c in columns), "o_id", "o_price_float", degree_distance("lat", "lon", "o_lat", "o_lon").alias("distance")
+        o_width = F.col("o_cell") * wider
+        placed = others.withColumns({"o_x": F.floor(F.col("o_lon") / o_width), "o_y": F.floor(F.col("o_lat") / o_width)})
+        distance = degree_distance("lat", "lon", "o_lat", "o_lon")
+        same = (F.col("part") == F.col("o_part")) & (F.col("_x") == F.col("o_x")) & (F.col("_y") == F.col("o_y"))
+        # A group and an id tell a row; more columns would only weigh on the many pairs.
+        pairs = asking.join(placed, same & (F.col("id") != F.col("o_id")) & (distance < F.col("width"))).select(
+            "id", "part", "o_id", "o_price_float", distance.alias("distance")
         )
-        nearest = Window.partitionBy("id", "quarter", "year").orderBy(F.col("distance").asc_nulls_last(), "o_id")
-        found = (
+        nearest = Window.partitionBy("id", "part").orderBy("distance", "o_id")
+        near = (
             pairs.withColumn("_nth", F.row_number().over(nearest)).where(F.col("_nth") <= k)
-            .groupBy(*columns)
+            .groupBy("id", "part")
             .agg(F.count("o_id").cast("int").alias("n_comparables"), F.max("distance").alias("max_distance"),
                  F.sort_array(F.collect_list("o_price_float")).alias("prices"))
         )
-        near_enough = (F.col("n_comparables") == k) & (F.col("max_distance") < cell * (1 - 1e-6))
-        final = F.coalesce(near_enough, F.lit(False)) | (F.col("n_comparables") >= F.col("n_others")) | F.lit(cell > 2e6)
+        found = open_rows.join(near, ["id", "part"], "left").select(
+            *columns, F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"), "max_distance", F.coalesce("prices", F.array().cast("array<double>")).alias("prices")
+        )
+        near_enough = (F.col("n_comparables") == k) & (F.col("max_distance") < width * (1 - 1e-6))
+        final = F.coalesce(near_enough, F.lit(False)) | (F.col("n_comparables") >= F.col("n_others")) | (width >= _EVERYWHERE)
         found = stored(found.withColumn("final", final), "nearest_comparables")
         answers.append(found.where("final"))
         open_rows = found.where("not final").select(*columns)
         if open_rows.isEmpty():
             break
-        cell *= growth
+        # Few are left after some rounds, mostly far from all others.
+        growth = growth if len(answers) < 4 else growth * 2
+        wider *= growth
     answered = answers[0]
     for more in answers[1:]:
         answered = answered.unionByName(more)

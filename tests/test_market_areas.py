@@ -56,6 +56,25 @@ def test_comparable_prices_match_brute_force(spark):
             assert (found["max_distance"], found["comparable_price"], found["price_gap"]) == (None, None, None)
 
 
+def test_comparable_prices_of_a_dense_group(spark, monkeypatch):
+    """Four times as many listings in the same streets don't meet four times as many others each."""
+    widths = []
+    keep = market.stored
+
+    def watched(df, purpose):
+        out = keep(df, purpose)
+        if purpose == "compared_groups":
+            widths.append(out.first()["cell"])
+        return out
+
+    monkeypatch.setattr(market, "stored", watched)
+    rng = random.Random(4)
+    for n in (400, 1600):
+        rows = [(i, "Q1", 24, "A", "Room", 2, 40 + rng.random() / 1000, -3 + rng.random() / 1000, "$5.00") for i in range(n)]
+        assert market.comparable_prices(spark.createDataFrame(rows, PLACES)).where("n_comparables = 10").count() == n
+    assert widths[1] == pytest.approx(widths[0] / 2, rel=0.2) and widths[0] < 0.001
+
+
 def test_locate_listings(spark):
     shapes = [
         (5, "Ring!", "A", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0), (0.4 0.4, 0.6 0.4, 0.6 0.6, 0.4 0.6, 0.4 0.4))"),
