@@ -194,6 +194,8 @@ def test_models_chain_price_into_occupancy(spark, tmp_path):
     assert found == [(0, 50.0, pytest.approx(0.5)), (1, 20.0, pytest.approx(0.2))]
 
     # From 40 or so the second model expects half of the nights to be let, below that a fifth.
+    priced = scenarios.predict_prices(asked.coalesce(1), saved[0])
+    assert priced.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1  # a small table keeps all cores busy
     best = {r["request_id"]: r for r in scenarios.suggest_prices(asked, *saved).collect()}
     assert best[0]["suggested_price"] == 75.0 and best[0]["expected_occupancy"] == pytest.approx(0.5)
     assert best[0]["expected_monthly"] == pytest.approx(75 * 15 * 0.9) and best[0]["predicted_monthly"] == pytest.approx(50 * 15 * 0.9)
